@@ -80,7 +80,7 @@ def readings_validation_report(raw: DataFrame) -> DataFrame:
     end = F.split_part(period, F.lit(PERIOD_SEPARATOR), F.lit(2))
 
     def not_date(s):
-        return ~s.rlike(iso) | F.try_to_date(s, F.lit("yyyy-MM-dd")).isNull()
+        return ~s.rlike(iso) | F.try_to_date(s, "yyyy-MM-dd").isNull()
 
     bad_period = period.isNotNull() & (~period.contains(PERIOD_SEPARATOR) | not_date(start) | not_date(end))
     serial = F.split_part(F.col("sensor"), F.lit("-"), F.lit(2))
