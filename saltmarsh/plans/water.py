@@ -211,3 +211,247 @@ def number_rows(df: DataFrame, id_col: str, order_by: list[str]) -> DataFrame:
 
 def count_rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the warehouse queries return, over the input tables
+# registered as views under their own names. Every result is ordered only where the query promises
+# an order; numbering follows the documented key order with NULLs last.
+
+WAREHOUSE_SQL_TABLES = """
+cleansed AS (
+  SELECT waterbody, station,
+    CASE WHEN lease IS NULL OR lease = 'NA' THEN NULL ELSE CAST(lease AS BIGINT) END AS lease,
+    latitude, longitude,
+    CAST(split_part(deployment_period, ' to ', 1) AS DATE) AS deployment_start,
+    CAST(split_part(deployment_period, ' to ', 2) AS DATE) AS deployment_end,
+    "timestamp",
+    CAST(split_part(sensor, '-', 2) AS BIGINT) AS sns_id,
+    split_part(sensor, '-', 1) AS sns_name,
+    depth, variable, value, units, mooring
+  FROM water_readings),
+waterbody AS (
+  SELECT CAST(row_number() OVER (ORDER BY wb_name NULLS LAST) AS BIGINT) AS wb_id, wb_name
+  FROM (SELECT DISTINCT waterbody AS wb_name FROM water_readings)),
+mooring AS (
+  SELECT CAST(row_number() OVER (ORDER BY mo_type NULLS LAST) AS INT) AS mo_id, mo_type
+  FROM (SELECT DISTINCT mooring AS mo_type FROM water_readings)),
+model AS (
+  SELECT CAST(row_number() OVER (ORDER BY m_name NULLS LAST) AS INT) AS m_id, m_name
+  FROM (SELECT DISTINCT split_part(sensor, '-', 1) AS m_name FROM water_readings)),
+variable AS (
+  SELECT CAST(row_number() OVER (ORDER BY var_name NULLS LAST) AS INT) AS var_id, var_name
+  FROM (SELECT DISTINCT variable AS var_name FROM water_readings)),
+unit AS (
+  SELECT CAST(row_number() OVER (ORDER BY u_name NULLS LAST) AS INT) AS u_id, u_name
+  FROM (SELECT DISTINCT units AS u_name FROM water_readings)),
+depth AS (
+  SELECT CAST(row_number() OVER (ORDER BY depth NULLS LAST) AS INT) AS dpt_id,
+         CAST(round(depth, 2) AS DECIMAL(8,2)) AS dpt_value_mt
+  FROM (SELECT DISTINCT depth FROM water_readings)),
+station AS (
+  SELECT CAST(row_number() OVER (ORDER BY wb_id_fk NULLS LAST, st_name NULLS LAST) AS BIGINT) AS st_id, wb_id_fk, st_name
+  FROM (SELECT DISTINCT w.wb_id AS wb_id_fk, r.station AS st_name
+        FROM water_readings r JOIN waterbody w ON r.waterbody = w.wb_name)),
+lease AS (
+  SELECT DISTINCT CAST(r.lease AS BIGINT) AS ls_id, s.st_id AS st_id_fk
+  FROM water_readings r JOIN station s ON r.station = s.st_name
+  WHERE r.lease IS NOT NULL AND r.lease <> 'NA'),
+location AS (
+  SELECT CAST(row_number() OVER (ORDER BY st_id_fk NULLS LAST, lc_latitude NULLS LAST, lc_longitude NULLS LAST) AS BIGINT) AS lc_id,
+         st_id_fk, lc_latitude, lc_longitude
+  FROM (SELECT DISTINCT s.st_id AS st_id_fk, CAST(r.latitude AS DECIMAL(8,5)) AS lc_latitude,
+               CAST(r.longitude AS DECIMAL(8,5)) AS lc_longitude
+        FROM water_readings r JOIN station s ON r.station = s.st_name)),
+deployment AS (
+  SELECT CAST(row_number() OVER (ORDER BY lc_id_fk NULLS LAST, mo_id_fk NULLS LAST, dpl_start_date NULLS LAST,
+                                 dpl_end_date NULLS LAST) AS BIGINT) AS dpl_id, lc_id_fk, mo_id_fk, dpl_start_date, dpl_end_date
+  FROM (SELECT DISTINCT l.lc_id AS lc_id_fk, m.mo_id AS mo_id_fk, c.deployment_start AS dpl_start_date,
+               c.deployment_end AS dpl_end_date
+        FROM cleansed c
+        JOIN location l ON c.latitude = l.lc_latitude AND c.longitude = l.lc_longitude
+        JOIN mooring m ON c.mooring = m.mo_type)),
+sensor AS (
+  SELECT DISTINCT c.sns_id, CAST(m.m_id AS BIGINT) AS m_id_fk
+  FROM (SELECT DISTINCT sns_id, sns_name FROM cleansed) c JOIN model m ON c.sns_name = m.m_name),
+fact_rows AS (
+  SELECT dl.dpl_id AS dpl_id_fk, c.sns_id AS sns_id_fk, v.var_id AS var_id_fk, u.u_id AS u_id_fk,
+         CAST(dp.dpt_id AS BIGINT) AS dpt_id_fk, CAST(round(c.value, 2) AS DECIMAL(8,2)) AS mes_value,
+         c."timestamp" AS mes_timestamp
+  FROM cleansed c
+  JOIN (SELECT d.dpl_id, l.lc_latitude, l.lc_longitude, d.dpl_start_date, d.dpl_end_date
+        FROM deployment d JOIN location l ON d.lc_id_fk = l.lc_id) dl
+    ON c.latitude = dl.lc_latitude AND c.longitude = dl.lc_longitude
+   AND c.deployment_start = dl.dpl_start_date AND c.deployment_end = dl.dpl_end_date
+  JOIN variable v ON c.variable = v.var_name
+  JOIN unit u ON c.units = u.u_name
+  JOIN depth dp ON c.depth = dp.dpt_value_mt),
+readings AS (
+  SELECT w.wb_name, st.st_name, l.lc_latitude, l.lc_longitude, mo.mo_type, d.dpl_start_date, d.dpl_end_date,
+         f.sns_id_fk AS sns_id, md.m_name, dp.dpt_value_mt, v.var_name, u.u_name, f.mes_value, f.mes_timestamp,
+         f.u_id_fk
+  FROM fact_rows f
+  JOIN depth dp ON f.dpt_id_fk = dp.dpt_id
+  JOIN unit u ON f.u_id_fk = u.u_id
+  JOIN variable v ON f.var_id_fk = v.var_id
+  JOIN sensor s ON f.sns_id_fk = s.sns_id
+  JOIN model md ON s.m_id_fk = md.m_id
+  JOIN deployment d ON f.dpl_id_fk = d.dpl_id
+  JOIN mooring mo ON d.mo_id_fk = mo.mo_id
+  JOIN location l ON d.lc_id_fk = l.lc_id
+  JOIN station st ON l.st_id_fk = st.st_id
+  JOIN waterbody w ON st.wb_id_fk = w.wb_id),
+indicant AS (
+  SELECT CAST(row_number() OVER (ORDER BY ind_timestamp NULLS LAST, lc_id_fk NULLS LAST, u_id_fk NULLS LAST,
+                                 ind_value_p NULLS LAST) AS BIGINT) AS ind_id, *
+  FROM (SELECT l.lc_id AS lc_id_fk, r.u_id_fk, 'below avg DO' AS ind_type, r.mes_value AS ind_value_p,
+               r.mes_timestamp AS ind_timestamp
+        FROM readings r JOIN location l ON r.lc_latitude = l.lc_latitude AND r.lc_longitude = l.lc_longitude
+        WHERE r.var_name = 'Dissolved Oxygen' AND r.u_name = 'percent saturation' AND r.mes_value <= 75)),
+alert AS (
+  SELECT CAST((SELECT count(*) FROM indicant) + row_number() OVER (ORDER BY ind_timestamp NULLS LAST, lc_id_fk NULLS LAST,
+                                 u_id_fk NULLS LAST, ind_value_p NULLS LAST) AS BIGINT) AS ind_id, *
+  FROM (SELECT l.lc_id AS lc_id_fk, r.u_id_fk, 'hypoxia' AS ind_type, r.mes_value AS ind_value_p,
+               r.mes_timestamp AS ind_timestamp, 'algae bloom' AS al_type
+        FROM readings r JOIN location l ON r.lc_latitude = l.lc_latitude AND r.lc_longitude = l.lc_longitude
+        WHERE r.var_name = 'Dissolved Oxygen'
+          AND ((r.u_name = 'percent saturation' AND r.mes_value <= 27) OR (r.u_name = 'mg/L' AND r.mes_value <= 3)))),
+blooms AS (
+  SELECT w.wb_name, st.st_name, l.lc_latitude, l.lc_longitude, a.al_type AS alert, a.ind_type AS indicant,
+         a.ind_value_p AS value, a.ind_timestamp AS alert_time
+  FROM alert a JOIN location l ON a.lc_id_fk = l.lc_id JOIN station st ON l.st_id_fk = st.st_id
+  JOIN waterbody w ON st.wb_id_fk = w.wb_id
+  WHERE a.u_id_fk IN (SELECT u_id FROM unit))
+"""
+
+READINGS_COLUMNS_SQL = ("wb_name, st_name, lc_latitude, lc_longitude, mo_type, dpl_start_date, dpl_end_date, sns_id, "
+                        "m_name, dpt_value_mt, var_name, u_name, mes_value, mes_timestamp")
+
+
+def _exact_mean_sql(col: str) -> str:
+    """Exact mean of a two-decimal column, rounded half away from zero, in integer arithmetic."""
+    s = f"sum(CAST({col} * 100 AS HUGEINT))"
+    n = f"count({col})"
+    return (f"CASE WHEN {n} = 0 THEN NULL ELSE CAST(sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) AS DECIMAL(20,0)) "
+            f"/ 100 END")
+
+
+def _with(body: str, ctes: str = "") -> str:
+    extra = f",\n{ctes}" if ctes else ""
+    return f"WITH {WAREHOUSE_SQL_TABLES.strip()}{extra}\n{body}"
+
+
+CLEANSE_READINGS_SQL = _with("SELECT * FROM cleansed")
+WATERBODY_DIM_SQL = _with("SELECT * FROM waterbody")
+MOORING_DIM_SQL = _with("SELECT * FROM mooring")
+MODEL_DIM_SQL = _with("SELECT * FROM model")
+VARIABLE_DIM_SQL = _with("SELECT * FROM variable")
+UNIT_DIM_SQL = _with("SELECT * FROM unit")
+DEPTH_DIM_SQL = _with("SELECT * FROM depth")
+STATION_DIM_SQL = _with("SELECT * FROM station")
+LEASE_DIM_SQL = _with("SELECT * FROM lease")
+LOCATION_DIM_SQL = _with("SELECT * FROM location")
+DEPLOYMENT_DIM_SQL = _with("SELECT * FROM deployment")
+SENSOR_DIM_SQL = _with("SELECT * FROM sensor")
+MEASUREMENT_FACT_SQL = _with(
+    "SELECT CAST(row_number() OVER (ORDER BY mes_timestamp NULLS LAST, dpl_id_fk NULLS LAST, sns_id_fk NULLS LAST, "
+    "var_id_fk NULLS LAST, u_id_fk NULLS LAST, dpt_id_fk NULLS LAST, mes_value NULLS LAST) AS BIGINT) AS mes_id, * FROM fact_rows"
+)
+ALL_READINGS_SQL = _with(f"SELECT {READINGS_COLUMNS_SQL} FROM readings")
+ALL_DEPLOYMENTS_SQL = _with(
+    "SELECT w.wb_name, s.st_name, l.lc_latitude, l.lc_longitude, d.dpl_id FROM deployment d "
+    "JOIN location l ON d.lc_id_fk = l.lc_id JOIN station s ON l.st_id_fk = s.st_id JOIN waterbody w ON s.wb_id_fk = w.wb_id"
+)
+DEPLOYMENTS_PER_WATERBODY_SQL = _with(
+    "SELECT w.wb_name, count(*) AS nr_deployments FROM deployment d JOIN location l ON d.lc_id_fk = l.lc_id "
+    "JOIN station s ON l.st_id_fk = s.st_id JOIN waterbody w ON s.wb_id_fk = w.wb_id GROUP BY w.wb_name"
+)
+SLICE_READINGS_SQL = _with(
+    f"SELECT {READINGS_COLUMNS_SQL} FROM readings WHERE wb_name = 'St. Margarets Bay' AND var_name = 'Temperature' "
+    "AND mes_timestamp >= TIMESTAMP '2018-01-01' AND mes_timestamp < TIMESTAMP '2019-01-01'"
+)
+AVG_BY_DEPTH_SQL = _with(
+    f"SELECT dpt_value_mt, CAST({_exact_mean_sql('mes_value')} AS DECIMAL(8,2)) AS avg_value FROM readings "
+    "WHERE wb_name = 'St. Margarets Bay' AND var_name = 'Temperature' "
+    "AND mes_timestamp >= TIMESTAMP '2018-01-01' AND mes_timestamp < TIMESTAMP '2019-01-01' GROUP BY dpt_value_mt"
+)
+COMPARE_BY_DEPTH_SQL = _with(
+    "SELECT a.dpt_value_mt, a.v AS avg_temp_2018_st_margaret_bay, b.v AS avg_temp_2018_shad_bay, "
+    "CAST(abs(a.v - b.v) AS DECIMAL(8,2)) AS temp_difference, "
+    "CASE WHEN a.v < b.v THEN 'Shad Bay' WHEN a.v > b.v THEN 'St Margaret Bay' WHEN a.v = b.v THEN 'same temperature' END "
+    "AS higher_temp_in FROM a JOIN b ON a.dpt_value_mt = b.dpt_value_mt ORDER BY a.dpt_value_mt DESC",
+    "a AS (SELECT dpt_value_mt, CAST(" + _exact_mean_sql("mes_value") + " AS DECIMAL(8,2)) AS v FROM readings "
+    "WHERE wb_name = 'St. Margarets Bay' AND var_name = 'Temperature' AND mes_timestamp >= TIMESTAMP '2018-01-01' "
+    "AND mes_timestamp < TIMESTAMP '2019-01-01' GROUP BY dpt_value_mt), "
+    "b AS (SELECT dpt_value_mt, CAST(" + _exact_mean_sql("mes_value") + " AS DECIMAL(8,2)) AS v FROM readings "
+    "WHERE wb_name = 'Shad Bay' AND var_name = 'Temperature' AND mes_timestamp >= TIMESTAMP '2018-01-01' "
+    "AND mes_timestamp < TIMESTAMP '2019-01-01' GROUP BY dpt_value_mt)"
+)
+DEPTH_PROFILES_ALL_SQL = _with(
+    f"SELECT wb_name, var_name, CAST(year(mes_timestamp) AS INT) AS year, dpt_value_mt, count(*) AS n_readings, "
+    f"CAST({_exact_mean_sql('mes_value')} AS DECIMAL(8,2)) AS avg_value FROM readings WHERE mes_timestamp IS NOT NULL "
+    "GROUP BY ALL"
+)
+READING_YEARS_COVERED_SQL = _with("SELECT DISTINCT CAST(year(mes_timestamp) AS INT) AS year FROM readings")
+LOW_OXYGEN_INDICATORS_SQL = _with("SELECT * FROM indicant")
+HYPOXIA_ALERTS_SQL = _with("SELECT * FROM alert")
+INDICATORS_WITH_ALERTS_SQL = _with(
+    "SELECT * FROM indicant UNION ALL SELECT ind_id, lc_id_fk, u_id_fk, ind_type, ind_value_p, ind_timestamp FROM alert"
+)
+OXYGEN_ALERT_JOB_SQL = _with("SELECT *, CAST(NULL AS VARCHAR) AS al_type FROM indicant UNION ALL SELECT * FROM alert")
+BLOOM_LOCATIONS_SQL = _with("SELECT * FROM blooms")
+ALERTS_PER_WATERBODY_SQL = _with(
+    "SELECT wb_name, st_name, count(*) AS n_alerts, min(alert_time) AS first_alert, max(alert_time) AS last_alert, "
+    "min(value) AS min_value FROM blooms GROUP BY wb_name, st_name"
+)
+DEPLOYMENT_READING_COUNTS_SQL = _with(
+    "SELECT d.dpl_id, w.wb_name, s.st_name, count(f.dpl_id_fk) AS n_readings, min(f.mes_timestamp) AS first_reading, "
+    "max(f.mes_timestamp) AS last_reading, "
+    "count(CASE WHEN CAST(f.mes_timestamp AS DATE) < d.dpl_start_date OR CAST(f.mes_timestamp AS DATE) > d.dpl_end_date "
+    "THEN 1 END) AS n_outside "
+    "FROM deployment d JOIN location l ON d.lc_id_fk = l.lc_id JOIN station s ON l.st_id_fk = s.st_id "
+    "JOIN waterbody w ON s.wb_id_fk = w.wb_id LEFT JOIN fact_rows f ON f.dpl_id_fk = d.dpl_id "
+    "GROUP BY d.dpl_id, w.wb_name, s.st_name"
+)
+LOAD_RECONCILIATION_SQL = _with(
+    "SELECT (SELECT count(*) FROM cleansed) AS cleansed_rows, (SELECT count(*) FROM fact_rows) AS fact_rows, "
+    "(SELECT count(*) FROM fact_rows) - (SELECT count(*) FROM cleansed) AS difference"
+)
+SENSOR_LABEL_ROUNDTRIP_SQL = _with(
+    "SELECT coalesce(w.label, r.label) AS label, w.label IS NOT NULL AS in_warehouse, r.label IS NOT NULL AS in_raw "
+    "FROM w FULL OUTER JOIN r ON w.label = r.label",
+    "w AS (SELECT DISTINCT m.m_name || '-' || CAST(s.sns_id AS VARCHAR) AS label FROM sensor s JOIN model m ON s.m_id_fk = m.m_id), "
+    "r AS (SELECT DISTINCT sensor AS label FROM water_readings WHERE sensor IS NOT NULL)",
+)
+PRIMARY_KEY_VIOLATIONS_SQL = _with(
+    "SELECT 'lease' AS table_name, CAST(ls_id AS VARCHAR) AS key_value, count(*) AS n, "
+    "CASE WHEN ls_id IS NULL THEN 'null' ELSE 'duplicate' END AS reason FROM lease GROUP BY ls_id "
+    "HAVING ls_id IS NULL OR count(*) > 1 UNION ALL "
+    "SELECT 'sensor', CAST(sns_id AS VARCHAR), count(*), CASE WHEN sns_id IS NULL THEN 'null' ELSE 'duplicate' END "
+    "FROM sensor GROUP BY sns_id HAVING sns_id IS NULL OR count(*) > 1"
+)
+
+STATION_LEASE_PAIRS_SQL = "SELECT DISTINCT station, lease FROM water_readings"
+STATION_COORDINATE_PAIRS_SQL = "SELECT DISTINCT station, latitude, longitude FROM water_readings"
+READINGS_PREVIEW_SQL = (
+    "SELECT * FROM water_readings ORDER BY waterbody NULLS LAST, station NULLS LAST, lease NULLS LAST, "
+    "latitude NULLS LAST, longitude NULLS LAST, deployment_period NULLS LAST, \"timestamp\" NULLS LAST, "
+    "sensor NULLS LAST, depth NULLS LAST, variable NULLS LAST, value NULLS LAST, units NULLS LAST, mooring NULLS LAST "
+    "LIMIT 5"
+)
+READINGS_VALIDATION_REPORT_SQL = """
+WITH flags AS (
+  SELECT deployment_period, sensor, lease,
+    deployment_period IS NOT NULL AND (
+      position(' to ' IN deployment_period) = 0
+      OR NOT regexp_matches(split_part(deployment_period, ' to ', 1), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+      OR NOT regexp_matches(split_part(deployment_period, ' to ', 2), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+      OR try_cast(split_part(deployment_period, ' to ', 1) AS DATE) IS NULL
+      OR try_cast(split_part(deployment_period, ' to ', 2) AS DATE) IS NULL) AS bad_period,
+    sensor IS NOT NULL AND try_cast(split_part(sensor, '-', 2) AS BIGINT) IS NULL AS bad_serial,
+    lease IS NOT NULL AND lease <> 'NA' AND try_cast(lease AS BIGINT) IS NULL AS bad_lease
+  FROM water_readings)
+SELECT 'period' AS rule, count(*) FILTER (WHERE bad_period) AS n, min(deployment_period) FILTER (WHERE bad_period) AS first_example FROM flags
+UNION ALL SELECT 'serial', count(*) FILTER (WHERE bad_serial), min(sensor) FILTER (WHERE bad_serial) FROM flags
+UNION ALL SELECT 'lease', count(*) FILTER (WHERE bad_lease), min(lease) FILTER (WHERE bad_lease) FROM flags
+"""
