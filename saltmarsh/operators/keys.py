@@ -88,22 +88,22 @@ def _dense_ids_distributed(df, id_col, order_by, start, id_type, others) -> tupl
     checkpoint_dir(spark)
     ordered = df.orderBy(*_order_columns(order_by))
     pinned = ordered.checkpoint(eager=True)
-    tagged = pinned.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS)
+    tagged = pinned.withColumn("__dense_pid", F.spark_partition_id()).withColumn(
+        "__dense_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS)
     )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    counts = tagged.groupBy("__dense_pid").agg(F.count(F.lit(1)).alias("__dense_n"))
     # One row per partition: the running total is computed over a table bounded by the partition count.
     offsets = counts.withColumn(
-        "_off",
+        "__dense_off",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("__dense_n").over(Window.orderBy("__dense_pid").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ),
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    total_row = offsets.agg(F.sum("_n")).first()
+    total_row = offsets.agg(F.sum("__dense_n")).first()
     total = int(total_row[0] or 0)
-    numbered = tagged.join(F.broadcast(offsets.select("_pid", "_off")), "_pid").withColumn(
-        id_col, (F.col("_off") + F.col("_pos") + F.lit(start)).cast(id_type)
+    numbered = tagged.join(F.broadcast(offsets.select("__dense_pid", "__dense_off")), "__dense_pid").withColumn(
+        id_col, (F.col("__dense_off") + F.col("__dense_pos") + F.lit(start)).cast(id_type)
     )
     return numbered.select(id_col, *others), total
 
