@@ -5,13 +5,14 @@ small size (a dimension) is sorted inside one task. A larger one would overload
 numbered thus:
 
 1. range-partition and sort the rows (``orderBy``),
-2. cut lineage with ``checkpoint()`` so the range boundaries, which Spark samples, cannot change if
-   a task is retried on another executor,
-3. count the rows of every partition (one small row per partition),
-4. add each partition's running offset to the row's position inside its partition.
-
-Only step 3's per-partition counts are combined in one place, and their number is bounded by the
-partition count, not by the data.
+2. store every row with its sorted partition and its position in it as a table in the shared
+   checkpoint folder, which cuts lineage: the range boundaries, which Spark samples, can no longer
+   change when a task is retried on another executor,
+3. count the stored rows of every partition (one small row per partition),
+4. add each partition's running offset to the row's stored position.
+
+Only step 3's per-partition counts reach the driver, and their number is bounded by the partition
+count, not by the data.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
-from ..session import checkpoint_dir
+import uuid
+
+from ..session import checkpoint_dir, join_path
 
 # Largest lookup side that is shipped to every task. Above it a shuffle join is used instead.
 BROADCAST_MAX_ROWS = 5_000_000
@@ -49,6 +52,7 @@ def dense_ids(
     start: int = 1,
     id_type: str = "bigint",
     size_hint: int | None = None,
+    known_rows: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Number rows densely from ``start`` in ascending ``order_by`` order, NULLs last.
 
@@ -58,9 +62,19 @@ def dense_ids(
 
     ``size_hint`` is a proven upper bound on the row count (for example the number of distinct
     values a dimension was built from). At most ``SINGLE_TASK_MAX_ROWS`` rows are sorted and numbered
-    in one task and pinned with :func:`pin`; anything larger, or of unknown size, takes the distributed path.
+    in one task and pinned with :func:`pin`; anything larger, or of unknown size, takes the distributed
+    path. ``known_rows`` is the exact row count of an input that is already pinned: such a small input
+    is numbered lazily, since sorting it again always gives the same numbering.
     """
     others = [c for c in df.columns if c != id_col]
+    if known_rows is not None and known_rows <= SINGLE_TASK_MAX_ROWS:
+        numbered = (
+            df.coalesce(1)
+            .sortWithinPartitions(*_order_columns(order_by))
+            .withColumn(id_col, (F.monotonically_increasing_id() + F.lit(start)).cast(id_type))
+            .select(id_col, *others)
+        )
+        return numbered, known_rows
     if size_hint is not None and size_hint <= SINGLE_TASK_MAX_ROWS:
         numbered = (
             df.coalesce(1)
@@ -74,38 +88,48 @@ def dense_ids(
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Later plans read the stored rows instead of recomputing them, and a lost executor re-reads them
-    rather than recomputing with possibly different partitioning.
+    This cuts the lineage: later plans read the stored rows instead of recomputing them, and a lost
+    executor re-reads files rather than recomputing upstream work. Row order is not kept, so callers
+    that need an order sort after pinning.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = join_path(checkpoint_dir(spark), f"pinned-{uuid.uuid4().hex}")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def _dense_ids_distributed(df, id_col, order_by, start, id_type, others) -> tuple[DataFrame, int]:
     spark = df.sparkSession
-    checkpoint_dir(spark)
-    ordered = df.orderBy(*_order_columns(order_by))
-    pinned = ordered.checkpoint(eager=True)
-    tagged = pinned.withColumn("__dense_pid", F.spark_partition_id()).withColumn(
-        "__dense_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS)
-    )
-    counts = tagged.groupBy("__dense_pid").agg(F.count(F.lit(1)).alias("__dense_n"))
-    # One row per partition: the running total is computed over a table bounded by the partition count.
-    offsets = counts.withColumn(
-        "__dense_off",
-        F.coalesce(
-            F.sum("__dense_n").over(Window.orderBy("__dense_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    total_row = offsets.agg(F.sum("__dense_n")).first()
-    total = int(total_row[0] or 0)
-    numbered = tagged.join(F.broadcast(offsets.select("__dense_pid", "__dense_off")), "__dense_pid").withColumn(
-        id_col, (F.col("__dense_off") + F.col("__dense_pos") + F.lit(start)).cast(id_type)
+    folder = join_path(checkpoint_dir(spark), f"dense-{uuid.uuid4().hex}")
+    # The rows are kept for the two passes of the range sort (boundary sampling, then the shuffle)
+    # so the upstream plan runs once; a lost block is recomputed from the same deterministic plan.
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    pid = F.spark_partition_id()
+    ordered = staged.orderBy(*_order_columns(order_by)).select(
+        "*",
+        pid.alias("__dense_pid"),
+        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), _ROW_BITS)).alias("__dense_pos"),
     )
-    return numbered.select(id_col, *others), total
+    # Each row's sorted partition and position are stored with it in the shared checkpoint folder, so
+    # the numbering below no longer depends on how the sort partitioned the rows.
+    ordered.write.parquet(folder)
+    staged.unpersist()
+    stored = spark.read.parquet(folder)
+    # One row per sorted partition: bounded by the partition count, not by the data.
+    counts = sorted((r[0], r[1]) for r in stored.groupBy("__dense_pid").count().collect())
+    offsets, running = {}, 0
+    for p, n in counts:
+        offsets[p] = running
+        running += n
+    if offsets:
+        mapping = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+        offset = F.element_at(mapping, F.col("__dense_pid"))
+    else:
+        offset = F.lit(0)
+    numbered = stored.withColumn(id_col, (offset + F.col("__dense_pos") + F.lit(start)).cast(id_type))
+    return numbered.select(id_col, *others), running
 
 
 def lookup_join(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import SPACE
-from .keys import lookup_join
+from .keys import lookup_join, pin
 
 CONTENT_TAGS = ("ADJ", "NOUN", "PROPN")
 DEFAULT_TAG = "NOUN"
@@ -116,6 +116,9 @@ def collocations(terms_with_docs: DataFrame, stop_words: DataFrame, threshold: f
 
 
 def _collocations(terms: DataFrame, stop_words: DataFrame, threshold: float):
+    # Counts, pairs and the corpus total all read the content terms; pinning them once keeps the
+    # text cleaning and tagging from running once per branch.
+    terms = pin(terms)
     freqs, forms = _frequencies(terms, stop_words)
     stops = stop_words.select(F.col("word").alias("_stop"), F.lit(True).alias("_is_stop"))
     words = terms.where(~_is_number(F.col("term")))

@@ -31,7 +31,12 @@ PERIOD_SEPARATOR = " to "
 
 
 def _iso_date(text):
-    return F.to_date(text, "yyyy-MM-dd")
+    """Strict ISO date: NULL stays NULL, ``YYYY-MM-DD`` becomes a date, anything else fails the job."""
+    return (
+        F.when(text.isNull(), F.lit(None).cast("date"))
+        .when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.cast("date"))
+        .otherwise(F.raise_error(F.concat(F.lit("not an ISO date: '"), text, F.lit("'"))).cast("date"))
+    )
 
 
 def cleanse_readings(raw: DataFrame) -> DataFrame:
@@ -67,6 +72,28 @@ def cleanse_readings(raw: DataFrame) -> DataFrame:
     )
 
 
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def _not_iso_date(s):
+    return ~s.rlike(_ISO_DATE) | F.try_to_date(s, "yyyy-MM-dd").isNull()
+
+
+def _bad_period(period):
+    start = F.split_part(period, F.lit(PERIOD_SEPARATOR), F.lit(1))
+    end = F.split_part(period, F.lit(PERIOD_SEPARATOR), F.lit(2))
+    return period.isNotNull() & (~period.contains(PERIOD_SEPARATOR) | _not_iso_date(start) | _not_iso_date(end))
+
+
+def _bad_serial(sensor):
+    serial = F.split_part(sensor, F.lit("-"), F.lit(2))
+    return sensor.isNotNull() & (serial.try_cast("bigint").isNull())
+
+
+def _bad_lease(lease):
+    return lease.isNotNull() & (lease != "NA") & lease.try_cast("bigint").isNull()
+
+
 def readings_validation_report(raw: DataFrame) -> DataFrame:
     """Count raw rows that would make :func:`cleanse_readings` fail, per rule, in one pass.
 
@@ -74,20 +101,11 @@ def readings_validation_report(raw: DataFrame) -> DataFrame:
     first and second hyphen is not an integer), ``lease`` (not ``'NA'`` and not an integer). For each
     rule, ``first_example`` is the smallest offending raw value.
     """
-    iso = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
     period = F.col("deployment_period")
-    start = F.split_part(period, F.lit(PERIOD_SEPARATOR), F.lit(1))
-    end = F.split_part(period, F.lit(PERIOD_SEPARATOR), F.lit(2))
-
-    def not_date(s):
-        return ~s.rlike(iso) | F.try_to_date(s, "yyyy-MM-dd").isNull()
-
-    bad_period = period.isNotNull() & (~period.contains(PERIOD_SEPARATOR) | not_date(start) | not_date(end))
-    serial = F.split_part(F.col("sensor"), F.lit("-"), F.lit(2))
-    bad_serial = F.col("sensor").isNotNull() & F.expr("try_cast(split_part(sensor, '-', 2) AS BIGINT)").isNull()
-    bad_serial = bad_serial | (F.col("sensor").isNotNull() & (serial == ""))
     lease = F.col("lease")
-    bad_lease = lease.isNotNull() & (lease != "NA") & F.expr("try_cast(lease AS BIGINT)").isNull()
+    bad_period = _bad_period(period)
+    bad_serial = _bad_serial(F.col("sensor"))
+    bad_lease = _bad_lease(lease)
     agg = raw.agg(
         F.count(F.when(bad_period, 1)).alias("period_n"),
         F.min(F.when(bad_period, period)).alias("period_ex"),
@@ -154,7 +172,9 @@ class DimensionSources:
         src = raw.select(*_HARVEST_COLUMNS[:-1], F.split_part(F.col("sensor"), F.lit("-"), F.lit(1)).alias("model"))
         used = [c for c in _HARVEST_COLUMNS if any(c in cols for cols in self.sets.values())]
         self._used = used
-        harvested = src.groupingSets([cols for cols in self.sets.values()], *used).agg(F.grouping_id().alias("_gid"))
+        harvested = src.groupingSets([cols for cols in self.sets.values()], *used).agg(
+            F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_rows")
+        )
         self.table = pin(harvested)
         counts = {r["_gid"]: r["count"] for r in self.table.groupBy("_gid").count().collect()}
         self.gid = {n: self._gid(cols) for n, cols in self.sets.items()}
@@ -168,6 +188,29 @@ class DimensionSources:
         """Distinct value combinations behind dimension ``name`` (NULLs included)."""
         return self.table.where(F.col("_gid") == self.gid[name]).select(*self.sets[name])
 
+    def value_counts(self, name: str) -> DataFrame:
+        """Distinct value combinations behind ``name`` with their number of raw rows."""
+        return self.table.where(F.col("_gid") == self.gid[name]).select(*self.sets[name], "_rows")
+
+    def validation_report(self) -> DataFrame:
+        """:func:`readings_validation_report` computed from the gathered distinct values and their row
+        counts, so checking the readings before a load needs no extra scan."""
+        period = self.value_counts("deployment").groupBy("deployment_period").agg(F.sum("_rows").alias("_rows"))
+        sensor = self.value_counts("sensor")
+        lease = self.value_counts("lease").groupBy("lease").agg(F.sum("_rows").alias("_rows"))
+        rules = [
+            ("period", period, "deployment_period", _bad_period(F.col("deployment_period"))),
+            ("serial", sensor, "sensor", _bad_serial(F.col("sensor"))),
+            ("lease", lease, "lease", _bad_lease(F.col("lease"))),
+        ]
+        out = None
+        for rule, counts, col, bad in rules:
+            part = counts.where(bad).agg(F.sum("_rows").alias("n"), F.min(col).alias("first_example")).select(
+                F.lit(rule).alias("rule"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "first_example"
+            )
+            out = part if out is None else out.unionByName(part)
+        return out
+
 
 def _staged(df: DataFrame) -> tuple[DataFrame, int]:
     staged = pin(df)
@@ -177,7 +220,7 @@ def _staged(df: DataFrame) -> tuple[DataFrame, int]:
 def _single_column_dim(src: DimensionSources, name: str, column: str, id_col: str, name_col: str,
                        id_type: str) -> tuple[DataFrame, int]:
     values = src.values(name).select(F.col(column).alias(name_col))
-    return dense_ids(values, id_col, [name_col], id_type=id_type, size_hint=src.counts[name])
+    return dense_ids(values, id_col, [name_col], id_type=id_type, known_rows=src.counts[name])
 
 
 def waterbody_dim(src: DimensionSources) -> tuple[DataFrame, int]:
@@ -211,7 +254,7 @@ def depth_dim(src: DimensionSources) -> tuple[DataFrame, int]:
     Depths are deduplicated at full precision and only then rounded, so 1.004 and 1.000 give two rows
     that both store 1.00; numbering follows the raw depth.
     """
-    numbered, n = dense_ids(src.values("depth"), "dpt_id", ["depth"], id_type="int", size_hint=src.counts["depth"])
+    numbered, n = dense_ids(src.values("depth"), "dpt_id", ["depth"], id_type="int", known_rows=src.counts["depth"])
     return numbered.select("dpt_id", round_half_up("depth", 2, "decimal(8,2)").alias("dpt_value_mt")), n
 
 
@@ -221,7 +264,7 @@ def station_dim(src: DimensionSources, waterbody: DataFrame, waterbody_rows: int
     keyed = lookup_join(pairs, waterbody, pairs["waterbody"] == waterbody["wb_name"], "inner", waterbody_rows)
     keyed = keyed.select(F.col("wb_id").alias("wb_id_fk"), F.col("station").alias("st_name")).distinct()
     staged, n = _staged(keyed)
-    return dense_ids(staged, "st_id", ["wb_id_fk", "st_name"], size_hint=n)
+    return dense_ids(staged, "st_id", ["wb_id_fk", "st_name"], known_rows=n)
 
 
 def lease_dim(src: DimensionSources, station: DataFrame, station_rows: int) -> DataFrame:
@@ -248,7 +291,7 @@ def location_dim(src: DimensionSources, station: DataFrame, station_rows: int) -
         F.col("longitude").cast("decimal(8,5)").alias("lc_longitude"),
     ).distinct()
     staged, n = _staged(keyed)
-    return dense_ids(staged, "lc_id", ["st_id_fk", "lc_latitude", "lc_longitude"], size_hint=n)
+    return dense_ids(staged, "lc_id", ["st_id_fk", "lc_latitude", "lc_longitude"], known_rows=n)
 
 
 def deployment_dim(
@@ -279,7 +322,7 @@ def deployment_dim(
         F.col("deployment_end").alias("dpl_end_date"),
     ).distinct()
     staged, n = _staged(keyed)
-    return dense_ids(staged, "dpl_id", ["lc_id_fk", "mo_id_fk", "dpl_start_date", "dpl_end_date"], size_hint=n)
+    return dense_ids(staged, "dpl_id", ["lc_id_fk", "mo_id_fk", "dpl_start_date", "dpl_end_date"], known_rows=n)
 
 
 def sensor_dim(src: DimensionSources, model: DataFrame, model_rows: int) -> DataFrame:
@@ -297,7 +340,8 @@ FACT_ORDER = ["mes_timestamp", "dpl_id_fk", "sns_id_fk", "var_id_fk", "u_id_fk",
 
 
 def fact_rows(
-    cleansed: DataFrame,
+    raw: DataFrame,
+    periods: DataFrame,
     deployment: DataFrame,
     deployment_rows: int,
     location: DataFrame,
@@ -309,33 +353,40 @@ def fact_rows(
     depth: DataFrame,
     depth_rows: int,
 ) -> DataFrame:
-    """Resolve every cleansed reading to its foreign keys, without numbering and without dedup.
+    """Resolve every reading to its foreign keys, without numbering and without dedup.
 
     The deployment is found by coordinates and both dates (mooring not compared), depth by the stored
     centimetre value compared numerically with the raw depth. NULL keys match nothing. The value is
-    narrowed to two decimals. Every lookup is a dimension, so the readings stream through broadcast
-    hash joins in one stage and are never shuffled.
+    narrowed to two decimals. ``periods`` maps each distinct raw period text to its two dates, so the
+    readings are matched on their period text and no date is parsed per reading. Every lookup is a
+    dimension, so the readings stream through broadcast hash joins in one stage and are never
+    shuffled.
     """
-    dpl = deployment.join(location, deployment["lc_id_fk"] == location["lc_id"]).select(
-        "dpl_id", "lc_latitude", "lc_longitude", "dpl_start_date", "dpl_end_date"
-    )
-    # The join above keeps at most one row per deployment, so its size is bounded by deployment_rows.
+    dpl = lookup_join(deployment, location, deployment["lc_id_fk"] == location["lc_id"], "inner", location_rows)
+    dpl = lookup_join(
+        dpl,
+        periods,
+        (dpl["dpl_start_date"] == periods["_start"]) & (dpl["dpl_end_date"] == periods["_end"]),
+        "inner",
+        periods.count(),
+    ).select("dpl_id", "lc_latitude", "lc_longitude", F.col("deployment_period").alias("_period"))
+    # One row per (deployment, period text): bounded by deployments times the texts of one period.
+    dpl_rows = dpl.count()
     rows = lookup_join(
-        cleansed,
+        raw,
         dpl,
-        (cleansed["latitude"] == dpl["lc_latitude"])
-        & (cleansed["longitude"] == dpl["lc_longitude"])
-        & (cleansed["deployment_start"] == dpl["dpl_start_date"])
-        & (cleansed["deployment_end"] == dpl["dpl_end_date"]),
+        (raw["latitude"] == dpl["lc_latitude"])
+        & (raw["longitude"] == dpl["lc_longitude"])
+        & (raw["deployment_period"] == dpl["_period"]),
         "inner",
-        max(deployment_rows, 0),
+        dpl_rows,
     )
     rows = lookup_join(rows, variable, rows["variable"] == variable["var_name"], "inner", variable_rows)
     rows = lookup_join(rows, unit, rows["units"] == unit["u_name"], "inner", unit_rows)
     rows = lookup_join(rows, depth, rows["depth"] == depth["dpt_value_mt"], "inner", depth_rows)
     return rows.select(
         F.col("dpl_id").alias("dpl_id_fk"),
-        F.col("sns_id").alias("sns_id_fk"),
+        F.split_part(F.col("sensor"), F.lit("-"), F.lit(2)).cast("bigint").alias("sns_id_fk"),
         F.col("var_id").alias("var_id_fk"),
         F.col("u_id").alias("u_id_fk"),
         F.col("dpt_id").cast("bigint").alias("dpt_id_fk"),
@@ -344,6 +395,17 @@ def fact_rows(
     )
 
 
+def period_dates(src: "DimensionSources") -> DataFrame:
+    """Each distinct non-NULL raw period text with its start and end dates, pinned (small)."""
+    period = F.col("deployment_period")
+    texts = src.values("deployment").select("deployment_period").where(period.isNotNull()).distinct()
+    return pin(texts.select(
+        "deployment_period",
+        _iso_date(F.split_part(period, F.lit(PERIOD_SEPARATOR), F.lit(1))).alias("_start"),
+        _iso_date(F.split_part(period, F.lit(PERIOD_SEPARATOR), F.lit(2))).alias("_end"),
+    ))
+
+
 def measurement_fact(rows: DataFrame) -> tuple[DataFrame, int]:
     """Number fact rows densely in (timestamp, keys, value) order; equal rows are interchangeable."""
     return dense_ids(rows, "mes_id", FACT_ORDER)
@@ -392,14 +454,15 @@ class Warehouse:
         return self.rows[name]
 
 
-def build_warehouse(raw: DataFrame) -> Warehouse:
+def build_warehouse(raw: DataFrame, sources: DimensionSources | None = None) -> Warehouse:
     """Cleanse raw readings and build every dimension and the (unnumbered) fact, in dependency order.
 
-    The readings are scanned twice in all: once to gather every dimension's distinct values, once to
-    resolve the fact's keys.
+    The readings are scanned twice in all: once to gather every dimension's distinct values (pass
+    ``sources`` if they were gathered already, for example to validate first), once to resolve the
+    fact's keys.
     """
     cleansed = cleanse_readings(raw)
-    src = DimensionSources(raw)
+    src = sources or DimensionSources(raw)
     waterbody, n_wb = waterbody_dim(src)
     mooring, n_mo = mooring_dim(src)
     model, n_m = model_dim(src)
@@ -411,7 +474,7 @@ def build_warehouse(raw: DataFrame) -> Warehouse:
     location, n_lc = location_dim(src, station, n_st)
     deployment, n_dpl = deployment_dim(src, location, n_lc, mooring, n_mo)
     sensor = sensor_dim(src, model, n_m)
-    rows = fact_rows(cleansed, deployment, n_dpl, location, n_lc, variable, n_var, unit, n_u, depth, n_dpt)
+    rows = fact_rows(raw, period_dates(src), deployment, n_dpl, location, n_lc, variable, n_var, unit, n_u, depth, n_dpt)
     counts = {
         "waterbody": n_wb,
         "mooring": n_mo,

@@ -15,7 +15,7 @@ from ..operators import warehouse as wh_ops
 from ..sources.readers import read_readings, read_table
 from ..sources.schemas import ALL_READINGS_COLUMNS
 from ..sources.writers import TableWrite, ensure_layers, materialize_snapshot, publish_tables, write_text_table
-from . import social
+from . import social, water
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +28,8 @@ class ValidationError(RuntimeError):
     """Raised when raw readings would not survive cleansing."""
 
 
-def _check_readings(raw: DataFrame) -> None:
-    report = wh_ops.readings_validation_report(raw).where(F.col("n") > 0).collect()
+def _check_readings(report: DataFrame) -> None:
+    report = report.where(F.col("n") > 0).collect()
     if report:
         detail = ", ".join(f"{r['rule']}: {r['n']} rows (e.g. {r['first_example']!r})" for r in report)
         raise ValidationError(f"raw readings fail cleansing: {detail}")
@@ -58,9 +58,10 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, root: str | None = None)
     Validation runs first, so unparsable readings stop the job before anything is written. All tables
     are written to new version folders before any catalog name is switched.
     """
-    _check_readings(raw)
+    sources = wh_ops.DimensionSources(raw)
+    _check_readings(sources.validation_report())
     ensure_layers(spark)
-    wh = wh_ops.build_warehouse(raw)
+    wh = wh_ops.build_warehouse(raw, sources)
     tables = {
         "source_layer.readings_raw": TableWrite(raw),
         "transformed_layer.readings_cleansed": TableWrite(wh.cleansed),
@@ -281,3 +282,21 @@ def cascade_update_keys(spark: SparkSession, folder: str, offset: int = 1_000_00
         out = out.unionByName(p)
     return out
 
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the jobs whose returned rows have a fixed definition.
+
+READINGS_SNAPSHOT_REFRESH_SQL = water.ALL_READINGS_SQL
+SNAPSHOT_WATERBODY_LOOKUP_SQL = water.ALL_READINGS_SQL + " WHERE wb_name = 'St. Margarets Bay'"
+OXYGEN_ALERT_JOB_SQL = water.OXYGEN_ALERT_JOB_SQL
+SENSOR_WAREHOUSE_LOAD_SQL = water._with(
+    " UNION ALL ".join(
+        f"SELECT '{label}' AS table_name, count(*) AS row_count FROM {source}"
+        for label, source in [("readings_raw", "water_readings"), ("readings_cleansed", "cleansed"),
+                              ("waterbody", "waterbody"), ("station", "station"), ("lease", "lease"),
+                              ("location", "location"), ("mooring", "mooring"), ("deployment", "deployment"),
+                              ("model", "model"), ("sensor", "sensor"), ("variable", "variable"), ("unit", "unit"),
+                              ("depth", "depth"), ("measurement", "fact_rows")]
+    )
+)

@@ -216,3 +216,61 @@ def reddit_term_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_term_counts(spark: SparkSession, folder: str, corpus: str = "reddit") -> DataFrame:
     return terms.approx_term_counts(_content(spark, folder, corpus), read_table(spark, folder, "stop_words"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the input tables registered under their own names. RE2 needs
+# the same explicit classes as the cleaners: word = letters, numbers, '_'; space as below.
+
+_SPACE_SQL = r"\t\n\x0B\f\r \p{Z}\x{1C}-\x{1F}\x{85}"
+_WORD_SQL = r"\p{L}\p{N}_"
+
+
+def _comment_sql(expr: str) -> str:
+    return "SELECT id, " + expr.replace("{c}", "body") + " AS text FROM reddit_comments"
+
+
+TEXT_REMOVE_LINKS_SQL = _comment_sql(
+    "trim(regexp_replace(regexp_replace({c}, 'http[^" + _SPACE_SQL + "]+', '', 'g'), "
+    "'bit[^\\n]ly/[^" + _SPACE_SQL + "]+', '', 'g'), '[link]')"
+)
+TEXT_STRIP_HTML_SQL = _comment_sql("regexp_replace({c}, '<[^>\\n]*>', '', 'g')")
+TEXT_REMOVE_UNDERSCORES_SQL = _comment_sql("replace({c}, '_', '')")
+TEXT_STRIP_PUNCTUATION_SQL = _comment_sql("regexp_replace({c}, '[^" + _WORD_SQL + _SPACE_SQL + "]', ' ', 'g')")
+TEXT_REMOVE_HASHTAGS_SQL = _comment_sql("regexp_replace({c}, '#[" + _WORD_SQL + "]+', '', 'g')")
+TEXT_REMOVE_REDDIT_USERS_SQL = _comment_sql("regexp_replace({c}, 'u/[A-Za-z][A-Za-z0-9_-]+', '', 'g')")
+TEXT_ASCII_ONLY_SQL = _comment_sql("regexp_replace({c}, '[^\\x{00}-\\x{7F}]', '', 'g')")
+TEXT_BLANK_KEYWORD_SQL = _comment_sql("replace({c}, '&gt', ' ')")
+TEXT_REMOVE_MENTIONS_SQL = (
+    "SELECT tweet_id, regexp_replace(description, '@[A-Za-z][A-Za-z0-9_-]+', '', 'g') AS text FROM tweets"
+)
+TWEET_HASHTAGS_SQL = f"SELECT tweet_id, regexp_extract_all(description, '#([{_WORD_SQL}]+)', 1) AS hashtags FROM tweets"
+HASHTAG_COUNTS_SQL = f"""
+WITH tags AS (
+  SELECT row_number() OVER () AS r, unnest(regexp_extract_all(description, '#([{_WORD_SQL}]+)', 1)) AS tag FROM tweets)
+SELECT lower(tag) AS hashtag, count(*) AS n, count(DISTINCT r) AS n_posts FROM tags GROUP BY lower(tag)
+"""
+_KEYWORDS_SQL = (
+    "(contains(body, 'micro-plastic') OR contains(body, 'microplastic') OR contains(body, 'Microplastic') "
+    "OR contains(body, 'Micro-plastic')) AND (contains(body, 'ocean') OR contains(body, 'lake') "
+    "OR contains(body, 'water') OR contains(body, 'Ocean') OR contains(body, 'Lake') OR contains(body, 'Water'))"
+)
+KEYWORD_FILTER_COMMENTS_SQL = f"SELECT id, subreddit_name, body FROM reddit_comments WHERE {_KEYWORDS_SQL}"
+KEYWORD_MATCH_COUNTS_SQL = (
+    f"SELECT count(body) AS n_body, count(subreddit_name) AS n_subreddit_name FROM reddit_comments WHERE {_KEYWORDS_SQL}"
+)
+STREAM_KEYWORD_COMMENTS_SQL = KEYWORD_FILTER_COMMENTS_SQL
+LATEST_COMMENT_PER_ID_SQL = """
+SELECT type, id, subreddit_id, subreddit_name, subreddit_nsfw, created_utc, permalink, body, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_utc DESC NULLS LAST, score DESC NULLS LAST,
+    body DESC NULLS LAST, type DESC NULLS LAST, subreddit_id DESC NULLS LAST, subreddit_name DESC NULLS LAST,
+    subreddit_nsfw DESC NULLS LAST, permalink DESC NULLS LAST) AS rn
+  FROM reddit_comments) WHERE rn = 1
+"""
+COMMENT_TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null, count(*) AS total_rows, "
+    f"9 AS total_columns FROM reddit_comments"
+    for c, t in [("type", "string"), ("id", "string"), ("subreddit_id", "string"), ("subreddit_name", "string"),
+                 ("subreddit_nsfw", "boolean"), ("created_utc", "bigint"), ("permalink", "string"), ("body", "string"),
+                 ("score", "bigint")]
+)

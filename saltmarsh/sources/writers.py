@@ -9,6 +9,7 @@ version folders are left in place for the storage's own retention policy; nothin
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ..session import join_path, new_version, storage_root
 
+MAX_CONCURRENT_WRITES = 8
+
 # The three namespaces of the sensor warehouse and what each holds.
 LAYERS = {
     "source_layer": "Flat exports exactly as delivered",
@@ -75,19 +78,22 @@ def publish_tables(spark: SparkSession, tables: dict[str, TableWrite], root: str
     """
     base = storage_root(spark, root)
     version = new_version()
-    paths = {}
-    schemas = {}
-    for name, write in tables.items():
-        schemas[name] = write.df.schema if write.fmt != "text" else None
-        db, table = name.split(".", 1)
-        path = join_path(base, db, table, version)
+    paths = {name: join_path(base, *name.split(".", 1), version) for name in tables}
+
+    def write_one(name: str):
+        write = tables[name]
         writer = _prepare(write).write.format(write.fmt)
         if write.partition_by:
             writer = writer.partitionBy(*write.partition_by)
-        writer.save(path)
-        paths[name] = path
-        if schemas[name] is None:
-            schemas[name] = spark.read.format(write.fmt).load(path).schema
+        writer.save(paths[name])
+        if write.fmt == "text":
+            return spark.read.format(write.fmt).load(paths[name]).schema
+        return write.df.schema
+
+    # Independent tables are written by concurrent Spark jobs, so small tables do not queue behind
+    # large ones; the scheduler shares the executors between them.
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_WRITES, max(1, len(tables)))) as pool:
+        schemas = dict(zip(tables, pool.map(write_one, list(tables))))
     for name, write in tables.items():
         _register(spark, name, paths[name], write, schemas[name])
     return paths

@@ -132,3 +132,29 @@ def latest_versions(spark: SparkSession, changes: str) -> DataFrame:
         F.max_by(F.struct("n_readings", "min_value", "max_value"), "batch_id").alias("_v")
     )
     return latest.select("waterbody", "station", "day", "_v.n_readings", "_v.min_value", "_v.max_value")
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the final result of each stream over the whole input table.
+
+STREAM_OXYGEN_ALERTS_SQL = """
+SELECT waterbody, station, latitude, longitude, "timestamp", units, CAST(round(value, 2) AS DECIMAL(8,2)) AS value,
+       'algae bloom' AS alert
+FROM water_readings
+WHERE variable = 'Dissolved Oxygen'
+  AND ((units = 'percent saturation' AND round(value, 2) <= 27) OR (units = 'mg/L' AND round(value, 2) <= 3))
+"""
+STREAM_DAILY_OXYGEN_MINIMUM_SQL = """
+SELECT waterbody, station, CAST("timestamp" AS DATE) AS day, count(*) AS n_readings, min(value) AS min_value,
+       max(value) AS max_value
+FROM water_readings
+WHERE variable = 'Dissolved Oxygen' AND units = 'percent saturation' AND value IS NOT NULL AND "timestamp" IS NOT NULL
+GROUP BY waterbody, station, CAST("timestamp" AS DATE)
+"""
+STREAM_KEYWORD_COMMENTS_SQL = """
+SELECT id, subreddit_name, body FROM reddit_comments
+WHERE (contains(body, 'micro-plastic') OR contains(body, 'microplastic') OR contains(body, 'Microplastic')
+       OR contains(body, 'Micro-plastic'))
+  AND (contains(body, 'ocean') OR contains(body, 'lake') OR contains(body, 'water') OR contains(body, 'Ocean')
+       OR contains(body, 'Lake') OR contains(body, 'Water'))
+"""
