@@ -15,9 +15,9 @@ valence word away from or toward zero, and ``negator`` words flip and damp it. T
   sum(v + 1) over positive tokens, sum(1 - v) over negative tokens and the count of zero tokens, the
   punctuation emphasis going to the larger side, rounded to three places. Empty text scores zero.
 
-The scoring is a Spark job: each text's tokens, each carrying its three predecessors, are exploded,
-looked up with broadcast joins against the (size-checked) lexicon, and summed back per text. Tokens of
-one text sit in one partition, so partial aggregation collapses them before the shuffle.
+The scoring is one projection: the (size-checked, fixed) lexicon is compiled into literal maps and
+each text's token array is scored with higher-order array functions, so texts are neither exploded
+nor shuffled and the work stays in the tasks that read them.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import round_ratio
 from ..functions.text import SPACE
-from .keys import lookup_join
+from .keys import bounded_rows
 
 BOOST = Decimal("0.293")
 # Scale of a booster or dampener one, two and three tokens before the scored word.
@@ -45,6 +45,8 @@ NORMALIZATION_ALPHA = 15
 
 ASCII_PUNCT = r"!-/:-@\[-`{-~"
 _V = "decimal(12,6)"
+_S = "decimal(16,8)"
+_SUM = "decimal(24,8)"
 
 
 def tokens(text) -> F.Column:
@@ -58,91 +60,97 @@ def _count_char(text, ch: str):
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
+LEXICON_MAX_ROWS = 50_000
+
+
+def lexicon_maps(lexicon: DataFrame, max_rows: int = LEXICON_MAX_ROWS):
+    """The lexicon as two literal maps: word -> valence and word -> modifier kind.
+
+    The lexicon is a small fixed lookup; it is fetched with a row-count guard and compiled into the
+    expressions, so every task scores its rows locally.
+    """
+    rows = bounded_rows(lexicon.select("word", "valence", "kind"), max_rows, "sentiment lexicon")
+    valence, kinds = [], []
+    for r in rows:
+        if r["word"] is None:
+            continue
+        if r["kind"] == "valence" and r["valence"] is not None:
+            valence += [F.lit(r["word"]), F.lit(Decimal(str(r["valence"]))).cast(_V)]
+        elif r["kind"] in ("booster", "dampener", "negator"):
+            kinds += [F.lit(r["word"]), F.lit(r["kind"])]
+    empty_v = F.create_map().cast(f"map<string,{_V}>")
+    empty_k = F.create_map().cast("map<string,string>")
+    return (F.create_map(*valence) if valence else empty_v), (F.create_map(*kinds) if kinds else empty_k)
+
+
 def score_sentiment(df: DataFrame, text_col: str, lexicon: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add ``neg``, ``neu``, ``pos`` and ``compound`` to every row of ``df`` (each row scored once).
 
     ``lexicon`` has columns ``word`` (lower case, unique), ``valence`` and ``kind``. ``keep`` lists
-    the columns carried to the output (default: all of ``df``).
+    the columns carried to the output (default: all of ``df``). Scoring is a projection: the token
+    array of each row is scored with higher-order array functions, so nothing is shuffled.
     """
     keep = keep or df.columns
+    valence, kinds = lexicon_maps(lexicon)
     text = F.col(text_col)
-    # The token array is computed once per text in its own projection; the per-token context below
-    # then indexes that column instead of re-tokenizing the text for every token.
+    # The token array is computed once per text in its own projection; the per-token rules below
+    # then index that column instead of re-tokenizing the text for every token.
     tokenized = df.select(
-        F.monotonically_increasing_id().alias("_row"),
         *[F.col(c) for c in keep],
         F.coalesce(_count_char(text, "!"), F.lit(0)).alias("_excl"),
         F.coalesce(_count_char(text, "?"), F.lit(0)).alias("_qm"),
-        F.transform(tokens(text), lambda t: F.lower(t)).alias("_tok_list"),
+        F.coalesce(F.transform(tokens(text), lambda t: F.lower(t)), F.array().cast("array<string>")).alias("_toks"),
     )
-    toks = F.col("_tok_list")
-    staged = tokenized.select(
-        "_row",
-        *[F.col(c) for c in keep],
+    toks = F.col("_toks")
+    but = F.array_position(toks, "but")
+
+    def token_score(t, i):
+        base = F.try_element_at(valence, t)
+        sign = F.when(base >= 0, F.lit(1)).otherwise(F.lit(-1))
+        shift = F.lit(Decimal(0)).cast(_V)
+        negations = F.lit(0)
+        for d, scale in zip((1, 2, 3), DISTANCE_SCALE):
+            kind = F.when(i >= d, F.try_element_at(kinds, F.get(toks, i - d)))
+            step = F.lit(BOOST * scale).cast(_V)
+            shift = shift + F.when(kind == "booster", step * sign).when(kind == "dampener", -step * sign).otherwise(
+                F.lit(Decimal(0))
+            )
+            negations = negations + F.when(kind == "negator", 1).otherwise(0)
+        shifted = (base + shift).cast(_V)
+        negated = (
+            F.when(negations == 0, shifted)
+            .when(negations == 1, shifted * F.lit(NEGATION))
+            .when(negations == 2, shifted * F.lit(NEGATION * NEGATION))
+            .otherwise(shifted * F.lit(NEGATION * NEGATION * NEGATION))
+        ).cast(_V)
+        pos = i + 1
+        return (
+            F.when((but > 0) & (pos < but), negated * F.lit(BEFORE_BUT))
+            .when((but > 0) & (pos > but), negated * F.lit(AFTER_BUT))
+            .otherwise(negated)
+        ).cast(_S)
+
+    scored = tokenized.select(*keep, "_excl", "_qm", F.size(toks).alias("_ntok"), F.transform(toks, token_score).alias("_v"))
+    vs = F.col("_v")
+    zero = F.lit(Decimal(0)).cast(_SUM)
+
+    def total(arr):
+        return F.aggregate(arr, zero, lambda acc, x: (acc + x).cast(_SUM))
+
+    positive = F.filter(vs, lambda x: x > 0)
+    negative = F.filter(vs, lambda x: x < 0)
+    summed = scored.select(
+        *keep,
         "_excl",
         "_qm",
-        F.coalesce(F.size(toks), F.lit(0)).alias("_ntok"),
-        F.coalesce(F.array_position(toks, "but"), F.lit(0)).alias("_but"),
-        F.transform(
-            toks,
-            lambda t, i: F.struct(
-                t.alias("tok"),
-                (i + 1).alias("pos"),
-                F.when(i >= 1, F.get(toks, i - 1)).alias("p1"),
-                F.when(i >= 2, F.get(toks, i - 2)).alias("p2"),
-                F.when(i >= 3, F.get(toks, i - 3)).alias("p3"),
-            ),
-        ).alias("_toks"),
-    )
-    exploded = staged.select("*", F.explode_outer("_toks").alias("t")).drop("_toks")
-
-    lex_rows = lexicon.count()
-    valence = lexicon.where(F.col("kind") == "valence").select(
-        F.col("word").alias("_vw"), F.col("valence").cast(_V).alias("_val")
-    )
-    modifiers = lexicon.where(F.col("kind").isin("booster", "dampener", "negator")).select("word", "kind")
-    rows = lookup_join(exploded, valence, F.col("t.tok") == F.col("_vw"), "left", lex_rows)
-    for d in (1, 2, 3):
-        m = modifiers.select(F.col("word").alias(f"_m{d}"), F.col("kind").alias(f"_k{d}"))
-        rows = lookup_join(rows, m, F.col(f"t.p{d}") == F.col(f"_m{d}"), "left", lex_rows)
-
-    base = F.col("_val")
-    sign = F.when(base >= 0, F.lit(1)).otherwise(F.lit(-1))
-    shift = F.lit(Decimal(0)).cast(_V)
-    negations = F.lit(0)
-    for d, scale in zip((1, 2, 3), DISTANCE_SCALE):
-        kind = F.col(f"_k{d}")
-        step = F.lit(BOOST * scale).cast(_V)
-        shift = shift + F.when(kind == "booster", step * sign).when(kind == "dampener", -step * sign).otherwise(
-            F.lit(Decimal(0))
-        )
-        negations = negations + F.when(kind == "negator", 1).otherwise(0)
-    shifted = (base + shift).cast(_V)
-    negated = (
-        F.when(negations == 0, shifted)
-        .when(negations == 1, shifted * F.lit(NEGATION))
-        .when(negations == 2, shifted * F.lit(NEGATION * NEGATION))
-        .otherwise(shifted * F.lit(NEGATION * NEGATION * NEGATION))
-    ).cast(_V)
-    pos = F.col("t.pos")
-    but = F.col("_but")
-    v = (
-        F.when((but > 0) & (pos < but), negated * F.lit(BEFORE_BUT))
-        .when((but > 0) & (pos > but), negated * F.lit(AFTER_BUT))
-        .otherwise(negated)
-    ).cast("decimal(16,8)")
-    scored = rows.withColumn("_v", v)
-
-    # Values carried per text are equal on all of its token rows; any one of them will do.
-    per_row = scored.groupBy("_row").agg(
-        *[F.first(c).alias(c) for c in keep + ["_ntok", "_excl", "_qm"]],
-        F.sum("_v").alias("_s"),
-        F.sum(F.when(F.col("_v") > 0, F.col("_v") + 1)).alias("_pos_sum"),
-        F.sum(F.when(F.col("_v") < 0, F.col("_v") - 1)).alias("_neg_sum"),
-        F.count(F.when(F.col("_v") > 0, 1)).alias("_n_pos"),
-        F.count(F.when(F.col("_v") < 0, 1)).alias("_n_neg"),
+        "_ntok",
+        total(F.filter(vs, lambda x: x.isNotNull())).alias("_s"),
+        total(F.transform(positive, lambda x: x + 1)).alias("_pos_sum"),
+        total(F.transform(negative, lambda x: x - 1)).alias("_neg_sum"),
+        F.size(positive).alias("_n_pos"),
+        F.size(negative).alias("_n_neg"),
     )
-    return per_row.select(*keep, *_finish())
+    return summed.select(*keep, *_finish())
 
 
 def _finish():

@@ -10,9 +10,22 @@ from ..session import table_path
 from . import schemas
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table over the cluster when it arrives in fewer partitions than there are cores.
+
+    A small file of a few Parquet row groups is read by a few tasks; the per-row text and join work
+    that follows would then use only those cores. One round-robin shuffle fixes that. A large input
+    already has more splits than cores, so it is returned as it is and nothing is shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from a folder of tables."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read the Parquet table ``name`` from a folder of tables, spread over the cores."""
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def read_readings(spark: SparkSession, folder: str) -> DataFrame:
