@@ -302,3 +302,24 @@ def deployment_reading_counts(wh: Warehouse) -> DataFrame:
         "last_reading",
         F.coalesce("n_outside", F.lit(0)).cast("bigint").alias("n_outside"),
     )
+
+
+def monthly_oxygen_summary(readings: DataFrame, low_pct: float = 75, hypoxic_pct: float = 27) -> DataFrame:
+    """Per waterbody and calendar month: oxygen-saturation readings, their extremes, exact mean and how
+    many fell at or below the indicator and alert limits.
+
+    A partially aggregated ``groupBy``: a waterbody holding a third of the readings is reduced inside
+    every task before anything is shuffled.
+    """
+    oxygen = readings.where(
+        (F.col("var_name") == OXYGEN) & (F.col("u_name") == PERCENT) & F.col("mes_timestamp").isNotNull()
+    )
+    value = F.col("mes_value")
+    return oxygen.groupBy("wb_name", F.trunc(F.to_date("mes_timestamp"), "month").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_readings"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        exact_mean(value, 2, 2, out_type="decimal(8,2)").alias("avg_value"),
+        F.count(F.when(value <= F.lit(low_pct), 1)).cast("bigint").alias("n_low"),
+        F.count(F.when(value <= F.lit(hypoxic_pct), 1)).cast("bigint").alias("n_hypoxic"),
+    )

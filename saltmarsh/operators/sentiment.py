@@ -203,9 +203,11 @@ def mean_sentiment(scored: DataFrame, col: str = "compound") -> DataFrame:
     return agg.select((q.cast("double") / F.lit(100.0)).alias("mean_compound"))
 
 
-def sentiment_by_group(labelled: DataFrame, group: str = "subreddit_name", col: str = "compound") -> DataFrame:
-    """Per group: rows, exact mean compound (half to even, four places) and rows per label."""
-    agg = labelled.groupBy(group).agg(
+def sentiment_by_group(labelled: DataFrame, group="subreddit_name", col: str = "compound") -> DataFrame:
+    """Per group (a column or a list of columns): rows, exact mean compound (half to even, four places)
+    and rows per label."""
+    keys = [group] if isinstance(group, str) else list(group)
+    agg = labelled.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_comments"),
         F.sum(_compound_units(col).cast("decimal(38,0)")).alias("_s"),
         F.count(col).alias("_n"),
@@ -215,5 +217,5 @@ def sentiment_by_group(labelled: DataFrame, group: str = "subreddit_name", col:
     )
     q = round_ratio(F.col("_s"), F.col("_n"), half_even=True)
     return agg.select(
-        group, "n_comments", (q.cast("double") / F.lit(10_000.0)).alias("mean_compound"), "n_negative", "n_neutral", "n_positive"
+        *keys, "n_comments", (q.cast("double") / F.lit(10_000.0)).alias("mean_compound"), "n_negative", "n_neutral", "n_positive"
     )

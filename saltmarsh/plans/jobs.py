@@ -285,7 +285,7 @@ def cascade_update_keys(spark: SparkSession, folder: str, offset: int = 1_000_00
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the jobs whose returned rows have a fixed definition.
+# Expected-result SQL (DuckDB dialect) for the jobs whose returned rows have a fixed definition.
 
 READINGS_SNAPSHOT_REFRESH_SQL = water.ALL_READINGS_SQL
 SNAPSHOT_WATERBODY_LOOKUP_SQL = water.ALL_READINGS_SQL + " WHERE wb_name = 'St. Margarets Bay'"

@@ -42,7 +42,7 @@ def username_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the input table ``roster_lines``.
+# Expected-result SQL (DuckDB dialect) over the input table ``roster_lines``.
 
 _BLANKS_SQL = "' ' || chr(9)"
 _CLEANED_SQL = f"""cleaned AS (

@@ -127,13 +127,13 @@ def latest_comment_per_id(spark: SparkSession, folder: str) -> DataFrame:
 
 # Sentiment.
 
-def scored_comments(spark: SparkSession, folder: str) -> DataFrame:
+def scored_comments(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Keyword-matched comments scored on their sentiment-cleaned body: id, forum and four scores."""
     emoji = _emoji(spark, folder)
-    matched = posts.keyword_filter(_comments(spark, folder))
-    cleaned = matched.select("id", "subreddit_name", T.clean_for_sentiment(F.col("body"), emoji).alias("text"))
+    matched = posts.keyword_filter(_comments(spark, folder), keep=("id", "subreddit_name", "body", *extra))
+    cleaned = matched.select("id", "subreddit_name", *extra, T.clean_for_sentiment(F.col("body"), emoji).alias("text"))
     lexicon = read_table(spark, folder, "sentiment_lexicon")
-    return sentiment.score_sentiment(cleaned, "text", lexicon, keep=["id", "subreddit_name"])
+    return sentiment.score_sentiment(cleaned, "text", lexicon, keep=["id", "subreddit_name", *extra])
 
 
 def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,6 +160,15 @@ def sentiment_by_subreddit(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment.sentiment_by_group(sentiment.label_sentiment(scored_comments(spark, folder)))
 
 
+def sentiment_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per forum and calendar month (UTC) of posting: keyword-matched comments, exact mean compound
+    (half to even, four places) and comments per label."""
+    scored = scored_comments(spark, folder, extra=("created_utc",))
+    month = F.trunc(F.to_date(F.timestamp_seconds("created_utc")), "month").alias("month")
+    labelled = sentiment.label_sentiment(scored).withColumn("month", month)
+    return sentiment.sentiment_by_group(labelled, group=["subreddit_name", "month"])
+
+
 def sentiment_report_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Scored and labelled keyword matches in the report's column order."""
     labelled = sentiment.label_sentiment(scored_comments(spark, folder))
@@ -219,7 +228,7 @@ def approx_term_counts(spark: SparkSession, folder: str, corpus: str = "reddit")
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the input tables registered under their own names. RE2 needs
+# Expected-result SQL (DuckDB dialect) over the input tables registered under their own names. RE2 needs
 # the same explicit classes as the cleaners: word = letters, numbers, '_'; space as below.
 
 _SPACE_SQL = r"\t\n\x0B\f\r \p{Z}\x{1C}-\x{1F}\x{85}"

@@ -163,6 +163,11 @@ def deployment_reading_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.deployment_reading_counts(_warehouse(spark, folder))
 
 
+def monthly_oxygen_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly oxygen-saturation summary per waterbody: counts, extremes, exact mean, low and hypoxic."""
+    return reports.monthly_oxygen_summary(reports.all_readings(_warehouse(spark, folder)))
+
+
 def station_lease_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raw (station, lease) pairs, to check the lease table against its source."""
     return integrity.distinct_values(read_readings(spark, folder), "station", "lease")
@@ -214,7 +219,7 @@ def count_rows(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the warehouse queries return, over the input tables
+# Expected-result SQL (DuckDB dialect) stating what the warehouse queries return, over the input tables
 # registered as views under their own names. Every result is ordered only where the query promises
 # an order; numbering follows the documented key order with NULLs last.
 
@@ -455,3 +460,11 @@ SELECT 'period' AS rule, count(*) FILTER (WHERE bad_period) AS n, min(deployment
 UNION ALL SELECT 'serial', count(*) FILTER (WHERE bad_serial), min(sensor) FILTER (WHERE bad_serial) FROM flags
 UNION ALL SELECT 'lease', count(*) FILTER (WHERE bad_lease), min(lease) FILTER (WHERE bad_lease) FROM flags
 """
+MONTHLY_OXYGEN_SUMMARY_SQL = _with(
+    "SELECT wb_name, CAST(date_trunc('month', mes_timestamp) AS DATE) AS month, count(*) AS n_readings, "
+    "min(mes_value) AS min_value, max(mes_value) AS max_value, "
+    f"CAST({_exact_mean_sql('mes_value')} AS DECIMAL(8,2)) AS avg_value, "
+    "count(CASE WHEN mes_value <= 75 THEN 1 END) AS n_low, count(CASE WHEN mes_value <= 27 THEN 1 END) AS n_hypoxic "
+    "FROM readings WHERE var_name = 'Dissolved Oxygen' AND u_name = 'percent saturation' AND mes_timestamp IS NOT NULL "
+    "GROUP BY ALL"
+)

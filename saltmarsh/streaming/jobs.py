@@ -135,7 +135,7 @@ def latest_versions(spark: SparkSession, changes: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the final result of each stream over the whole input table.
+# Expected-result SQL (DuckDB dialect) for the final result of each stream over the whole input table.
 
 STREAM_OXYGEN_ALERTS_SQL = """
 SELECT waterbody, station, latitude, longitude, "timestamp", units, CAST(round(value, 2) AS DECIMAL(8,2)) AS value,

@@ -22,7 +22,7 @@ LEXICON = [
 WORDS = [w for w, _, _ in LEXICON] + ["but", "water", "lake", "is", "the", "a", "x", "it's", "plastic"]
 
 
-def reference_scores(text: str):
+def rule_scores(text: str):
     """Direct transcription of the scoring rules, used only to check the Spark job."""
     if text is None:
         text = ""
@@ -101,7 +101,7 @@ def test_every_row_scored_once(scored):
 def test_scores_match_rules(scored):
     texts, got = scored
     for k, text in enumerate(texts):
-        want = reference_scores(text)
+        want = rule_scores(text)
         neg, neu, pos, comp = got[k]
         assert comp == pytest.approx(want[3], abs=1e-9), text
         assert (neg, neu, pos) == pytest.approx(want[:3], abs=1.01e-3), text
@@ -130,3 +130,39 @@ def test_scoring_has_no_python_evaluation(spark):
     plan = sentiment.score_sentiment(df, "text", lex, keep=["k"])._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_group_by_several_columns(spark):
+    df = spark.createDataFrame([("a", -0.5, "f", 1), ("b", 0.25, "f", 1), ("c", 0.0, "f", 2), ("d", 0.5, "g", 1)],
+                               "id string, compound double, subreddit_name string, m int")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in
+           sentiment.sentiment_by_group(sentiment.label_sentiment(df), group=["subreddit_name", "m"]).collect()}
+    assert got == {("f", 1): (2, -0.125, 1, 0, 1), ("f", 2): (1, 0.0, 0, 1, 0), ("g", 1): (1, 0.5, 0, 0, 1)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_sentiment_by_month_matches_scored_rows(spark, scale):
+    """Brute force over the collected scored rows: group by forum and UTC month in plain Python."""
+    from collections import defaultdict
+    from datetime import datetime, timezone
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    from saltmarsh.plans import social
+
+    from conftest import folder
+
+    rows = social.scored_comments(spark, folder(scale), extra=("created_utc",)).collect()
+    groups = defaultdict(list)
+    for r in rows:
+        month = datetime.fromtimestamp(r["created_utc"], tz=timezone.utc).date().replace(day=1)
+        groups[(r["subreddit_name"], month)].append(r["compound"])
+    want = {}
+    for key, values in groups.items():
+        units = [int(Decimal(repr(v)).quantize(Decimal("0.0001")) * 10_000) for v in values if v is not None]
+        mean = (Decimal(sum(units)) / len(units)).quantize(Decimal(1), ROUND_HALF_EVEN) / 10_000 if units else None
+        want[key] = (len(values), None if mean is None else float(mean),
+                     sum(v is not None and v < 0 for v in values), sum(v == 0 for v in values),
+                     sum(v is not None and v > 0 for v in values))
+    got = {(r["subreddit_name"], r["month"]): tuple(r)[2:] for r in social.sentiment_by_month(spark, folder(scale)).collect()}
+    assert got == want
+    assert len(got) > 0

@@ -1,4 +1,4 @@
-"""Comment, post and roster queries against their DuckDB reference SQL on the shared input tables."""
+"""Comment, post and roster queries against DuckDB SQL stating their expected results."""
 
 from __future__ import annotations
 
@@ -36,6 +36,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,name,sql,tables", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference(spark, scale, module, name, sql, tables):
+def test_matches_expected_sql(spark, scale, module, name, sql, tables):
     df = getattr(module, name)(spark, folder(scale))
     assert_same_rows(df, sql, folder(scale), tables)

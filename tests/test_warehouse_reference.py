@@ -1,4 +1,4 @@
-"""Warehouse queries against their DuckDB reference SQL on the shared input tables."""
+"""Warehouse queries against DuckDB SQL stating their expected results, on the shared input tables."""
 
 from __future__ import annotations
 
@@ -36,6 +36,7 @@ CASES = [
     ("bloom_locations", water.BLOOM_LOCATIONS_SQL),
     ("alerts_per_waterbody", water.ALERTS_PER_WATERBODY_SQL),
     ("deployment_reading_counts", water.DEPLOYMENT_READING_COUNTS_SQL),
+    ("monthly_oxygen_summary", water.MONTHLY_OXYGEN_SUMMARY_SQL),
     ("load_reconciliation", water.LOAD_RECONCILIATION_SQL),
     ("sensor_label_roundtrip", water.SENSOR_LABEL_ROUNDTRIP_SQL),
     ("primary_key_violations", water.PRIMARY_KEY_VIOLATIONS_SQL),
@@ -48,6 +49,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, scale, name, sql):
+def test_matches_expected_sql(spark, scale, name, sql):
     df = getattr(water, name)(spark, folder(scale))
     assert_same_rows(df, sql, folder(scale), ["water_readings"])
