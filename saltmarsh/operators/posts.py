@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import extract_hashtags
+from .keys import lookup_join
+from .sentiment import label_sentiment
 
 # Keyword groups of the microplastics study: a body must contain a term of every group, as plain
 # case-sensitive substrings.
@@ -55,6 +57,25 @@ def latest_per_id(df: DataFrame, id_col: str = "id", order_cols=("created_utc",
     return picked.select(*[F.col(f"_r.{c}").alias(c) for c in df.columns])
 
 
+SCORE_COLUMNS = ("neg", "neu", "pos", "compound")
+
+
+def attach_scores(posts: DataFrame, scores: DataFrame, id_col: str = "id",
+                  keep: tuple[str, ...] = ("subreddit_name", "body"), score_rows: int | None = None) -> DataFrame:
+    """Left-join a score table to posts on ``id_col`` and label each row by its compound score.
+
+    Emits ``id, type, neg, neu, pos, compound`` and the ``keep`` columns, one row per post row: a post
+    without a score keeps NULL scores and label. Scores are first reduced to one row per id (largest
+    compound, then pos, neu, neg, NULL lowest), so an id repeated on both sides can never multiply
+    rows, and the label comes from the same scores instead of a second join. The score table is
+    broadcast only when its counted size is below the lookup limit; otherwise the join shuffles and
+    adaptive execution splits a hot id.
+    """
+    one = latest_per_id(scores.select(id_col, *SCORE_COLUMNS), id_col, ("compound", "pos", "neu", "neg"))
+    joined = lookup_join(posts.select(id_col, *keep), one, id_col, how="left", lookup_rows=score_rows)
+    return label_sentiment(joined).select(id_col, "type", *SCORE_COLUMNS, *keep)
+
+
 def hashtags(df: DataFrame, text_col: str = "description", key: str = "tweet_id") -> DataFrame:
     """Hashtag words of each row, in order, repeats kept; NULL text gives NULL."""
     return df.select(key, extract_hashtags(text_col).alias("hashtags"))

@@ -97,6 +97,21 @@ def sensor_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     return result.counts
 
 
+def register_views(wh: wh_ops.Warehouse, alert: DataFrame | None = None) -> list[str]:
+    """Publish the warehouse views by name for SQL and BI tools; returns the names published.
+
+    ``all_readings`` and ``all_deployments`` always, ``bloom_locations`` when an alert table is given.
+    They are session temporary views over lazy plans, so a query against them reads the stored tables
+    with the same pushdown and pruning as the DataFrame functions.
+    """
+    views = {"all_readings": reports.all_readings(wh), "all_deployments": reports.all_deployments(wh)}
+    if alert is not None:
+        views["bloom_locations"] = reports.bloom_locations(wh, alert)
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
+
+
 def oxygen_alerts(spark: SparkSession, wh: wh_ops.Warehouse, root: str | None = None) -> DataFrame:
     """Derive and store indicators and alerts, publish the bloom-location view, return both.
 
@@ -111,7 +126,7 @@ def oxygen_alerts(spark: SparkSession, wh: wh_ops.Warehouse, root: str | None =
         root,
     )
     stored_alert = spark.table("destination_layer.alert")
-    reports.bloom_locations(wh, stored_alert).createOrReplaceTempView("bloom_locations")
+    register_views(wh, stored_alert)
     stored_ind = spark.table("destination_layer.indicant").withColumn("al_type", F.lit(None).cast("string"))
     return stored_ind.unionByName(stored_alert)
 
