@@ -102,15 +102,26 @@ def score_sentiment(df: DataFrame, text_col: str, lexicon: DataFrame, keep: list
         F.coalesce(F.transform(tokens(text), lambda t: F.lower(t)), F.array().cast("array<string>")).alias("_toks"),
     )
     toks = F.col("_toks")
+    # Each token is looked up once in each map. Higher-order functions are evaluated without code
+    # generation, so the rules below read these arrays by index and run only for valence words.
+    looked = tokenized.select(
+        *keep,
+        "_excl",
+        "_qm",
+        toks,
+        F.transform(toks, lambda t: F.try_element_at(valence, t)).alias("_val"),
+        F.transform(toks, lambda t: F.try_element_at(kinds, t)).alias("_kind"),
+    )
+    vals, kind_of = F.col("_val"), F.col("_kind")
     but = F.array_position(toks, "but")
 
     def token_score(t, i):
-        base = F.try_element_at(valence, t)
+        base = F.get(vals, i)
         sign = F.when(base >= 0, F.lit(1)).otherwise(F.lit(-1))
         shift = F.lit(Decimal(0)).cast(_V)
         negations = F.lit(0)
         for d, scale in zip((1, 2, 3), DISTANCE_SCALE):
-            kind = F.when(i >= d, F.try_element_at(kinds, F.get(toks, i - d)))
+            kind = F.when(i >= d, F.get(kind_of, i - d))
             step = F.lit(BOOST * scale).cast(_V)
             shift = shift + F.when(kind == "booster", step * sign).when(kind == "dampener", -step * sign).otherwise(
                 F.lit(Decimal(0))
@@ -124,13 +135,14 @@ def score_sentiment(df: DataFrame, text_col: str, lexicon: DataFrame, keep: list
             .otherwise(shifted * F.lit(NEGATION * NEGATION * NEGATION))
         ).cast(_V)
         pos = i + 1
-        return (
+        weighted = (
             F.when((but > 0) & (pos < but), negated * F.lit(BEFORE_BUT))
             .when((but > 0) & (pos > but), negated * F.lit(AFTER_BUT))
             .otherwise(negated)
         ).cast(_S)
+        return F.when(base.isNull(), F.lit(None).cast(_S)).otherwise(weighted)
 
-    scored = tokenized.select(*keep, "_excl", "_qm", F.size(toks).alias("_ntok"), F.transform(toks, token_score).alias("_v"))
+    scored = looked.select(*keep, "_excl", "_qm", F.size(toks).alias("_ntok"), F.transform(toks, token_score).alias("_v"))
     vs = F.col("_v")
     zero = F.lit(Decimal(0)).cast(_SUM)
 

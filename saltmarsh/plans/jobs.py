@@ -24,6 +24,10 @@ ROSTER_LAYER = {"roster_layer": "Account manifests derived from staff rosters"}
 SNAPSHOT_TABLE = "destination_layer.all_readings_snapshot"
 
 
+# Most rows of a violation report that are written to the log.
+LOGGED_EXAMPLES = 50
+
+
 class ValidationError(RuntimeError):
     """Raised when raw readings would not survive cleansing."""
 
@@ -90,8 +94,14 @@ def stored_warehouse(spark: SparkSession) -> wh_ops.Warehouse:
 def sensor_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Whole load of the folder's readings; returns the row count of every written table."""
     result = load_warehouse(spark, read_readings(spark, folder))
-    for r in result.primary_key_violations.collect():
+    # Only the first examples reach the log; the full report stays a DataFrame of the result.
+    violations = result.primary_key_violations
+    for r in violations.limit(LOGGED_EXAMPLES).collect():
         log.warning("key %s of %s occurs %s times (%s)", r["key_value"], r["table_name"], r["n"], r["reason"])
+    if log.isEnabledFor(logging.WARNING):
+        total = violations.count()
+        if total > LOGGED_EXAMPLES:
+            log.warning("%s key violations in all", total)
     for r in result.foreign_key_violations.where(F.col("orphans") > 0).collect():
         log.warning("%s.%s has %s orphans", r["child_table"], r["child_column"], r["orphans"])
     return result.counts
