@@ -39,10 +39,12 @@ def content_terms(docs: DataFrame, pos_lexicon: DataFrame, doc_col: str = "doc_i
 
 
 def _content_rows(docs: DataFrame, pos_lexicon: DataFrame, doc_col: str, text_col: str) -> DataFrame:
-    split = F.filter(F.split(F.col(text_col), f"[{SPACE}]+"), lambda t: t != "")
-    staged = docs.where(F.col(text_col).isNotNull()).select(
-        F.monotonically_increasing_id().alias("_doc"), F.col(doc_col), split.alias("_tokens")
-    )
+    # array_remove rather than a lambda filter: a higher-order function has no generated code, so the
+    # whole text-cleaning chain beneath it would be evaluated row by row in interpreted mode.
+    split = F.array_remove(F.split(F.col(text_col), f"[{SPACE}]+"), "")
+    # No NULL filter on the text: posexplode of a NULL array emits no rows, and a filter would be
+    # pushed below the projection and run the whole cleaning chain a second time.
+    staged = docs.select(F.monotonically_increasing_id().alias("_doc"), F.col(doc_col), split.alias("_tokens"))
     exploded = staged.select("_doc", doc_col, F.posexplode("_tokens").alias("position", "term"))
     tags = pos_lexicon.select(F.col("word").alias("_w"), F.col("pos").alias("_tag"))
     tagged = lookup_join(exploded, tags, F.col("term") == F.col("_w"), "left")

@@ -128,3 +128,22 @@ def test_approx_counts_bound(frames):
         assert abs(est - freqs.get(t, 0)) <= 2 * total / 4
     exact = {r["term"]: r["est"] for r in terms.approx_term_counts(content, stop).collect()}
     assert exact == dict(freqs)
+
+
+def test_content_terms_positions_on_odd_texts(spark):
+    """NULL, empty, blank-only and space-padded texts: positions count every non-empty token from 0."""
+    import re
+
+    texts = [("a", None), ("b", ""), ("c", "   "), ("d", "  lake water\tis  cold "), ("e", "cold\n\nlake"),
+             ("e", "lake is cold")]
+    lexicon = [("is", "VERB"), ("cold", "ADJ"), ("lake", "NOUN")]
+    docs = spark.createDataFrame(texts, "doc_id string, text string")
+    lex = spark.createDataFrame(lexicon, "word string, pos string")
+    got = Counter(map(tuple, terms.content_terms(docs, lex).collect()))
+    tags = dict(lexicon)
+    want = Counter()
+    for doc_id, text in texts:
+        for i, tok in enumerate(t for t in re.split(r"\s+", text or "") if t):
+            if tags.get(tok, "NOUN") in ("ADJ", "NOUN", "PROPN"):
+                want[(doc_id, i, tok)] += 1
+    assert got == want
