@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_mean
@@ -323,3 +323,37 @@ def monthly_oxygen_summary(readings: DataFrame, low_pct: float = 75, hypoxic_pct
         F.count(F.when(value <= F.lit(low_pct), 1)).cast("bigint").alias("n_low"),
         F.count(F.when(value <= F.lit(hypoxic_pct), 1)).cast("bigint").alias("n_hypoxic"),
     )
+
+
+def deployment_period_overlaps(wh: Warehouse) -> DataFrame:
+    """Per deployment: how its declared period follows the deployments that started before it at the
+    same location.
+
+    Deployments of a location are taken in order of start date, end date and key (NULLs last). Each
+    is compared with the latest end date among all earlier ones (a running maximum, so an overlap with
+    any earlier deployment is found without pairing rows): ``days_after_earlier_end`` is its start
+    minus that end, and ``status`` is ``first`` (no earlier end), ``overlap`` (0 days or fewer),
+    ``contiguous`` (1 day) or ``gap`` (more); NULL when the start date is missing. The window runs over
+    the deployment dimension, whose size was checked when it was numbered, never over the readings.
+    """
+    order = [F.col("dpl_start_date").asc_nulls_last(), F.col("dpl_end_date").asc_nulls_last(), F.col("dpl_id")]
+    earlier = Window.partitionBy("lc_id_fk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.max("dpl_end_date").over(earlier)
+    dated = wh.deployment.select("dpl_id", "lc_id_fk", "dpl_start_date", "dpl_end_date", latest.alias("latest_earlier_end"))
+    days = F.datediff(F.col("dpl_start_date"), F.col("latest_earlier_end"))
+    status = (
+        F.when(F.col("dpl_start_date").isNull(), F.lit(None).cast("string"))
+        .when(F.col("latest_earlier_end").isNull(), F.lit("first"))
+        .when(days <= 0, F.lit("overlap"))
+        .when(days == 1, F.lit("contiguous"))
+        .otherwise(F.lit("gap"))
+    )
+    ctx = (
+        dated.join(wh.location, dated["lc_id_fk"] == wh.location["lc_id"])
+        .join(wh.station, F.col("st_id_fk") == wh.station["st_id"])
+        .join(wh.waterbody, F.col("wb_id_fk") == wh.waterbody["wb_id"])
+    )
+    return ctx.select(
+        "wb_name", "st_name", "lc_latitude", "lc_longitude", "dpl_id", "dpl_start_date", "dpl_end_date",
+        "latest_earlier_end", days.alias("days_after_earlier_end"), status.alias("status"),
+    )

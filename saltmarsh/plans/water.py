@@ -168,6 +168,11 @@ def monthly_oxygen_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_oxygen_summary(reports.all_readings(_warehouse(spark, folder)))
 
 
+def deployment_period_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per deployment, whether its period overlaps, follows or leaves a gap after earlier ones at its location."""
+    return reports.deployment_period_overlaps(_warehouse(spark, folder))
+
+
 def station_lease_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raw (station, lease) pairs, to check the lease table against its source."""
     return integrity.distinct_values(read_readings(spark, folder), "station", "lease")
@@ -468,3 +473,13 @@ MONTHLY_OXYGEN_SUMMARY_SQL = _with(
     "FROM readings WHERE var_name = 'Dissolved Oxygen' AND u_name = 'percent saturation' AND mes_timestamp IS NOT NULL "
     "GROUP BY ALL"
 )
+DEPLOYMENT_PERIOD_OVERLAPS_SQL = _with(
+    "SELECT w.wb_name, s.st_name, l.lc_latitude, l.lc_longitude, d.dpl_id, d.dpl_start_date, d.dpl_end_date, "
+    "d.prev_end AS latest_earlier_end, datediff('day', d.prev_end, d.dpl_start_date) AS days_after_earlier_end, "
+    "CASE WHEN d.dpl_start_date IS NULL THEN NULL WHEN d.prev_end IS NULL THEN 'first' "
+    "WHEN datediff('day', d.prev_end, d.dpl_start_date) <= 0 THEN 'overlap' "
+    "WHEN datediff('day', d.prev_end, d.dpl_start_date) = 1 THEN 'contiguous' ELSE 'gap' END AS status "
+    "FROM (SELECT *, max(dpl_end_date) OVER (PARTITION BY lc_id_fk ORDER BY dpl_start_date NULLS LAST, "
+    "dpl_end_date NULLS LAST, dpl_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM deployment) d "
+    "JOIN location l ON d.lc_id_fk = l.lc_id JOIN station s ON l.st_id_fk = s.st_id JOIN waterbody w ON s.wb_id_fk = w.wb_id"
+)

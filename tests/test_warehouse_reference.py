@@ -37,6 +37,7 @@ CASES = [
     ("alerts_per_waterbody", water.ALERTS_PER_WATERBODY_SQL),
     ("deployment_reading_counts", water.DEPLOYMENT_READING_COUNTS_SQL),
     ("monthly_oxygen_summary", water.MONTHLY_OXYGEN_SUMMARY_SQL),
+    ("deployment_period_overlaps", water.DEPLOYMENT_PERIOD_OVERLAPS_SQL),
     ("load_reconciliation", water.LOAD_RECONCILIATION_SQL),
     ("sensor_label_roundtrip", water.SENSOR_LABEL_ROUNDTRIP_SQL),
     ("primary_key_violations", water.PRIMARY_KEY_VIOLATIONS_SQL),
