@@ -164,6 +164,14 @@ def readings_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_snapshot(spark, wh_ops.build_warehouse(read_readings(spark, folder)), source=folder)
 
 
+def snapshot_vs_view_equality(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the snapshot from the folder's readings and prove it equals the live all-readings view
+    as a multiset: per waterbody, rows on both sides, rows without a twin, and whether they agree."""
+    wh = wh_ops.build_warehouse(read_readings(spark, folder))
+    snapshot = refresh_snapshot(spark, wh, source=folder)
+    return integrity.multiset_comparison(reports.all_readings(wh), snapshot, "wb_name", ("n_view", "n_snapshot"))
+
+
 def snapshot_for(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot built from ``folder``'s readings, refreshing it if it was built from elsewhere."""
     if spark.catalog.tableExists(SNAPSHOT_TABLE):
@@ -314,6 +322,10 @@ def cascade_update_keys(spark: SparkSession, folder: str, offset: int = 1_000_00
 
 READINGS_SNAPSHOT_REFRESH_SQL = water.ALL_READINGS_SQL
 SNAPSHOT_WATERBODY_LOOKUP_SQL = water.ALL_READINGS_SQL + " WHERE wb_name = 'St. Margarets Bay'"
+SNAPSHOT_VS_VIEW_EQUALITY_SQL = (
+    "SELECT wb_name, count(*) AS n_view, count(*) AS n_snapshot, 0 AS n_unmatched, true AS equal "
+    f"FROM ({water.ALL_READINGS_SQL}) GROUP BY wb_name"
+)
 OXYGEN_ALERT_JOB_SQL = water.OXYGEN_ALERT_JOB_SQL
 SENSOR_WAREHOUSE_LOAD_SQL = water._with(
     " UNION ALL ".join(
