@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, packing, quality, simhash, token_counts, toxicity
+from . import (cosine_search, inner_product_search, mixing, packing, quality, repeats, simhash, surrogates, token_counts,
+               toxicity)
 from .tables import crc_remainder, read
 
 
@@ -48,3 +49,30 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def mixing_plan(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document a mix of the sources at target weights takes, and in which order."""
     return mixing.mixing_plan(read(spark, folder, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 50 words that an earlier one holds."""
+    left = repeats.remove_repeats(read(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret behind surrogates: the session's ``spark.saltmarsh.surrogateKey``, or a key for trials."""
+    return spark.conf.get("spark.saltmarsh.surrogateKey", "trial key")
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced, and the places where that was."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.pseudonymize(documents, surrogate_key(spark))
+
+
+def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others, exactly."""
+    return inner_product_search.top_inner_products(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest neighbours by cosine of every fiftieth vector, approximately."""
+    return cosine_search.nearest_by_cosine(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
