@@ -10,8 +10,11 @@ target to the word. A source whose target exceeds its size starts over: its docu
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ WEIGHTS = (3, 1, 2)
 BUDGET = 1.5
 MAX_REPEATS = 2
 SHUFFLE_SEED = 11
+_WORD = re.compile(WORD_PATTERN)
 ROWS_PER_RUN = 1000  # running totals are made over runs of about this many documents
 
 
@@ -112,6 +116,16 @@ def mixing_plan(documents: DataFrame) -> DataFrame:
                          F.get("takes", F.lit(0))["finish"].alias("finish")).orderBy(F.col("finish").asc_nulls_last())
 
 
+@F.arrow_udf("string")
+def _first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
+    """Each text up to the end of its first so many words."""
+    out = []
+    for text, count in zip(texts.to_pylist(), counts.to_pylist()):
+        last = next(islice(_WORD.finditer(text), count - 1, None), None) if text and count else None
+        out.append(text[:last.end()] if last else text)
+    return pa.array(out, pa.string())
+
+
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: rows of ``documents`` as often as they are taken, sorted by virtual finish time.
 
@@ -119,7 +133,7 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     """
     served = serve(documents, _word_count())
     copies = served.select(*documents.columns, "size", F.explode("takes").alias("take"))
-    cut = F.regexp_extract("text", F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*[^\x20\x09-\x0D]+){"),
-                                            F.col("take.words").cast("string"), F.lit("}")), 0)
-    text = F.when(F.col("take.words") < F.col("size"), cut).otherwise(F.col("text"))
+    short = F.col("take.words") < F.col("size")
+    cut = _first_words(F.when(short, F.col("text")), F.col("take.words"))
+    text = F.when(short, cut).otherwise(F.col("text"))
     return (copies.withColumn("text", text).orderBy("take.finish", "doc_id").select(*documents.columns))
