@@ -113,7 +113,8 @@ def mixing_plan(documents: DataFrame) -> DataFrame:
     served = serve(documents.select("doc_id", "source", _word_count().alias("words")), F.col("words"))
     taken = F.aggregate("takes", F.lit(0).cast("bigint"), lambda total, t: total + t["words"])
     return served.select("doc_id", "size", "source_size", "target", taken.alias("taken"),
-                         F.get("takes", F.lit(0))["finish"].alias("finish")).orderBy(F.col("finish").asc_nulls_last())
+                         F.get("takes", F.lit(0))["finish"].alias("finish")).orderBy(
+                             F.col("finish").asc_nulls_last(), "doc_id")
 
 
 @F.arrow_udf("string")

@@ -26,8 +26,8 @@ from .tables import bounded_sample
 MAX_TRAINING_ROWS = 20_000
 MAX_ENTRIES = 2_000  # of the lexicon, strongest first
 MAX_EXCEPTIONS = 2_000
-STEM_LENGTHS = (4, 5, 6, 7, 8, 9, 10)
-LEAST_DOCUMENTS, LEAST_SHARE = 3, 0.01  # of the toxic documents, that an entry must occur in
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 9, 10)
+LEAST_DOCUMENTS, LEAST_SHARE = 3, 0.02  # of the toxic documents, that an entry must occur in
 LEAST_LOG_ODDS = 3.0
 
 # Look-alike characters and the Latin letters they are read as. Since 1, i and l replace one another,
@@ -177,11 +177,9 @@ def learn(texts: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS
             entries[stem] = row["odds"]
     top = max(entries.values(), default=1.0)
     entries = {e: w / top for e, w in entries.items()}
-    begins = F.lit(False)
-    for entry in entries:
-        begins = begins | F.col("word").startswith(entry)
-    exceptions = tuple(r["word"] + " " for r in words.where(begins & (F.col("clean") * toxic > F.col("toxic") * clean))
-                       .orderBy(F.desc("clean"), "word").limit(MAX_EXCEPTIONS).collect())
+    mostly_clean = F.col("clean") * toxic > F.col("toxic") * clean
+    exceptions = tuple(r["word"] + " " for r in words.where(mostly_clean & F.arrays_overlap(stems, F.lit(list(entries))))
+                       .orderBy(F.desc("clean"), "word").limit(MAX_EXCEPTIONS).collect()) if entries else ()
     words.unpersist()
     found = Lexicon(entries, exceptions)
     points = (_add_density(rows, found, "density").groupBy(F.round("density", 4).alias("density"), "label").count())
