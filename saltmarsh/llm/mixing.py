@@ -117,7 +117,6 @@ def mixing_plan(documents: DataFrame) -> DataFrame:
                              F.col("finish").asc_nulls_last(), "doc_id")
 
 
-@F.arrow_udf("string")
 def _first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
     """Each text up to the end of its first so many words."""
     out = []
@@ -135,6 +134,6 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     served = serve(documents, _word_count())
     copies = served.select(*documents.columns, "size", F.explode("takes").alias("take"))
     short = F.col("take.words") < F.col("size")
-    cut = _first_words(F.when(short, F.col("text")), F.col("take.words"))
+    cut = F.arrow_udf(_first_words, "string")(F.when(short, F.col("text")), F.col("take.words"))
     text = F.when(short, cut).otherwise(F.col("text"))
     return (copies.withColumn("text", text).orderBy("take.finish", "doc_id").select(*documents.columns))
