@@ -112,7 +112,9 @@ class EmojiTable:
         ordered = sorted(self.names, key=lambda e: (-len(e), e))
         if not ordered:
             return r"(?!)"  # matches nothing
-        return "|".join(r"\Q" + e + r"\E" for e in ordered)
+        # The lookahead rejects most positions by one character, however long the table is.
+        first = "".join(sorted({f"\\x{{{ord(e[0]):x}}}" for e in ordered}))
+        return f"(?=[{first}])(?:" + "|".join(r"\Q" + e + r"\E" for e in ordered) + ")"
 
     def name_map(self) -> Column:
         items = []

@@ -7,11 +7,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import integrity, posts, reports, roster, sentiment
 from ..operators import warehouse as wh_ops
+from ..session import table_path
 from ..sources.readers import read_readings, read_table
 from ..sources.schemas import ALL_READINGS_COLUMNS
 from ..sources.writers import TableWrite, ensure_layers, materialize_snapshot, publish_tables, write_text_table
@@ -24,10 +25,6 @@ ROSTER_LAYER = {"roster_layer": "Account manifests derived from staff rosters"}
 SNAPSHOT_TABLE = "destination_layer.all_readings_snapshot"
 
 
-# Most rows of a violation report that are written to the log.
-LOGGED_EXAMPLES = 50
-
-
 class ValidationError(RuntimeError):
     """Raised when raw readings would not survive cleansing."""
 
@@ -92,18 +89,20 @@ def stored_warehouse(spark: SparkSession) -> wh_ops.Warehouse:
 
 
 def sensor_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole load of the folder's readings; returns the row count of every written table."""
+    """Whole load of the folder's readings; returns the row count of every written table.
+
+    Both key reports are stored in full beside the warehouse; only their totals are logged.
+    """
     result = load_warehouse(spark, read_readings(spark, folder))
-    # Only the first examples reach the log; the full report stays a DataFrame of the result.
-    violations = result.primary_key_violations
-    for r in violations.limit(LOGGED_EXAMPLES).collect():
-        log.warning("key %s of %s occurs %s times (%s)", r["key_value"], r["table_name"], r["n"], r["reason"])
-    if log.isEnabledFor(logging.WARNING):
-        total = violations.count()
-        if total > LOGGED_EXAMPLES:
-            log.warning("%s key violations in all", total)
-    for r in result.foreign_key_violations.where(F.col("orphans") > 0).collect():
-        log.warning("%s.%s has %s orphans", r["child_table"], r["child_column"], r["orphans"])
+    publish_tables(spark, {
+        "destination_layer.primary_key_violations": TableWrite(result.primary_key_violations),
+        "destination_layer.foreign_key_violations": TableWrite(result.foreign_key_violations),
+    })
+    repeated = spark.table("destination_layer.primary_key_violations").count()
+    orphans = spark.table("destination_layer.foreign_key_violations").agg(F.sum("orphans")).first()[0]
+    if repeated or orphans:
+        log.warning("%s keys repeat or are missing and %s rows lack a parent; see the violation tables of "
+                    "destination_layer", repeated, orphans)
     return result.counts
 
 
@@ -147,43 +146,61 @@ def oxygen_alert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_snapshot(spark: SparkSession, wh: wh_ops.Warehouse, source: str = "", root: str | None = None) -> DataFrame:
-    """Materialize the all-readings view, partitioned by waterbody and sorted by variable and time."""
+    """Materialize the all-readings view, partitioned by waterbody and sorted by variable and time.
+
+    The partition key marks every name, so that an empty name isn't taken for a missing one.
+    """
     ensure_layers(spark)
-    materialize_snapshot(spark, reports.all_readings(wh), SNAPSHOT_TABLE, ("wb_name",), ("var_name", "mes_timestamp"), root)
+    rows = reports.all_readings(wh).withColumn("wb_key", _waterbody_key(F.col("wb_name")))
+    materialize_snapshot(spark, rows, SNAPSHOT_TABLE, ("wb_key",), ("var_name", "mes_timestamp"), root)
     spark.sql(f"ALTER TABLE {SNAPSHOT_TABLE} SET TBLPROPERTIES ('source' = '{source}')")
     return snapshot_table(spark)
 
 
+def _waterbody_key(name: Column) -> Column:
+    return F.concat(F.lit("="), name)
+
+
 def snapshot_table(spark: SparkSession) -> DataFrame:
-    """The stored snapshot in the all-readings column order (the partition column is stored last)."""
+    """The stored snapshot in the all-readings column order."""
     return spark.table(SNAPSHOT_TABLE).select(*ALL_READINGS_COLUMNS)
 
 
+def input_version(spark: SparkSession, folder: str) -> str:
+    """A digest of the readings' files, their sizes and times: another one whenever the input changed."""
+    files = spark.read.parquet(table_path(folder, "water_readings")).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    row = files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def readings_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the all-readings snapshot from the folder's readings and return its rows."""
-    return refresh_snapshot(spark, wh_ops.build_warehouse(read_readings(spark, folder)), source=folder)
+    return refresh_snapshot(spark, wh_ops.build_warehouse(read_readings(spark, folder)), source=input_version(spark, folder))
 
 
 def snapshot_vs_view_equality(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the snapshot from the folder's readings and prove it equals the live all-readings view
     as a multiset: per waterbody, rows on both sides, rows without a twin, and whether they agree."""
     wh = wh_ops.build_warehouse(read_readings(spark, folder))
-    snapshot = refresh_snapshot(spark, wh, source=folder)
+    snapshot = refresh_snapshot(spark, wh, source=input_version(spark, folder))
     return integrity.multiset_comparison(reports.all_readings(wh), snapshot, "wb_name", ("n_view", "n_snapshot"))
 
 
 def snapshot_for(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshot built from ``folder``'s readings, refreshing it if it was built from elsewhere."""
+    """The snapshot of ``folder``'s readings, refreshed if it was built from other files or other contents."""
     if spark.catalog.tableExists(SNAPSHOT_TABLE):
         props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {SNAPSHOT_TABLE}").collect()}
-        if props.get("source") == folder:
-            return snapshot_table(spark)
-    return readings_snapshot_refresh(spark, folder)
+        if props.get("source") == input_version(spark, folder):
+            return spark.table(SNAPSHOT_TABLE)
+    readings_snapshot_refresh(spark, folder)
+    return spark.table(SNAPSHOT_TABLE)
 
 
 def snapshot_waterbody_lookup(spark: SparkSession, folder: str, waterbody: str = "St. Margarets Bay") -> DataFrame:
     """All readings of one waterbody, read from its partition of the snapshot only."""
-    return snapshot_for(spark, folder).where(F.col("wb_name") == waterbody)
+    key = _waterbody_key(F.lit(waterbody))
+    return snapshot_for(spark, folder).where(F.col("wb_key") == key).select(*ALL_READINGS_COLUMNS)
 
 
 @dataclass
@@ -239,17 +256,19 @@ class RosterRun:
 def roster_run(spark: SparkSession, lines: DataFrame, root: str | None = None) -> RosterRun:
     """Duplicate gate, cleaning, count, parsing, usernames and manifest for a roster.
 
-    When a cleaned line repeats, the duplicates are reported and no manifest is written.
+    When a cleaned line repeats, the duplicates are stored as a table and no manifest is written.
     """
     cleaned = roster.clean_roster(lines)
     usernames = roster.derive_usernames(roster.parse_roster(cleaned))
     duplicates = roster.duplicate_lines(cleaned)
-    if not duplicates.isEmpty():
-        for r in duplicates.orderBy("first_line_no").limit(20).collect():
-            log.warning("roster line %r occurs %s times (first at %s)", r["line"], r["n"], r["first_line_no"])
+    ensure_layers(spark, ROSTER_LAYER)
+    publish_tables(spark, {"roster_layer.duplicate_lines": TableWrite(duplicates)}, root)
+    duplicates = spark.table("roster_layer.duplicate_lines")
+    repeated = duplicates.count()
+    if repeated:  # the lines hold names and addresses, so they are stored and not logged
+        log.warning("%s roster lines occur more than once; see roster_layer.duplicate_lines", repeated)
         return RosterRun(usernames, duplicates, None, None)
     count = roster.roster_count(cleaned).first()["n"]
-    ensure_layers(spark, ROSTER_LAYER)
     name = "roster_layer.account_manifest"
     write_text_table(spark, roster.manifest_lines(usernames), name, "line_no", "manifest_line", root)
     return RosterRun(usernames, duplicates, count, name)

@@ -164,7 +164,9 @@ def sentiment_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per forum and calendar month (UTC) of posting: keyword-matched comments, exact mean compound
     (half to even, four places) and comments per label."""
     scored = scored_comments(spark, folder, extra=("created_utc",))
-    month = F.trunc(F.to_date(F.timestamp_seconds("created_utc")), "month").alias("month")
+    # Days since 1970 rather than a timestamp, which would fall into the session's time zone.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("created_utc") / 86400).cast("int"))
+    month = F.trunc(day, "month")
     labelled = sentiment.label_sentiment(scored).withColumn("month", month)
     return sentiment.sentiment_by_group(labelled, group=["subreddit_name", "month"])
 

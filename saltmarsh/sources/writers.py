@@ -53,6 +53,11 @@ def _prepare(write: TableWrite) -> DataFrame:
     return df
 
 
+def _columns(schema) -> list[tuple]:
+    """Names and types alone: whether a column may be NULL depends on how it was computed."""
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
 def _register(spark: SparkSession, name: str, path: str, write: TableWrite, schema) -> None:
     """Point catalog table ``name`` at ``path``.
 
@@ -62,7 +67,7 @@ def _register(spark: SparkSession, name: str, path: str, write: TableWrite, sche
     single statement ``SET LOCATION``.
     """
     if spark.catalog.tableExists(name):
-        if spark.table(name).schema == schema:
+        if _columns(spark.table(name).schema) == _columns(schema):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             spark.catalog.refreshTable(name)
             return

@@ -1,25 +1,14 @@
-"""Shared fixtures: one local Spark session, the input folders and a DuckDB comparison helper."""
+"""Shared fixtures: one local Spark session and its scratch folder."""
 
 from __future__ import annotations
 
 import os
 import tempfile
-from collections import Counter
-from datetime import date, datetime
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def folder(scale: str) -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -41,40 +30,3 @@ def spark(scratch):
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 9)
-    if isinstance(v, Decimal):
-        return v.normalize() if v == v else v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, datetime) and v.tzinfo is not None:
-        return v.replace(tzinfo=None)
-    if isinstance(v, (date, datetime, str, int, bool)) or v is None:
-        return v
-    return v
-
-
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in df.collect())
-
-
-def rows_of_duckdb(sql: str, table_folder: str, tables: list[str]) -> Counter:
-    import duckdb
-
-    con = duckdb.connect()
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(table_folder, t + '.parquet')}')")
-    return Counter(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
-
-
-def assert_same_rows(df, sql: str, table_folder: str, tables: list[str]) -> None:
-    got = rows_of_spark(df)
-    want = rows_of_duckdb(sql, table_folder, tables)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; {sum(extra.values())} extra, e.g. {list(extra)[:3]}"
-    )

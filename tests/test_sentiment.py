@@ -149,7 +149,7 @@ def test_sentiment_by_month_matches_scored_rows(spark, scale):
 
     from saltmarsh.plans import social
 
-    from conftest import folder
+    from table_checks import folder
 
     rows = social.scored_comments(spark, folder(scale), extra=("created_utc",)).collect()
     groups = defaultdict(list)

@@ -12,7 +12,7 @@ from saltmarsh.operators import warehouse as wh_ops
 from saltmarsh.sources import readers, schemas, writers
 from saltmarsh.streaming import jobs as streams
 
-from conftest import folder
+from table_checks import folder
 
 
 def _tmp():

@@ -6,7 +6,7 @@ import pytest
 
 from saltmarsh.plans import roster, social
 
-from conftest import assert_same_rows, folder
+from table_checks import assert_same_rows, folder
 
 CASES = [
     (social, "text_remove_links", social.TEXT_REMOVE_LINKS_SQL, ["reddit_comments"]),

@@ -9,7 +9,7 @@ from saltmarsh.operators import warehouse as wh_ops
 from saltmarsh.plans import jobs
 from saltmarsh.sources import readers
 
-from conftest import folder
+from table_checks import folder
 
 
 def test_views_answer_sql_like_the_dataframes(spark):

@@ -6,7 +6,7 @@ import pytest
 
 from saltmarsh.plans import water
 
-from conftest import assert_same_rows, folder
+from table_checks import assert_same_rows, folder
 
 CASES = [
     ("cleanse_readings", water.CLEANSE_READINGS_SQL),
