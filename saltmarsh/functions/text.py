@@ -18,8 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.keys import bounded_rows
-
 WORD = r"\p{L}\p{N}_"
 SPACE = r"\s\p{Z}\x{1C}-\x{1F}\x{85}"
 
@@ -123,18 +121,17 @@ class EmojiTable:
         return F.create_map(*items) if items else F.create_map().cast("map<string,string>")
 
 
-def emoji_table(emoji_names: DataFrame, max_rows: int = 10_000) -> EmojiTable:
+def emoji_table(emoji_names: DataFrame) -> EmojiTable:
     """Load the emoji lookup (columns ``emoji``, ``name``) as an :class:`EmojiTable`.
 
-    Names lose ``,`` and ``:`` and their words are joined with ``_`` on the cluster; the small,
-    fixed lookup is then fetched with a row-count guard so it can be compiled into the expressions.
+    Names lose ``,`` and ``:`` and their words are joined with ``_`` on the cluster; the lookup, whose
+    size Unicode bounds (a few thousand emoji), is then fetched and compiled into the expressions.
     """
     words = F.split(F.btrim(F.translate(F.col("name"), ",:", "")), f"[{SPACE}]+")
     shaped = emoji_names.where(F.col("emoji").isNotNull() & (F.col("emoji") != "")).select(
         "emoji", F.array_join(F.filter(words, lambda w: w != ""), "_").alias("token")
     )
-    rows = bounded_rows(shaped, max_rows, "emoji lookup")
-    return EmojiTable({r["emoji"]: r["token"] or "" for r in rows})
+    return EmojiTable({r["emoji"]: r["token"] or "" for r in shaped.collect()})
 
 
 def remove_emoji(c: str | Column, emoji: EmojiTable) -> Column:

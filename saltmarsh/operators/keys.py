@@ -28,7 +28,7 @@ import uuid
 from ..session import checkpoint_dir, join_path
 
 # Largest lookup side that is shipped to every task. Above it a shuffle join is used instead.
-BROADCAST_MAX_ROWS = 5_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
@@ -149,11 +149,3 @@ def lookup_join(
         lookup_rows = lookup.count()
     side = F.broadcast(lookup) if lookup_rows <= BROADCAST_MAX_ROWS else lookup
     return rows.join(side, on, how)
-
-
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
-    """Fetch a small fixed lookup to the driver, failing loudly if it is not small."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it is meant to be a small lookup")
-    return rows

@@ -15,9 +15,8 @@ valence word away from or toward zero, and ``negator`` words flip and damp it. T
   sum(v + 1) over positive tokens, sum(1 - v) over negative tokens and the count of zero tokens, the
   punctuation emphasis going to the larger side, rounded to three places. Empty text scores zero.
 
-The scoring is one projection: the (size-checked, fixed) lexicon is compiled into literal maps and
-each text's token array is scored with higher-order array functions, so texts are neither exploded
-nor shuffled and the work stays in the tasks that read them.
+Tokens are looked up by a join, so the cost of a word doesn't depend on the size of the lexicon. Only the
+words found there, with their places, come back together per text; the rules need no others.
 """
 
 from __future__ import annotations
@@ -29,7 +28,6 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import round_ratio
 from ..functions.text import SPACE
-from .keys import bounded_rows
 
 BOOST = Decimal("0.293")
 # Scale of a booster or dampener one, two and three tokens before the scored word.
@@ -44,110 +42,92 @@ MANY_QUESTIONS = Decimal("0.96")
 NORMALIZATION_ALPHA = 15
 
 ASCII_PUNCT = r"!-/:-@\[-`{-~"
+# Wide enough for every product of a valence, its shifts, three negations and the weight around "but".
 _V = "decimal(12,6)"
-_S = "decimal(16,8)"
-_SUM = "decimal(24,8)"
+_S = "decimal(24,13)"
+_SUM = "decimal(34,13)"
 
 
 def tokens(text) -> F.Column:
-    """Scoring tokens of a text column: split on white space, edge punctuation stripped, 2+ characters."""
-    pieces = F.split(text, f"[{SPACE}]+")
-    stripped = F.transform(pieces, lambda t: F.regexp_replace(t, f"^[{ASCII_PUNCT}]+|[{ASCII_PUNCT}]+$", ""))
-    return F.filter(stripped, lambda t: F.length(t) >= 2)
+    """Scoring tokens of a text column: split on white space, edge punctuation stripped, 2+ characters, lower case."""
+    start, end = f"(?<![^{SPACE}])", f"(?![^{SPACE}])"
+    bare = F.regexp_replace(text, f"{start}[{ASCII_PUNCT}]+|(?<![{ASCII_PUNCT}])[{ASCII_PUNCT}]++{end}", "")
+    long = F.regexp_replace(bare, f"{start}[^{SPACE}]{end}", "")
+    return F.array_remove(F.split(F.lower(long), f"[{SPACE}]+"), "")
 
 
 def _count_char(text, ch: str):
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
-LEXICON_MAX_ROWS = 50_000
+def _entries(lexicon: DataFrame) -> DataFrame:
+    """One row per word of the lexicon, even if it lists the word twice: ``_tok``, ``value``, ``kind``."""
+    kind = F.col("kind")
+    entries = lexicon.where(F.col("word").isNotNull()).groupBy(F.col("word").alias("_tok")).agg(
+        F.max(F.when(kind == "valence", F.col("valence"))).cast(_V).alias("value"),
+        F.max(F.when(kind.isin("booster", "dampener", "negator"), kind)).alias("kind"),
+    )
+    return entries.where(F.col("value").isNotNull() | F.col("kind").isNotNull())
 
 
-def lexicon_maps(lexicon: DataFrame, max_rows: int = LEXICON_MAX_ROWS):
-    """The lexicon as two literal maps: word -> valence and word -> modifier kind.
+def _word_score(found: F.Column, word: F.Column, i: F.Column) -> F.Column:
+    """Score of the ``i``-th word found in a text; NULL for words without valence.
 
-    The lexicon is a small fixed lookup; it is fetched with a row-count guard and compiled into the
-    expressions, so every task scores its rows locally.
+    ``found`` is in the order of the text, so the modifiers among the three tokens before a word are
+    among the three entries before it.
     """
-    rows = bounded_rows(lexicon.select("word", "valence", "kind"), max_rows, "sentiment lexicon")
-    valence, kinds = [], []
-    for r in rows:
-        if r["word"] is None:
-            continue
-        if r["kind"] == "valence" and r["valence"] is not None:
-            valence += [F.lit(r["word"]), F.lit(Decimal(str(r["valence"]))).cast(_V)]
-        elif r["kind"] in ("booster", "dampener", "negator"):
-            kinds += [F.lit(r["word"]), F.lit(r["kind"])]
-    empty_v = F.create_map().cast(f"map<string,{_V}>")
-    empty_k = F.create_map().cast("map<string,string>")
-    return (F.create_map(*valence) if valence else empty_v), (F.create_map(*kinds) if kinds else empty_k)
+    base = word["value"]
+    sign = F.when(base >= 0, F.lit(1)).otherwise(F.lit(-1))
+    shift, negations = F.lit(Decimal(0)).cast(_V), F.lit(0)
+    for back in (1, 2, 3):
+        other = F.get(found, i - back)
+        distance = word["pos"] - other["pos"]
+        step = F.lit(Decimal(0)).cast(_V)
+        for d, scale in enumerate(DISTANCE_SCALE, 1):
+            step = F.when(distance == d, F.lit(BOOST * scale).cast(_V)).otherwise(step)
+        shift = shift + F.when(other["kind"] == "booster", step * sign).when(
+            other["kind"] == "dampener", -step * sign).otherwise(F.lit(Decimal(0)))
+        negations = negations + F.when((other["kind"] == "negator") & (distance <= 3), 1).otherwise(0)
+    negated = (F.when(negations == 0, F.lit(Decimal(1))).when(negations == 1, F.lit(NEGATION))
+               .when(negations == 2, F.lit(NEGATION**2)).otherwise(F.lit(NEGATION**3)))
+    around_but = (F.when(word["pos"] < F.col("_but"), F.lit(BEFORE_BUT))
+                  .when(word["pos"] > F.col("_but"), F.lit(AFTER_BUT)).otherwise(F.lit(Decimal(1))))
+    return ((base + shift).cast(_V) * (negated * around_but).cast("decimal(9,7)")).cast(_S)
 
 
 def score_sentiment(df: DataFrame, text_col: str, lexicon: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add ``neg``, ``neu``, ``pos`` and ``compound`` to every row of ``df`` (each row scored once).
 
-    ``lexicon`` has columns ``word`` (lower case, unique), ``valence`` and ``kind``. ``keep`` lists
-    the columns carried to the output (default: all of ``df``). Scoring is a projection: the token
-    array of each row is scored with higher-order array functions, so nothing is shuffled.
+    ``lexicon`` has columns ``word`` (lower case), ``valence`` and ``kind``, and may be of any size.
+    ``keep`` lists the columns carried to the output (default: all of ``df``).
     """
     keep = keep or df.columns
-    valence, kinds = lexicon_maps(lexicon)
     text = F.col(text_col)
-    # The token array is computed once per text in its own projection; the per-token rules below
-    # then index that column instead of re-tokenizing the text for every token.
-    tokenized = df.select(
-        *[F.col(c) for c in keep],
-        F.coalesce(_count_char(text, "!"), F.lit(0)).alias("_excl"),
-        F.coalesce(_count_char(text, "?"), F.lit(0)).alias("_qm"),
-        F.coalesce(F.transform(tokens(text), lambda t: F.lower(t)), F.array().cast("array<string>")).alias("_toks"),
+    texts = df.select(
+        F.monotonically_increasing_id().alias("_row"),
+        F.struct(*keep, F.coalesce(_count_char(text, "!"), F.lit(0)).alias("_excl"),
+                 F.coalesce(_count_char(text, "?"), F.lit(0)).alias("_qm")).alias("_kept"),
+        F.coalesce(tokens(text), F.array().cast("array<string>")).alias("_toks"),
     )
-    toks = F.col("_toks")
-    # Each token is looked up once in each map. Higher-order functions are evaluated without code
-    # generation, so the rules below read these arrays by index and run only for valence words.
-    looked = tokenized.select(
-        *keep,
-        "_excl",
-        "_qm",
-        toks,
-        F.transform(toks, lambda t: F.try_element_at(valence, t)).alias("_val"),
-        F.transform(toks, lambda t: F.try_element_at(kinds, t)).alias("_kind"),
+    words = texts.select("_row", "_kept", F.size("_toks").alias("_ntok"), F.posexplode_outer("_toks").alias("_pos", "_tok"))
+    # What belongs to the whole text travels with its first token only.
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    placed = words.select("_row", "_pos", "_tok", F.when(first, F.struct("_kept", "_ntok")).alias("_text"))
+    looked_up = placed.join(_entries(lexicon), "_tok", "left")
+    known = F.col("value").isNotNull() | F.col("kind").isNotNull()
+    is_but = F.col("_tok") == "but"
+    per_text = looked_up.where(known | is_but | F.col("_text").isNotNull()).groupBy("_row").agg(
+        F.first("_text", ignorenulls=True).alias("_text"),
+        F.min(F.when(is_but, F.col("_pos"))).alias("_but"),
+        F.array_sort(F.collect_list(F.when(known, F.struct(F.col("_pos").alias("pos"), "value", "kind")))).alias("_found"),
     )
-    vals, kind_of = F.col("_val"), F.col("_kind")
-    but = F.array_position(toks, "but")
-
-    def token_score(t, i):
-        base = F.get(vals, i)
-        sign = F.when(base >= 0, F.lit(1)).otherwise(F.lit(-1))
-        shift = F.lit(Decimal(0)).cast(_V)
-        negations = F.lit(0)
-        for d, scale in zip((1, 2, 3), DISTANCE_SCALE):
-            kind = F.when(i >= d, F.get(kind_of, i - d))
-            step = F.lit(BOOST * scale).cast(_V)
-            shift = shift + F.when(kind == "booster", step * sign).when(kind == "dampener", -step * sign).otherwise(
-                F.lit(Decimal(0))
-            )
-            negations = negations + F.when(kind == "negator", 1).otherwise(0)
-        shifted = (base + shift).cast(_V)
-        negated = (
-            F.when(negations == 0, shifted)
-            .when(negations == 1, shifted * F.lit(NEGATION))
-            .when(negations == 2, shifted * F.lit(NEGATION * NEGATION))
-            .otherwise(shifted * F.lit(NEGATION * NEGATION * NEGATION))
-        ).cast(_V)
-        pos = i + 1
-        weighted = (
-            F.when((but > 0) & (pos < but), negated * F.lit(BEFORE_BUT))
-            .when((but > 0) & (pos > but), negated * F.lit(AFTER_BUT))
-            .otherwise(negated)
-        ).cast(_S)
-        return F.when(base.isNull(), F.lit(None).cast(_S)).otherwise(weighted)
-
-    scored = looked.select(*keep, "_excl", "_qm", F.size(toks).alias("_ntok"), F.transform(toks, token_score).alias("_v"))
+    found = F.col("_found")
+    scored = per_text.select("_text._kept.*", "_text._ntok", F.transform(
+        found, lambda word, i: _word_score(found, word, i)).alias("_v"))
     vs = F.col("_v")
-    zero = F.lit(Decimal(0)).cast(_SUM)
 
     def total(arr):
-        return F.aggregate(arr, zero, lambda acc, x: (acc + x).cast(_SUM))
+        return F.aggregate(arr, F.lit(Decimal(0)).cast(_SUM), lambda acc, x: (acc + x).cast(_SUM))
 
     positive = F.filter(vs, lambda x: x > 0)
     negative = F.filter(vs, lambda x: x < 0)

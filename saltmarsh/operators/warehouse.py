@@ -39,6 +39,13 @@ def _iso_date(text):
     )
 
 
+def _integer(text):
+    """The text as an integer; one that isn't stops the job, whether or not ANSI mode is on."""
+    number = text.try_cast("bigint")
+    return F.when(text.isNull() | number.isNotNull(), number).otherwise(
+        F.raise_error(F.concat(F.lit("not an integer: '"), text, F.lit("'"))).cast("bigint"))
+
+
 def cleanse_readings(raw: DataFrame) -> DataFrame:
     """Turn raw readings into the cleansed layer.
 
@@ -46,7 +53,7 @@ def cleanse_readings(raw: DataFrame) -> DataFrame:
     * ``sensor`` ``'<model>-<serial>'`` becomes ``sns_name`` and the integer ``sns_id``,
     * ``lease`` ``'NA'`` or NULL becomes NULL, other text an integer (leading zeros vanish).
 
-    Every row is kept, repeats included. With ANSI mode on, an unparsable period, serial or lease
+    Every row is kept, repeats included. An unparsable period, serial or lease
     makes the job fail instead of silently turning into NULL; check
     :func:`readings_validation_report` first to see such rows.
     """
@@ -56,13 +63,13 @@ def cleanse_readings(raw: DataFrame) -> DataFrame:
     return raw.select(
         "waterbody",
         "station",
-        F.when(lease.isNull() | (lease == "NA"), F.lit(None)).otherwise(lease.cast("bigint")).cast("bigint").alias("lease"),
+        _integer(F.when(lease != "NA", lease)).alias("lease"),
         "latitude",
         "longitude",
         _iso_date(F.split_part(period, F.lit(PERIOD_SEPARATOR), F.lit(1))).alias("deployment_start"),
         _iso_date(F.split_part(period, F.lit(PERIOD_SEPARATOR), F.lit(2))).alias("deployment_end"),
         "timestamp",
-        F.split_part(sensor, F.lit("-"), F.lit(2)).cast("bigint").alias("sns_id"),
+        _integer(F.split_part(sensor, F.lit("-"), F.lit(2))).alias("sns_id"),
         F.split_part(sensor, F.lit("-"), F.lit(1)).alias("sns_name"),
         "depth",
         "variable",

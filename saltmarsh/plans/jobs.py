@@ -46,6 +46,19 @@ def _count_tables(spark: SparkSession, names: dict[str, str]) -> DataFrame:
     return out
 
 
+def _warehouse_tables(wh: wh_ops.Warehouse) -> dict[str, TableWrite]:
+    return {"transformed_layer.readings_cleansed": TableWrite(wh.cleansed)} | {
+        f"destination_layer.{name}": TableWrite(wh.table(name)) for name in wh_ops.WAREHOUSE_TABLES}
+
+
+def store_cleansed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleansed layer of the folder's readings as a table and return its rows."""
+    ensure_layers(spark)
+    name = "transformed_layer.readings_cleansed"
+    publish_tables(spark, {name: TableWrite(water.cleanse_readings(spark, folder))})
+    return spark.table(name)
+
+
 @dataclass
 class WarehouseLoad:
     counts: DataFrame
@@ -63,13 +76,7 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, root: str | None = None)
     _check_readings(sources.validation_report())
     ensure_layers(spark)
     wh = wh_ops.build_warehouse(raw, sources)
-    tables = {
-        "source_layer.readings_raw": TableWrite(raw),
-        "transformed_layer.readings_cleansed": TableWrite(wh.cleansed),
-    }
-    for name in wh_ops.WAREHOUSE_TABLES:
-        tables[f"destination_layer.{name}"] = TableWrite(wh.table(name))
-    publish_tables(spark, tables, root)
+    publish_tables(spark, {"source_layer.readings_raw": TableWrite(raw)} | _warehouse_tables(wh), root)
     labels = {"readings_raw": "source_layer.readings_raw", "readings_cleansed": "transformed_layer.readings_cleansed"}
     labels.update({n: f"destination_layer.{n}" for n in wh_ops.WAREHOUSE_TABLES})
     stored = stored_warehouse(spark)
@@ -124,18 +131,20 @@ def register_views(wh: wh_ops.Warehouse, alert: DataFrame | None = None) -> list
 def oxygen_alerts(spark: SparkSession, wh: wh_ops.Warehouse, root: str | None = None) -> DataFrame:
     """Derive and store indicators and alerts, publish the bloom-location view, return both.
 
-    Both tables are replaced on a rerun. The view ``bloom_locations`` reads the stored alert table.
+    The warehouse is stored with them, so that their keys always fit its locations and units. All
+    tables are replaced on a rerun. The view ``bloom_locations`` reads the stored alert table.
     """
     indicant, n_ind = reports.low_oxygen_indicators(wh)
     alert, _ = reports.hypoxia_alerts(wh, after_id=n_ind)
     ensure_layers(spark)
     publish_tables(
         spark,
-        {"destination_layer.indicant": TableWrite(indicant), "destination_layer.alert": TableWrite(alert)},
+        _warehouse_tables(wh)
+        | {"destination_layer.indicant": TableWrite(indicant), "destination_layer.alert": TableWrite(alert)},
         root,
     )
     stored_alert = spark.table("destination_layer.alert")
-    register_views(wh, stored_alert)
+    register_views(stored_warehouse(spark), stored_alert)
     stored_ind = spark.table("destination_layer.indicant").withColumn("al_type", F.lit(None).cast("string"))
     return stored_ind.unionByName(stored_alert)
 

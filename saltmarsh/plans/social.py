@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from ..functions import text as T
 from ..operators import integrity, posts, sentiment, terms
-from ..sources.readers import read_table
+from ..sources.readers import read_table, spread
 
 
 def _comments(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "reddit_comments")
+    return spread(read_table(spark, folder, "reddit_comments"))
 
 
 def _tweets(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "tweets")
+    return spread(read_table(spark, folder, "tweets"))
 
 
 def _emoji(spark: SparkSession, folder: str) -> T.EmojiTable:
@@ -40,8 +40,8 @@ def text_lowercase(spark: SparkSession, folder: str) -> DataFrame:
     return _comment_text(spark, folder, T.lowercase)
 
 
-def text_remove_links(spark: SparkSession, folder: str) -> DataFrame:
-    return _comment_text(spark, folder, T.remove_links)
+def text_remove_links(spark: SparkSession, folder: str, strip_edges: bool = True) -> DataFrame:
+    return _comment_text(spark, folder, lambda c: T.remove_links(c, strip_edges))
 
 
 def text_strip_html(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,22 +209,15 @@ def term_frequencies(spark: SparkSession, folder: str, corpus: str = "reddit") -
     return terms.term_frequencies(_content(spark, folder, corpus), read_table(spark, folder, "stop_words"))
 
 
-def collocations(spark: SparkSession, folder: str, corpus: str = "reddit") -> DataFrame:
-    return terms.collocations(_content(spark, folder, corpus), read_table(spark, folder, "stop_words"))
+def collocations(spark: SparkSession, folder: str, corpus: str = "reddit",
+                 threshold: float = terms.COLLOCATION_THRESHOLD) -> DataFrame:
+    return terms.collocations(_content(spark, folder, corpus), read_table(spark, folder, "stop_words"), threshold)
 
 
 def top_terms(spark: SparkSession, folder: str, corpus: str = "reddit", k: int = 100) -> DataFrame:
     return terms.top_terms(_content(spark, folder, corpus), read_table(spark, folder, "stop_words"), k=k)
 
 
-def tweet_term_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return top_terms(spark, folder, "tweets")
-
-
-def reddit_term_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return top_terms(spark, folder, "reddit")
-
-
 def approx_term_counts(spark: SparkSession, folder: str, corpus: str = "reddit") -> DataFrame:
     return terms.approx_term_counts(_content(spark, folder, corpus), read_table(spark, folder, "stop_words"))
 

@@ -6,11 +6,9 @@ Every job reads ``water_readings`` from the folder, so its work grows with the e
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import integrity, reports
 from ..operators import warehouse as wh_ops
-from ..operators.keys import dense_ids
 from ..sources.readers import read_readings
 
 
@@ -107,12 +105,14 @@ def deployments_per_waterbody(spark: SparkSession, folder: str) -> DataFrame:
     return reports.deployments_per_waterbody(_warehouse(spark, folder))
 
 
-def slice_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.slice_readings(reports.all_readings(_warehouse(spark, folder)))
+def slice_readings(spark: SparkSession, folder: str, waterbody: str = "St. Margarets Bay",
+                   variable: str = "Temperature", year: int = 2018) -> DataFrame:
+    return reports.slice_readings(reports.all_readings(_warehouse(spark, folder)), waterbody, variable, year)
 
 
-def avg_by_depth(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.avg_by_depth(reports.all_readings(_warehouse(spark, folder)))
+def avg_by_depth(spark: SparkSession, folder: str, waterbody: str = "St. Margarets Bay",
+                 variable: str = "Temperature", year: int = 2018) -> DataFrame:
+    return reports.avg_by_depth(reports.all_readings(_warehouse(spark, folder)), waterbody, variable, year)
 
 
 def compare_by_depth(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,9 +144,9 @@ def _indicators_and_alerts(spark: SparkSession, folder: str):
     return wh, indicant, alert
 
 
-def indicators_with_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def indicators_with_alerts(spark: SparkSession, folder: str, only_indicators: bool = False) -> DataFrame:
     _, indicant, alert = _indicators_and_alerts(spark, folder)
-    return reports.indicators(indicant, alert)
+    return reports.indicators(indicant, alert, only_indicators)
 
 
 def bloom_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,15 +214,6 @@ def readings_preview(spark: SparkSession, folder: str, n: int = 5, offset: int =
     return integrity.preview(read_readings(spark, folder), n=n, offset=offset)
 
 
-def number_rows(df: DataFrame, id_col: str, order_by: list[str]) -> DataFrame:
-    """Dense row numbers over a whole table, without a single-task window."""
-    return dense_ids(df, id_col, order_by)[0]
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n"))
-
-
 # ---------------------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect) stating what the warehouse queries return, over the input tables
 # registered as views under their own names. Every result is ordered only where the query promises

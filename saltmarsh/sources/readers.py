@@ -24,13 +24,13 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from a folder of tables, spread over the cores."""
-    return spread(spark.read.parquet(table_path(folder, name)))
+    """Read the Parquet table ``name`` from a folder of tables."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def read_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sensor readings from a folder of Parquet tables, typed by the fixed 13-column schema."""
-    df = read_table(spark, folder, "water_readings")
+    df = spread(read_table(spark, folder, "water_readings"))
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RAW_READINGS.fields])
 
 
@@ -46,6 +46,7 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("nullValue", "\x00")
         .option("enforceSchema", True)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm[:ss]")
         .csv(path)
