@@ -128,11 +128,70 @@ def register_views(wh: wh_ops.Warehouse, alert: DataFrame | None = None) -> list
     return list(views)
 
 
+REPORT_VIEWS_LAYER = "destination_layer"
+ALL_READINGS_VIEW_SQL = """
+SELECT w.wb_name, st.st_name, l.lc_latitude, l.lc_longitude, mo.mo_type, d.dpl_start_date, d.dpl_end_date,
+       f.sns_id_fk AS sns_id, m.m_name, dp.dpt_value_mt, v.var_name, u.u_name, f.mes_value, f.mes_timestamp
+FROM destination_layer.measurement f
+JOIN destination_layer.depth dp ON f.dpt_id_fk = dp.dpt_id
+JOIN destination_layer.unit u ON f.u_id_fk = u.u_id
+JOIN destination_layer.variable v ON f.var_id_fk = v.var_id
+JOIN destination_layer.sensor s ON f.sns_id_fk = s.sns_id
+JOIN destination_layer.model m ON s.m_id_fk = m.m_id
+JOIN destination_layer.deployment d ON f.dpl_id_fk = d.dpl_id
+JOIN destination_layer.mooring mo ON d.mo_id_fk = mo.mo_id
+JOIN destination_layer.location l ON d.lc_id_fk = l.lc_id
+JOIN destination_layer.station st ON l.st_id_fk = st.st_id
+JOIN destination_layer.waterbody w ON st.wb_id_fk = w.wb_id
+"""
+ALL_DEPLOYMENTS_VIEW_SQL = """
+SELECT w.wb_name, st.st_name, l.lc_latitude, l.lc_longitude, d.dpl_id
+FROM destination_layer.deployment d
+JOIN destination_layer.location l ON d.lc_id_fk = l.lc_id
+JOIN destination_layer.station st ON l.st_id_fk = st.st_id
+JOIN destination_layer.waterbody w ON st.wb_id_fk = w.wb_id
+"""
+BLOOM_LOCATIONS_VIEW_SQL = """
+SELECT w.wb_name, st.st_name, l.lc_latitude, l.lc_longitude, a.al_type AS alert, a.ind_type AS indicant,
+       a.ind_value_p AS value, a.ind_timestamp AS alert_time
+FROM destination_layer.alert a
+JOIN destination_layer.unit u ON a.u_id_fk = u.u_id
+JOIN destination_layer.location l ON a.lc_id_fk = l.lc_id
+JOIN destination_layer.station st ON l.st_id_fk = st.st_id
+JOIN destination_layer.waterbody w ON st.wb_id_fk = w.wb_id
+"""
+REPORT_VIEWS = {"all_readings": ALL_READINGS_VIEW_SQL, "all_deployments": ALL_DEPLOYMENTS_VIEW_SQL,
+                "bloom_locations": BLOOM_LOCATIONS_VIEW_SQL}
+
+
+def publish_views(spark: SparkSession) -> dict[str, str]:
+    """Publish the reporting views over the stored warehouse in the catalog; returns name -> qualified name.
+
+    They belong to no session: with a lasting catalog, later sessions and dashboards read them by name.
+    They show what the tables hold at the time; a session that read them before another one stored new
+    tables has to refresh those first, as with any table.
+    """
+    names = {view: f"{REPORT_VIEWS_LAYER}.{view}" for view in REPORT_VIEWS}
+    for view, sql in REPORT_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {names[view]} AS {sql}")
+    return names
+
+
+def publish_report_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse with its alerts, publish the reporting views, and list their columns and sizes."""
+    oxygen_alert_job(spark, folder)
+    names = {view: f"{REPORT_VIEWS_LAYER}.{view}" for view in REPORT_VIEWS}
+    columns = F.create_map(*[x for view, name in names.items() for x in (
+        F.lit(view), F.array(*map(F.lit, spark.table(name).columns)))])
+    return _count_tables(spark, names).select(F.col("table_name").alias("view_name"),
+                                              columns[F.col("table_name")].alias("column_names"), "row_count")
+
+
 def oxygen_alerts(spark: SparkSession, wh: wh_ops.Warehouse, root: str | None = None) -> DataFrame:
-    """Derive and store indicators and alerts, publish the bloom-location view, return both.
+    """Derive and store indicators and alerts, publish the reporting views, return both.
 
     The warehouse is stored with them, so that their keys always fit its locations and units. All
-    tables are replaced on a rerun. The view ``bloom_locations`` reads the stored alert table.
+    tables are replaced on a rerun.
     """
     indicant, n_ind = reports.low_oxygen_indicators(wh)
     alert, _ = reports.hypoxia_alerts(wh, after_id=n_ind)
@@ -144,7 +203,7 @@ def oxygen_alerts(spark: SparkSession, wh: wh_ops.Warehouse, root: str | None =
         root,
     )
     stored_alert = spark.table("destination_layer.alert")
-    register_views(stored_warehouse(spark), stored_alert)
+    publish_views(spark)
     stored_ind = spark.table("destination_layer.indicant").withColumn("al_type", F.lit(None).cast("string"))
     return stored_ind.unionByName(stored_alert)
 
@@ -236,6 +295,17 @@ def reddit_sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
     return run.rows
 
 
+def attach_stored_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one score per comment id, and attach the stored scores to every keyword-matching comment.
+
+    An id that occurs with several bodies has the scores of its latest one.
+    """
+    ensure_layers(spark, POSTS_LAYER)
+    scores = social.latest_scores(spark, folder)
+    publish_tables(spark, {"posts_layer.comment_scores": TableWrite(scores)})
+    return posts.attach_scores(social.matched_cleaned_comments(spark, folder), spark.table("posts_layer.comment_scores"))
+
+
 def _stored_top_terms(spark: SparkSession, folder: str, corpus: str, root: str | None = None) -> DataFrame:
     ranked = social.top_terms(spark, folder, corpus)
     ensure_layers(spark, POSTS_LAYER)
@@ -355,6 +425,14 @@ SNAPSHOT_VS_VIEW_EQUALITY_SQL = (
     f"FROM ({water.ALL_READINGS_SQL}) GROUP BY wb_name"
 )
 OXYGEN_ALERT_JOB_SQL = water.OXYGEN_ALERT_JOB_SQL
+PUBLISH_REPORT_VIEWS_SQL = " UNION ALL ".join(
+    f"SELECT '{view}' AS view_name, {columns} AS column_names, (SELECT count(*) FROM ({sql})) AS row_count"
+    for view, columns, sql in [
+        ("all_readings", ALL_READINGS_COLUMNS, water.ALL_READINGS_SQL),
+        ("all_deployments", ["wb_name", "st_name", "lc_latitude", "lc_longitude", "dpl_id"], water.ALL_DEPLOYMENTS_SQL),
+        ("bloom_locations", ["wb_name", "st_name", "lc_latitude", "lc_longitude", "alert", "indicant", "value", "alert_time"],
+         water.BLOOM_LOCATIONS_SQL)]
+)
 SENSOR_WAREHOUSE_LOAD_SQL = water._with(
     " UNION ALL ".join(
         f"SELECT '{label}' AS table_name, count(*) AS row_count FROM {source}"

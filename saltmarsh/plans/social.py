@@ -136,6 +136,20 @@ def scored_comments(spark: SparkSession, folder: str, extra: tuple[str, ...] = (
     return sentiment.score_sentiment(cleaned, "text", lexicon, keep=["id", "subreddit_name", *extra])
 
 
+def latest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the latest keyword-matched comment of each id."""
+    comments = _comments(spark, folder)
+    latest = posts.latest_per_id(posts.keyword_filter(comments, keep=tuple(comments.columns)))
+    cleaned = latest.select("id", T.clean_for_sentiment(F.col("body"), _emoji(spark, folder)).alias("text"))
+    return sentiment.score_sentiment(cleaned, "text", read_table(spark, folder, "sentiment_lexicon"), keep=["id"])
+
+
+def matched_cleaned_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword-matched comments with their body cleaned for reading beside its scores."""
+    emoji = _emoji(spark, folder)
+    return posts.keyword_filter(_comments(spark, folder)).withColumn("body", T.clean_for_sentiment(F.col("body"), emoji))
+
+
 def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return scored_comments(spark, folder).select("id", "neg", "neu", "pos", "compound")
 

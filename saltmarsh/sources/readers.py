@@ -34,47 +34,46 @@ def read_readings(spark: SparkSession, folder: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RAW_READINGS.fields])
 
 
+def _csv(spark: SparkSession, path: str, schema, **options) -> DataFrame:
+    """Comma-separated files with a header line, their columns taken by position.
+
+    Quoted text may hold commas, doubled quotes and line breaks, which stay as they are. Such a file can't
+    be cut safely, so one task reads each file; an export's size is spread by its number of files.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", True)
+    return reader.options(header=True, multiLine=True, escape='"', mode="FAILFAST", encoding="UTF-8", **options).csv(path)
+
+
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Load the flat sensor export: comma separated, header line, 13 typed columns by position.
+    """Load the flat sensor export: 13 typed columns by position.
 
-    An empty field is NULL. A value that does not parse as its column type fails the load.
-    ``nullValue`` is set to a string that cannot occur so that a quoted empty string stays distinct
-    from a missing value in text columns.
+    An empty field is NULL and ``""`` is empty text: ``nullValue`` is a string that can't occur, as the
+    default would make both NULL. A value that doesn't fit its column's type, or a line with too few or
+    too many fields, fails the load.
     """
-    return (
-        spark.read.schema(schemas.RAW_READINGS)
-        .option("header", True)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("nullValue", "\x00")
-        .option("enforceSchema", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm[:ss]")
-        .csv(path)
-    )
+    return _csv(spark, path, schemas.RAW_READINGS, nullValue="\x00")
 
 
 def read_posts_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Load a UTF-8 comment or post export whose quoted fields may span lines.
+    """Load a comment or post export; empty text becomes NULL.
 
-    Pass ``schema`` in production; without it the types are inferred, which costs an extra pass.
-    A dotted header such as ``subreddit.name`` is renamed with an underscore so it is not read as a
-    struct field.
+    Pass ``schema`` in production; without it the types are inferred, which costs an extra pass, and the
+    dots of header names such as ``subreddit.name`` become underscores.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-    reader = reader.option("encoding", "UTF-8")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
+    df = _csv(spark, path, schema)
     return df.toDF(*[c.replace(".", "_") for c in df.columns])
 
 
 def read_roster_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file of roster lines as ``(line_no, line)`` in file order, numbered from 1.
 
+    Only a line feed ends a line, so a carriage return stays part of it.
+
     Each line keeps its place by (file, split start, position inside the split); splits of one file
     are read by different tasks, so the order is restored by a distributed sort, not by a single
     reader.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep="\n").select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),

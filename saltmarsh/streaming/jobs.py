@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ..operators.episodes import alert_level
 from ..operators.posts import keyword_condition
 from ..sources import schemas
 from ..session import join_path, storage_root
@@ -50,10 +51,7 @@ def _drain(writer: DataStreamWriter) -> None:
 def oxygen_alert_rows(readings: DataFrame) -> DataFrame:
     """Algae-bloom alerts straight from raw readings (stateless, so late rows alert like any other)."""
     v = F.round(F.col("value"), 2).cast("decimal(8,2)")
-    cond = (F.col("variable") == OXYGEN) & (
-        ((F.col("units") == "percent saturation") & (v <= F.lit(27))) | ((F.col("units") == "mg/L") & (v <= F.lit(3)))
-    )
-    return readings.where(F.coalesce(cond, F.lit(False))).select(
+    return readings.where(alert_level("variable", "units", v)).select(
         "waterbody", "station", "latitude", "longitude", "timestamp", "units", v.alias("value"),
         F.lit("algae bloom").alias("alert"),
     )
