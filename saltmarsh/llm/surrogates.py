@@ -1,7 +1,7 @@
 """Replace personal data by surrogates of the same type and format.
 
-Each entity found (e-mail and network addresses, phone and card numbers, credentials, and names behind
-a form of address) is replaced by another value of its kind under a secret key. A surrogate is made by
+Each entity found (e-mail and network addresses, phone, card and bank account numbers, credentials, and
+names behind a form of address or led by a known given name) is replaced by another value of its kind under a secret key. A surrogate is made by
 a keyed permutation: characters are enciphered position by position within their class (digits to
 digits, lower-case consonants to lower-case consonants, Cyrillic to Cyrillic, names of women to names
 of women), in a Feistel network. So one entity has one surrogate in the whole corpus, which keeps
@@ -13,6 +13,7 @@ applied again, which keeps both properties. No surrogate equals its original.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -30,10 +31,45 @@ _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLM
 _HEX = re.compile(r"(?=\D*\d)(?=\d*[a-f])[0-9a-f]{12,}")
 _CLASS_OF = {c: (n, i) for n, chars in enumerate(_CLASSES) for i, c in enumerate(chars)}
 
-# Given names by script and gender.
+# Given names by script and gender; each stands in one list only. Names that are common words too are left out.
 GIVEN_NAMES = {
-    ("latin", "f"): "Anna Maria Laura Sophie Emma Julia Clara Elena Marie Alice Helen Nora Ida Lucy Rosa Eva".split(),
-    ("latin", "m"): "Paul Peter Thomas Martin David Daniel Marco Simon Felix Oscar Hugo Louis Jack Adam Leon Karl".split(),
+    ("latin", "f"): """
+        Anna Maria Laura Sophie Emma Julia Clara Elena Marie Alice Helen Nora Ida Lucy Rosa Eva
+        Abigail Agnes Amanda Amelia Amy Angela Ann Anne Ashley Barbara Betty Brenda Carol Caroline Catherine Cheryl
+        Christina Christine Cynthia Deborah Diana Donna Dorothy Elizabeth Ella Emily Evelyn Hannah Heather Isabella
+        Jacqueline Janet Jennifer Jessica Joan Joyce Judith Judy Karen Kate Katherine Kathleen Kelly Kimberly Linda
+        Lisa Margaret Martha Mary Megan Melissa Michelle Nancy Nicole Olivia Pamela Patricia Rachel Rebecca Ruth
+        Samantha Sandra Sarah Sharon Stephanie Susan Teresa Theresa Virginia Zoe
+        Anja Anke Annette Antje Astrid Birgit Brigitte Claudia Cornelia Elke Erika Franziska Frieda Gabriele Gerda
+        Gisela Greta Hanna Heidi Heike Helga Hildegard Ilse Ingrid Jana Johanna Jutta Karin Katharina Katja Katrin
+        Kerstin Lena Leonie Lieselotte Manuela Mia Monika Petra Renate Sabine Sabrina Silke Stefanie Susanne Svenja
+        Tanja Ulrike Ursula Ute Waltraud
+        Adèle Amélie Anaïs Aurélie Brigitta Camille Cécile Céline Chantal Chloé Corinne Delphine Élise Élodie Émilie
+        Françoise Geneviève Hélène Inès Isabelle Jeanne Josette Juliette Léa Louise Lucie Madeleine Manon Margaux
+        Martine Mathilde Monique Nathalie Océane Pauline Sandrine Simone Solène Suzanne Sylvie Valérie Véronique
+        Adriana Alejandra Alicia Ana Andrea Ángela Beatriz Carla Carmen Carolina Catalina Concepción Cristina
+        Daniela Dolores Esther Fernanda Francisca Gabriela Inés Isabel Josefa Juana Lucía Luisa Marina Marta María
+        Mónica Natalia Paula Pilar Raquel Rocío Silvia Sofía Sonia Susana Valentina Verónica Ximena Yolanda""".split(),
+    ("latin", "m"): """
+        Paul Peter Thomas Martin David Daniel Marco Simon Felix Oscar Hugo Louis Jack Adam Leon Karl
+        Aaron Alan Albert Alexander Andrew Anthony Arthur Benjamin Brandon Brian Bruce Carl Charles Christopher
+        Dennis Donald Douglas Dylan Edward Eric Ethan Eugene Frank Gary George Gerald Gregory Harold Harry Henry
+        Jacob James Jason Jeffrey Jeremy Jerry Joe John Jonathan Joseph Joshua Justin Keith Kenneth Kevin Larry
+        Lawrence Matthew Michael Nathan Nicholas Noah Patrick Philip Ralph Raymond Richard Robert Roger Ronald Roy
+        Russell Ryan Samuel Scott Sean Stephen Steven Timothy Tyler Vincent Walter Wayne William Zachary
+        Andreas Anton Bernd Björn Christoph Dieter Dirk Ernst Florian Franz Friedrich Fritz Georg Gerhard Günter
+        Günther Hans Harald Heinrich Heinz Helmut Herbert Hermann Holger Horst Jan Jens Joachim Johannes Jonas
+        Jörg Jürgen Kai Klaus Konrad Kurt Lars Lukas Manfred Markus Matthias Max Maximilian Moritz Niklas Norbert
+        Olaf Otto Rainer Ralf Rolf Rudolf Rüdiger Sebastian Stefan Sven Tobias Torsten Udo Ulrich Uwe Werner
+        Wilhelm Wolfgang
+        Alain André Antoine Arnaud Baptiste Benoît Bernard Bruno Clément Damien Didier Émile Étienne Fabien Fabrice
+        François Frédéric Gérard Gilles Grégoire Guillaume Guy Henri Jacques Jean Jérôme Jules Julien Laurent
+        Léon Lucas Luc Marcel Mathieu Maurice Maxime Michel Nicolas Olivier Pascal Philippe Pierre Quentin Rémi
+        René Romain Sébastien Stéphane Théo Thierry Thibault Tristan Xavier Yves
+        Alberto Alejandro Alfonso Álvaro Andrés Antonio Arturo Carlos César Cristóbal Diego Eduardo Emilio Enrique
+        Ernesto Esteban Federico Felipe Fernando Francisco Gabriel Gonzalo Guillermo Gustavo Héctor Ignacio Jaime
+        Javier Joaquín Jorge José Juan Julio Luis Manuel Marcos Mario Mateo Miguel Pablo Pedro Rafael Ramón Raúl
+        Ricardo Roberto Rodrigo Salvador Sergio Tomás Vicente Víctor""".split(),
     ("cyrillic", "f"): "Анна Мария Елена Ольга Ирина Вера Нина Татьяна".split(),
     ("cyrillic", "m"): "Иван Пётр Павел Сергей Андрей Олег Борис Юрий".split(),
 }
@@ -123,11 +159,85 @@ class Kind:
     valid: Callable[[str], bool] = lambda v: True
 
 
-_UNASSIGNED = re.compile(r"(?<!\d)555(?=\D?\d{4}$)")  # the exchange kept free for examples
+# Country codes; numbers of most countries don't begin with 0 behind them.
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+_GAP = r"(?:[ \xa0 ./-]| ?\(|\)[ \xa0 -]?| [/-] )?"
+# Digits behind the country code. A known number keeps digits that follow the phone number out of it.
+_LENGTHS = {"[17]": "10", "3[134]|4[18]|351": "9", "4[57]": "8", "44": "9,10", "49": "6,11",
+            r"(?![17])" + _COUNTRY: "7,12"}
+_ABROAD = "|".join(rf"(?:{code})\)?(?:[ \xa0]?\(0\))?(?:(?<=39)|(?!{_GAP}0))(?:{_GAP}\d){{{digits}}}(?!\d)"
+                   for code, digits in _LENGTHS.items())
+_CUES = "|".join(f"(?<={word}{sign})" for word in (
+    "tel", "phone", "telefon", "telefono", "teléfono", "téléphone", "fax", "mobile", "mobil", "móvil", "handy",
+    "portable", "cell", "call", "whatsapp", "sms", "telefonnummer", "phone number") for sign in (" ", ":", ": ", r"\. ", r"\.: "))
+_PHONES = [
+    # With a country code, but no plain decimal number such as a latitude, and no long number with leading zeros.
+    rf"(?<![\w+])(?:\+(?!\d+\.\d{{1,8}}(?![\d.]))|00(?!\d{{14}}))(?:{_ABROAD})",
+    # North American, 3-3-4.
+    r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)",
+    # With the 0 of calls within a country: in pairs, in one piece, or as area code and number. ISBNs look alike.
+    r"(?<![\w+])(?<!\d[.,-])(?<!ISBN )(?<!ISBN: )(?<!ISBN-10 )(?<!ISBN-10: )"
+    r"(?:0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8})|01[5-7]\d{8,9}"
+    r"|\(?0[1-9]\d{1,3}(?:\) ?| ?/ ?|[ -])\d(?:[ -]?\d){5,7})(?!\d)",
+    # Spanish, 3-2-2-2 or 3-3-3; round numbers are amounts.
+    r"(?<![\w+])(?<!\d[ .,-])[6-9]\d\d(?:(?:[ -]\d\d){3}|(?:[ -]\d{3}){2}(?<!000))(?![ .,-]?\d| ?[€$£%])",
+    # Any other number behind a word that announces it.
+    rf"(?<![\w+])(?=[\d(])(?i:{_CUES})\(?\d(?:{_GAP}\d){{6,12}}(?!\d)",
+]
+# What tells no numbers apart: the country code, and the 0 that is dialled instead of it.
+_PHONE_START = re.compile(rf"(?:(?:\+|00){_COUNTRY}\)?(?:[ \xa0]?\(0\))?|\(?0)?")
+
+
+def _phone_kept(value: str) -> tuple[int, int]:
+    return _PHONE_START.match(value).end(), 0
+
+
+def _unassigned(value: str) -> range:
+    """Where a number of ten digits has the exchange 555, which is kept free for examples."""
+    at = [i for i in range(_phone_kept(value)[0], len(value)) if value[i].isdigit()]
+    free = len(at) == 10 and "".join(value[i] for i in at[3:6]) == "555"
+    return range(at[3], at[5] + 1) if free else range(0)
 
 
 def _phone_invariant(value: str) -> object:
-    return re.sub(r"\D", "", value)[-10:][:1] in "01", bool(_UNASSIGNED.search(value))
+    return re.sub(r"\D", "", value[_phone_kept(value)[0]:])[:1] in "01", bool(_unassigned(value))
+
+
+# Countries by the length of their bank account numbers (IBAN).
+_ACCOUNTS = {15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+             22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+             25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+             29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+_ACCOUNT = "|".join(rf"(?:{'|'.join(countries.split())})\d\d(?:[ \xa0-]?[A-Z0-9]){{{length - 4}}}"
+                    for length, countries in _ACCOUNTS.items())
+
+
+def _account_remainder(value: str) -> int:
+    plain = re.sub(r"[\W_]", "", value)
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def _account_checks(value: str) -> bool:
+    return _account_remainder(value) == 1 and "02" <= value[2:4] <= "98"
+
+
+def _personal_ipv6(value: str) -> bool:
+    """Whether this is an address of a host, and no time, slice or scope operator."""
+    try:
+        groups = ipaddress.IPv6Address(value).exploded.split(":")
+    except ValueError:
+        return False
+    return re.match("[23]|f[cd]|fe[89ab]", groups[0]) is not None and any(int(g, 16) for g in groups[1:])
+
+
+def _second_series(value: str) -> bool:
+    digits = re.sub(r"\D", "", value)
+    return len(digits) == 16 and "2221" <= digits[:4] <= "2720"
+
+
+def _card_valid(value: str) -> bool:
+    # Numbers from 2 on are dates and counters as well, so these must have the right check digit.
+    return 13 <= sum(c.isdigit() for c in value) <= 19 and (value[0] != "2" or _second_series(value) and not _luhn(value))
 
 
 KINDS = [
@@ -138,18 +248,36 @@ KINDS = [
          lambda v: (re.match(r"(?i)[a-z_-]+[\"']?\s*[:=]\s*[\"']?", v).end(), 0)),
     Kind("address", r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)", invariant=_special_address,
          valid=lambda v: all(int(x) < 256 for x in v.split("."))),
-    Kind("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)",
-         lambda v: (re.match(r"(?:\+\d{1,3}(?=\D))?", v).end(), 0), _phone_invariant),
-    Kind("card", r"(?<![\w.-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])", lambda v: (1, 0), _luhn,
-         valid=lambda v: 13 <= sum(c.isdigit() for c in v) <= 19),
+    Kind("ipv6", r"(?<![\w:.])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,8}(?:(?<=::)|(?<!:))(?!\w|:[\w:]|\.\d)",
+         valid=_personal_ipv6),
+    Kind("iban", rf"(?<!\w)(?:{_ACCOUNT})(?!\w)", lambda v: (2, 0), _account_checks,
+         valid=lambda v: 2 * sum(c.isdigit() for c in v) > sum(c.isalnum() for c in v)),
+    Kind("phone", "|".join(_PHONES), _phone_kept, _phone_invariant),
+    Kind("card", r"(?<![\w.-])(?:(?:[3-6]\d{3}|2[2-7]\d\d)(?:[ -]?\d{4}){2}[ -]?\d{1,7}|3[47]\d\d[ -]\d{6}[ -]\d{5})(?![\w-])",
+         lambda v: (1, 0), lambda v: (_luhn(v), _second_series(v)), valid=_card_valid),
     Kind("identity", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
 ]
 _WITH_DIGITS = re.compile("|".join(f"(?P<{k.name}>{k.pattern})" for k in KINDS))
 _BY_NAME = {k.name: k for k in KINDS}
-_NAME_PART = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+"
-_NAMES = re.compile(rf"\b({'|'.join(TITLES)})\b\.?\s+({_NAME_PART}(?:[ -]{_NAME_PART}){{0,2}})")
+_NAME_PART = r"(?:[OD]['’])?[^\W\d_a-zà-ÿа-я][^\W\d_]+"
+_PARTICLES = r"(?:(?:van|von|vom|zu|zur|der|den|de|del|della|di|da|du|la|las|los|le|el|y|bin|al)\s)*"
+_NAMES = re.compile(rf"\b(?:(?:{'|'.join(TITLES)})\b\.?\s+)+{_PARTICLES}({_NAME_PART}(?:[ -]{_NAME_PART}){{0,2}})")
+# A capitalized word, and what may be the surname behind it; the words of the second part can start a name too.
+_CAPITAL = "[A-ZÀ-ÖØ-ÞŁŚŠŽČА-ЯЁ]"
+_FULL_NAMES = re.compile(rf"({_CAPITAL}(?<!\w.)[^\W\d_]+)(?:-{_CAPITAL}[^\W\d_]+)?"
+                         rf"(?=\s(?:{_CAPITAL}\.?\s)*{_PARTICLES}((?:[OD]['’])?{_CAPITAL}[^\W\d_]+(?:[ -]{_CAPITAL}[^\W\d_]+)?))")
+# Capitalized words behind a given name that are no surnames.
+_NO_SURNAMES = set("""
+    The And Or But Is Was Has Had Will Of In On At To For From With By As He She It They We You This That When Who
+    Street Road Avenue Square Lane Airport University Institute College School Church Hospital Bridge Station Park
+    River County Island Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February March April May June
+    July August September October November December
+    Und Oder Aber Ist War Hat Der Die Das Den Dem Ein Eine Er Sie Es Wir Ich Im Am Mit Von Für Bei Als Wenn Straße Platz
+    Universität Institut Schule Kirche Montag Dienstag Mittwoch Donnerstag Freitag Samstag Sonntag
+    Et Ou Mais Est Le La Les Un Une Il Elle Ils Elles Nous Vous Je Dans Avec Pour Sur Rue Place Université Lycée
+    El Los Las Una Pero Fue En Con Por Para Calle Plaza Universidad""".split())
 _GIVEN = {n: group for group, names in GIVEN_NAMES.items() for n in names}
-_SIGNS = re.compile("[0-9@]|A[KS]IA")
+_SIGNS = re.compile("[0-9@]|A[KS]IA|:[:A-Fa-f]")
 _REACH = 40  # how far a digit or @ may lie from the ends of the words of an entity
 
 
@@ -157,16 +285,40 @@ def _address(key: bytes, value: str) -> str:
     return ".".join(map(str, permute(key, "address", [int(x) for x in value.split(".")], [256] * 4)))
 
 
+def _ipv6(key: bytes, value: str) -> str:
+    """The network's first group and all zeros stay, so every way to write an address gives the same one."""
+    groups = [m for m in re.finditer("[0-9A-Fa-f]+", value) if int(m[0], 16)][1:]
+    width = 4 if re.search(r"\b0[0-9A-Fa-f]{3}\b", value) else 1
+    # Groups from 1 to 65,535 as two digits each, since a single digit would only be shifted.
+    moved = permute(key, "ipv6", [d for m in groups for d in divmod(int(m[0], 16) - 1, 255)], [257, 255] * len(groups))
+    for match, high, low in reversed(list(zip(groups, moved[::2], moved[1::2]))):
+        digits = f"{high * 255 + low + 1:0{width}x}"
+        value = value[:match.start()] + (digits.upper() if re.search("[A-F]", value) else digits) + value[match.end():]
+    return value
+
+
+def _iban(key: bytes, value: str) -> str:
+    """Another account of the country; the check digits are right if they were before."""
+    out = _characters(key, "iban", value, range(4, len(value)))
+    if _account_checks(value):
+        return f"{out[:2]}{98 - _account_remainder(out[:2] + '00' + out[4:]):02}{out[4:]}"
+    while _account_checks(out):
+        out = _characters(key, "iban", out, range(4, len(out)))
+    return out
+
+
+_CIPHERS = {"address": _address, "ipv6": _ipv6, "iban": _iban}
+
+
 def surrogate(key: bytes, kind: str, value: str) -> str:
     """The replacement of an entity; the same for the same key, kind and value, whatever the document."""
     rule = _BY_NAME[kind]
     start, end = rule.kept(value)
     shape, out = rule.invariant(value), value
-    unassigned = _UNASSIGNED.search(value) if kind == "phone" else None
-    fixed = range(*unassigned.span()) if unassigned else range(0)
+    fixed = _unassigned(value) if kind == "phone" else range(0)
     while True:
         free = range(start, len(out) - end)
-        out = _address(key, out) if kind == "address" else _characters(key, kind, out, free, fixed)
+        out = _CIPHERS[kind](key, out) if kind in _CIPHERS else _characters(key, kind, out, free, fixed)
         if rule.kept(out) == (start, end) and rule.invariant(out) == shape:
             return out
 
@@ -176,6 +328,8 @@ def name_surrogate(key: bytes, part: str) -> str:
     if part in _GIVEN:  # the next one in an order that only the key tells
         order = sorted(GIVEN_NAMES[_GIVEN[part]], key=lambda n: hashlib.blake2b(n.encode(), key=key[:64]).digest())
         return order[order.index(part) - 1]
+    if part.isupper() and part.capitalize() in _GIVEN:
+        return name_surrogate(key, part.capitalize()).upper()
     out = part
     while True:
         out = _characters(key, "name", out, range(len(out)))
@@ -202,6 +356,18 @@ def _near_signs(text: str) -> Iterator[tuple[int, int]]:
         yield start, len(text) if end < 0 else end
 
 
+def _name_parts(text: str) -> set[str]:
+    """Given names and surnames of the persons that a text names by a form of address or in full."""
+    titled = _NAMES.finditer(text) if any(t in text for t in TITLES) else ()
+    parts = {p for m in titled for p in re.split("[ -]", m[1])}
+    for match in _FULL_NAMES.finditer(text):
+        if match[1] in _GIVEN or match[1].isupper() and match[1].capitalize() in _GIVEN:
+            surnames = re.split("[ -]", match[2])
+            if surnames[0].capitalize() not in _NO_SURNAMES:
+                parts.update(match[0].split("-"), (s for s in surnames if s.capitalize() not in _NO_SURNAMES))
+    return parts
+
+
 def replace_entities(key: bytes, text: str) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with surrogates, and ``(kind, start, end)`` of each entity in the original text."""
     found: list[tuple[int, int, str, str]] = []
@@ -209,9 +375,8 @@ def replace_entities(key: bytes, text: str) -> tuple[str, list[tuple[str, int, i
         for match in _WITH_DIGITS.finditer(text, start, end):
             if _BY_NAME[match.lastgroup].valid(match[0]):
                 found.append((match.start(), match.end(), match.lastgroup, surrogate(key, match.lastgroup, match[0])))
-    titled = _NAMES.finditer(text) if any(t in text for t in TITLES) else ()
-    parts = {p for m in titled for p in re.split("[ -]", m[2])}
-    if parts:  # later mentions without the form of address are the same person
+    parts = _name_parts(text)
+    if parts:  # later mentions of a part of the name are the same person
         for match in re.finditer(rf"\b(?:{'|'.join(sorted(map(re.escape, parts), key=len, reverse=True))})\b", text):
             if not any(a < match.end() and match.start() < b for a, b, _, _ in found):
                 found.append((match.start(), match.end(), "name", name_surrogate(key, match[0])))

@@ -148,6 +148,59 @@ def test_surrogates_keep_type_distinctness_and_mentions():
     assert surrogates.replace_entities(key, "Licensed under version 2.0 of 1999.") == ("Licensed under version 2.0 of 1999.", [])
 
 
+# All made up for the tests, or reserved for examples.
+@pytest.mark.parametrize("kind, value", [
+    *(("phone", v) for v in (
+        "+49 30 1234567", "+33 6 12 34 56 78", "+34 612 345 678", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+13195551345",
+        "0049 30 1234567", "030 1234567", "06 12 34 56 78", "612 34 56 78")),
+    *(("iban", v) for v in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR1420041010050500013M02606",
+                            "DE88 3704 0044 0532 0130 00")),
+    *(("ipv6", v) for v in ("2001:db8:85a3::8a2e:370:7334", "2001:0db8:85a3:0000:0000:8a2e:0370:7334", "fe80::1")),
+    *(("card", v) for v in ("2223003122003222", "2223 0031 2200 3222", "3782 822463 10005")),
+])
+def test_surrogates_cover_international_formats(kind, value):
+    key = b"key of the tests"
+    new, found = surrogates.replace_entities(key, f"Ask {value}, please.")
+    assert found == [(kind, 4, 4 + len(value))] and value not in new
+    # A surrogate is an entity of the same kind, with a right check digit if the original has one.
+    other = new[4:-len(", please.")]
+    assert surrogates.surrogate(key, kind, value) == other
+    if kind == "iban":
+        assert surrogates._account_checks(other) == surrogates._account_checks(value)
+    if kind == "card":
+        assert surrogates._luhn(other) == 0 and other[0] == value[0]
+
+
+def test_one_number_has_one_surrogate_in_every_format():
+    def digits(text):
+        return re.sub(r"\D", "", surrogates.replace_entities(b"key of the tests", text)[0])
+
+    # Made-up numbers.
+    assert digits("+44 20 7946 0958") == digits("+442079460958") == "44" + digits("020 7946 0958")[1:]
+    assert digits("+13195551345") == digits("+1 (319) 555-1345") == "1" + digits("319-555-1345")
+
+
+@pytest.mark.parametrize("text, names", [  # made-up persons
+    ("Then Anna Smith left. Smith was late.", ["Anna", "Smith", "Smith"]), ("Jürgen Groß kam.", ["Jürgen", "Groß"]),
+    ("Ayer José García López habló.", ["José", "García", "López"]), ("Jean-Pierre Dupont est là.", ["Jean", "Pierre", "Dupont"]),
+    ("We met Hans van der Berg and JOHN F. MILLER.", ["Hans", "Berg", "JOHN", "MILLER"]), ("Herr Dr. Müller", ["Müller"]),
+])
+def test_names_are_found_without_a_title(text, names):
+    new, found = surrogates.replace_entities(b"key of the tests", text)
+    assert [text[a:b] for _, a, b in found] == names and not any(re.search(rf"\b{n}\b", new) for n in names)
+
+
+@pytest.mark.parametrize("text", ["01.02.2019 12:30:45", "+49.1234567 degrees", "+200 000 000 people", "ISBN 0306406152", "a[1::2]",
+                                  "std::vector", "612 345 000", "2312251430591234", "0054994038693466", "Martin Street"])
+def test_numbers_and_places_are_no_personal_data(text):
+    assert surrogates.replace_entities(b"key of the tests", text) == (text, [])
+
+
+def test_given_names_stand_in_one_list():
+    names = [n for group in surrogates.GIVEN_NAMES.values() for n in group]
+    assert len(names) == len(set(names))
+
+
 def test_pseudonymize_leaves_clean_rows(documents):
     texts = texts_of(documents)
     for r in surrogates.pseudonymize(documents, "key").collect():
