@@ -25,7 +25,6 @@ CHOICE = 4
 RUN_ROUNDS = 4  # every so many rounds names runs
 SKIPPED = 4  # rounds whose symbols are still too short to tell passages apart
 CACHE_WORDS = 500_000
-PLACE_BITS = 26  # of a 64-bit number, for a word's place; the rest holds the document's id
 BLOCK_WORDS = 1 << 18  # words of several documents that are rewritten at once
 
 _M1, _M2, _M3 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -198,11 +197,11 @@ def _representatives(documents: DataFrame, window: int) -> DataFrame:
 
 
 def _candidates(documents: DataFrame, window: int) -> DataFrame:
-    """``(hash, at, known)`` for the windows of ``documents`` that their ``symbols`` represent.
+    """``(hash, doc_id, place)`` for the windows of ``documents`` that their ``symbols`` represent.
 
-    ``at`` holds the document in its high bits and the window's first word in the low ``PLACE_BITS``.
-    A window that a lesser document of the same task holds too is ``known`` to be a repeat, and its hash
-    is altered so that it meets no other; so each hash has one document a task at most.
+    ``place`` is the window's first word. A window that a lesser document of the same task holds too is
+    known to be a repeat: all bits of its ``place`` are inverted, which makes it negative, and its hash is
+    altered so that it meets no other; so each hash has one document a task at most.
     """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,9 +221,10 @@ def _candidates(documents: DataFrame, window: int) -> DataFrame:
         known = found[:, 1] > least
         own = (_mix(found[:, 1].astype(np.uint64) * _M1 + found[:, 2].astype(np.uint64))).view(np.int64)
         yield from _slices({"hash": pa.array(np.where(known, own, found[:, 0])),
-                            "at": pa.array(found[:, 1] << PLACE_BITS | found[:, 2]), "known": pa.array(known)})
+                            "doc_id": pa.array(found[:, 1].copy()),
+                            "place": pa.array(np.where(known, ~found[:, 2], found[:, 2]).astype("i4"))})
 
-    return documents.mapInArrow(match, "hash bigint, at bigint, known boolean")
+    return documents.mapInArrow(match, "hash bigint, doc_id bigint, place int")
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -239,10 +239,8 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
               .groupBy("doc_id").agg(F.collect_list("symbol").alias("symbols")))
     # A left join like the one that cuts the texts, so that one shuffle of the texts serves both.
     found = _candidates(texts.join(shared, "doc_id", "left").select("doc_id", "text", "symbols"), window)
-    doc = F.shiftright("at", PLACE_BITS)
-    return (found.withColumn("least", F.min(doc).over(by_hash)).where(F.col("known") | (F.col("least") < doc))
-            .groupBy(doc.alias("doc_id"))
-            .agg(F.collect_list(F.col("at").bitwiseAND((1 << PLACE_BITS) - 1).cast("int")).alias("places")))
+    return (found.withColumn("least", F.min("doc_id").over(by_hash)).where("place < 0 or least < doc_id")
+            .groupBy("doc_id").agg(F.collect_list(F.expr("if(place < 0, ~place, place)")).alias("places")))
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -251,8 +249,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     Words are runs of anything but ASCII white space. A word goes if it lies in a run of ``window`` words
     that also occurs in a document with a smaller ``doc_id``; occurrences are judged on the input, not on
     what is left of it. ``kept`` holds the other words, joined by single spaces. A NULL or short text
-    loses nothing. ``doc_id`` must be distinct and below 2 ** 37, a text
-    below 2 ** 26 words. Columns other than ``doc_id`` and ``text`` aren't read.
+    loses nothing. ``doc_id`` must be distinct; any 64-bit integer will do. Columns other than ``doc_id``
+    and ``text`` aren't read.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
 

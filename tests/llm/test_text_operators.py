@@ -104,6 +104,16 @@ def test_repeats_are_removed_as_by_brute_force(documents):
     assert {r[0]: tuple(r)[1:] for r in repeats.remove_repeats(documents).collect()} == want
 
 
+def test_repeats_are_found_under_ids_of_any_size(spark):
+    passage, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    # 2 ** 37 and more, as the ids that Spark gives to the rows of many partitions; the last two differ by 2 ** 38.
+    rows = [(5, passage), (2**37 + 1, "x " + passage), (2**38 + 5, other), (2**62, passage + " y"), (2**62 + 2**38, other)]
+    for parts in (1, 5):
+        found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)).collect()
+        assert {r["doc_id"]: r["kept"] for r in found} == {
+            5: passage, 2**37 + 1: "x", 2**38 + 5: other, 2**62: "y", 2**62 + 2**38: ""}
+
+
 def test_mix_meets_its_targets(documents):
     rows = mixing.mixing_plan(documents).collect()
     sizes, taken = {}, {}
