@@ -192,7 +192,15 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest ``doc_id`` stays."""
-    groups = near_duplicate_groups(documents)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    """The documents without near copies: of each group the row with the smallest ``doc_id`` stays.
+
+    Rows are told apart by a key of their own, stored with them. So of repeated rows one stays, and rows
+    without a ``doc_id`` are compared like any other; one of them stays if its group has no ``doc_id``.
+    """
+    rows = pin(add_fingerprint(documents, out="_fingerprint").withColumn("_row", F.monotonically_increasing_id()))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    values = pin(rows.groupBy("_fingerprint").agg(first.alias("first")).withColumn("node", F.col("first._row")))
+    found = smallest_reachable(near_links(values.select(F.col("_fingerprint").alias("value"), "node")))
+    kept = (values.join(found, "node", "left").groupBy(F.coalesce("component", "node"))
+            .agg(F.min("first").alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*documents.columns)

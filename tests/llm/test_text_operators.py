@@ -82,6 +82,15 @@ def test_near_duplicate_groups_equal_all_pairs(spark, documents):
     assert got == {i: (f"{prints[i]:016x}", group[i]) for i in prints}
 
 
+def test_one_row_of_each_group_stays(spark):
+    texts = {c: " ".join(f"{c}{i}" for i in range(40)) for c in "abcde"}
+    rows = [(1, "a"), (1, "a"), (1, "a"), (None, "b"), (None, "c"), (None, "c"), (7, "d"), (3, "d"), (None, "d"), (4, "e")]
+    df = spark.createDataFrame([(i, texts[c], c) for i, c in rows], "doc_id long, text string, name string").repartition(3)
+    kept = simhash.keep_one_of_each_group(df)
+    assert kept.columns == df.columns
+    assert sorted((r["name"], r["doc_id"]) for r in kept.collect()) == [("a", 1), ("b", None), ("c", None), ("d", 3), ("e", 4)]
+
+
 def test_links_hold_chains_together(spark):
     # Each value differs from the next in two bits, so the first and the last are far apart.
     values = [(1 << 2 * n) - 1 for n in range(31)]
