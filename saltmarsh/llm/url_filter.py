@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 SIZES = (3, 4, 5)  # characters in an n-gram
 FEATURES = 1 << 16
-PENALTY = 1e-3
+PENALTY = 1e-6
 MAX_TRAINING_ROWS = 100_000
 
 # Numbers are all alike, and signs of the path are marked, so that a word counts apart in host and path.
@@ -77,7 +77,7 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineMod
         SQLTransformer(statement=f"SELECT *, concat({', '.join(g.getOutputCol() for g in grams)}) AS grams FROM __THIS__"),
         HashingTF(inputCol="grams", outputCol="counts", numFeatures=FEATURES, binary=True),
         Normalizer(inputCol="counts", outputCol="features"),
-        LogisticRegression(labelCol="unwanted", regParam=PENALTY, maxIter=50),
+        LogisticRegression(labelCol="unwanted", regParam=PENALTY, maxIter=50, standardization=False),
     ]).fit(rows)
 
 
