@@ -210,28 +210,35 @@ def _flagged_readings(wh: Warehouse, condition, ind_type: str) -> DataFrame:
     )
 
 
+def indicator_rows(wh: Warehouse, max_pct: float = 75) -> DataFrame:
+    """Oxygen readings at or below ``max_pct`` percent saturation, keyed by location and unit, without ids."""
+    cond = (F.col("var_name") == OXYGEN) & (F.col("u_name") == PERCENT) & (F.col("mes_value") <= F.lit(max_pct))
+    return _flagged_readings(wh, cond, "below avg DO")
+
+
 def low_oxygen_indicators(wh: Warehouse, max_pct: float = 75) -> tuple[DataFrame, int]:
-    """Oxygen readings at or below ``max_pct`` percent saturation, keyed by location and unit.
+    """:func:`indicator_rows` numbered, with their count (the largest id).
 
-    Returns the numbered indicators and their count (the largest id).
+    Numbering sorts and stores the rows; where no ids are needed, use the rows themselves.
     """
-    cond = (F.col("var_name") == OXYGEN) & (F.col("u_name") == PERCENT) & (F.col("mes_value") <= F.lit(max_pct))
-    rows = _flagged_readings(wh, cond, "below avg DO")
-    return dense_ids(rows, "ind_id", INDICATOR_ORDER)
+    return dense_ids(indicator_rows(wh, max_pct), "ind_id", INDICATOR_ORDER)
 
 
-def hypoxia_alerts(wh: Warehouse, after_id: int, max_pct: float = 27, max_mg_l: float = 3) -> tuple[DataFrame, int]:
-    """Algae-bloom alerts: oxygen at or below ``max_pct`` percent or ``max_mg_l`` mg/L.
+def alert_rows(wh: Warehouse, max_pct: float = 27, max_mg_l: float = 3) -> DataFrame:
+    """Algae-bloom alerts without ids: oxygen at or below ``max_pct`` percent or ``max_mg_l`` mg/L.
 
-    The two conditions are disjoint, so one OR filter replaces the union of two scans. Ids continue
-    after ``after_id``, the largest indicator id.
+    The two conditions are disjoint, so one OR filter replaces the union of two scans.
     """
     value = F.col("mes_value")
     cond = (F.col("var_name") == OXYGEN) & (
         ((F.col("u_name") == PERCENT) & (value <= F.lit(max_pct))) | ((F.col("u_name") == MG_L) & (value <= F.lit(max_mg_l)))
     )
-    rows = _flagged_readings(wh, cond, "hypoxia").withColumn("al_type", F.lit("algae bloom"))
-    return dense_ids(rows, "ind_id", INDICATOR_ORDER, start=after_id + 1)
+    return _flagged_readings(wh, cond, "hypoxia").withColumn("al_type", F.lit("algae bloom"))
+
+
+def hypoxia_alerts(wh: Warehouse, after_id: int, max_pct: float = 27, max_mg_l: float = 3) -> tuple[DataFrame, int]:
+    """:func:`alert_rows` numbered after ``after_id``, the largest indicator id, with their count."""
+    return dense_ids(alert_rows(wh, max_pct, max_mg_l), "ind_id", INDICATOR_ORDER, start=after_id + 1)
 
 
 def indicators(indicant: DataFrame, alert: DataFrame, only: bool = False) -> DataFrame:

@@ -18,7 +18,8 @@ coordinates therefore multiply rows; :func:`..integrity.load_reconciliation` mea
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -133,9 +134,9 @@ def readings_validation_report(raw: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Dimension sources: every dimension is built from the distinct values of a few raw columns. One
-# GROUPING SETS aggregate collects all of them in a single scan of the readings; partial aggregation
-# shrinks each task's rows to its distinct values before the (small) shuffle.
+# Dimension sources: every dimension is built from the distinct values of a few raw columns. The readings are
+# first reduced to their distinct combinations of these columns, a table that grows with deployments and
+# sensors rather than with readings. One GROUPING SETS aggregate of that table then feeds every dimension.
 
 DIMENSION_SOURCES = {
     "waterbody": ["waterbody"],
@@ -166,21 +167,33 @@ _NEEDS = {
     "sensor": ["model", "sensor"],
 }
 
-_HARVEST_COLUMNS = ["waterbody", "station", "lease", "latitude", "longitude", "deployment_period", "sensor",
-                    "depth", "variable", "units", "mooring", "model"]
+COMBINATION_COLUMNS = ["waterbody", "station", "lease", "latitude", "longitude", "deployment_period", "sensor",
+                       "depth", "variable", "units", "mooring"]
+
+
+def reading_combinations(raw: DataFrame, columns: list[str] = COMBINATION_COLUMNS) -> DataFrame:
+    """Distinct combinations of the raw columns behind the dimensions, with their number of readings."""
+    return raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
 
 
 class DimensionSources:
-    """Distinct values of the raw columns behind each dimension, gathered in one pass and pinned."""
+    """Distinct values of the raw columns behind each dimension, gathered in one pass and stored.
+
+    Give ``combinations``, as :func:`reading_combinations` returns them, where they are known already.
+    """
 
-    def __init__(self, raw: DataFrame, names: list[str] | None = None):
+    def __init__(self, raw: DataFrame | None, names: list[str] | None = None, combinations: DataFrame | None = None):
         wanted = sorted({n for name in (names or list(_NEEDS)) for n in _NEEDS[name]})
         self.sets = {n: DIMENSION_SOURCES[n] for n in wanted}
-        src = raw.select(*_HARVEST_COLUMNS[:-1], F.split_part(F.col("sensor"), F.lit("-"), F.lit(1)).alias("model"))
-        used = [c for c in _HARVEST_COLUMNS if any(c in cols for cols in self.sets.values())]
+        used = [c for c in [*COMBINATION_COLUMNS, "model"] if any(c in cols for cols in self.sets.values())]
+        columns = [c for c in COMBINATION_COLUMNS if c in used or c == "sensor" and "model" in used]
+        self.combinations = pin(reading_combinations(raw, columns)) if combinations is None else combinations
         self._used = used
-        harvested = src.groupingSets([cols for cols in self.sets.values()], *used).agg(
-            F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_rows")
+        source = self.combinations
+        if "model" in used:
+            source = source.withColumn("model", F.split_part(F.col("sensor"), F.lit("-"), F.lit(1)))
+        harvested = source.groupingSets([cols for cols in self.sets.values()], *used).agg(
+            F.grouping_id().alias("_gid"), F.sum("_rows").alias("_rows")
         )
         self.table = pin(harvested)
         counts = {r["_gid"]: r["count"] for r in self.table.groupBy("_gid").count().collect()}
@@ -261,7 +274,12 @@ def depth_dim(src: DimensionSources) -> tuple[DataFrame, int]:
     Depths are deduplicated at full precision and only then rounded, so 1.004 and 1.000 give two rows
     that both store 1.00; numbering follows the raw depth.
     """
-    numbered, n = dense_ids(src.values("depth"), "dpt_id", ["depth"], id_type="int", known_rows=src.counts["depth"])
+    return number_depths(src.values("depth"), src.counts["depth"])
+
+
+def number_depths(depths: DataFrame, rows: int, start: int = 1) -> tuple[DataFrame, int]:
+    """Dimension rows of distinct raw depths, numbered from ``start``."""
+    numbered, n = dense_ids(depths, "dpt_id", ["depth"], start=start, id_type="int", known_rows=rows)
     return numbered.select("dpt_id", round_half_up("depth", 2, "decimal(8,2)").alias("dpt_value_mt")), n
 
 
@@ -442,6 +460,8 @@ class Warehouse:
     rows: dict = field(default_factory=dict)
     _numbered: DataFrame | None = None
     derived: dict = field(default_factory=dict)
+    readings: DataFrame | None = None  # what the facts are made from, and how, unless they are stored
+    facts: Callable[[DataFrame], DataFrame] | None = None
 
     @cached_property
     def measurement(self) -> DataFrame:
@@ -481,7 +501,11 @@ def build_warehouse(raw: DataFrame, sources: DimensionSources | None = None) ->
     location, n_lc = location_dim(src, station, n_st)
     deployment, n_dpl = deployment_dim(src, location, n_lc, mooring, n_mo)
     sensor = sensor_dim(src, model, n_m)
-    rows = fact_rows(raw, period_dates(src), deployment, n_dpl, location, n_lc, variable, n_var, unit, n_u, depth, n_dpt)
+    periods = period_dates(src)
+
+    def facts(readings: DataFrame) -> DataFrame:
+        return fact_rows(readings, periods, deployment, n_dpl, location, n_lc, variable, n_var, unit, n_u, depth, n_dpt)
+
     counts = {
         "waterbody": n_wb,
         "mooring": n_mo,
@@ -507,11 +531,35 @@ def build_warehouse(raw: DataFrame, sources: DimensionSources | None = None) ->
         variable=variable,
         unit=unit,
         depth=depth,
-        measurement_rows=rows,
+        measurement_rows=facts(raw),
         rows=counts,
+        readings=raw,
+        facts=facts,
     )
 
 
+def narrowed(wh: Warehouse, waterbodies: list[str], variable: str) -> Warehouse:
+    """The warehouse with only those facts that can belong to some waterbodies and one variable.
+
+    The names are turned into conditions that the scan of the facts' source can check by itself. A reading finds its
+    place by coordinates, not by its own waterbody, so on raw readings the waterbodies become the rectangle around
+    their locations; on stored facts they become the range of their deployments' keys. Facts of other waterbodies may
+    remain, so the result still has to be filtered by name.
+    """
+    places = (wh.waterbody.where(F.col("wb_name").isin(waterbodies)).join(wh.station, F.col("wb_id") == F.col("wb_id_fk"))
+              .join(wh.location, F.col("st_id") == F.col("st_id_fk")))
+    if wh.facts is None:
+        deployments = places.join(wh.deployment, F.col("lc_id") == F.col("lc_id_fk")).agg(F.min("dpl_id"), F.max("dpl_id")).first()
+        kinds = [r[0] for r in wh.variable.where(F.col("var_name") == variable).select("var_id").collect()]  # names are unique
+        rows = wh.measurement_rows.where(F.col("dpl_id_fk").between(*map(F.lit, deployments)) & F.col("var_id_fk").isin(kinds))
+    else:
+        south, north, west, east = map(F.lit, places.agg(F.min("lc_latitude"), F.max("lc_latitude"), F.min("lc_longitude"),
+                                                        F.max("lc_longitude")).first())
+        rows = wh.facts(wh.readings.where((F.col("variable") == variable) & F.col("latitude").between(south, north)
+                                          & F.col("longitude").between(west, east)))
+    return replace(wh, measurement_rows=rows, _numbered=None)
+
+
 WAREHOUSE_TABLES = [
     "waterbody",
     "station",

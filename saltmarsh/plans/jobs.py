@@ -7,12 +7,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import integrity, posts, reports, roster, sentiment
+from ..operators import increments, integrity, posts, reports, roster, sentiment
 from ..operators import warehouse as wh_ops
 from ..session import table_path
+from ..sources.loads import counted_loads, loaded_table, publish_load
 from ..sources.readers import read_readings, read_table
 from ..sources.schemas import ALL_READINGS_COLUMNS
 from ..sources.writers import TableWrite, ensure_layers, materialize_snapshot, publish_tables, write_text_table
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 POSTS_LAYER = {"posts_layer": "Scored comments and weighted term lists"}
 ROSTER_LAYER = {"roster_layer": "Account manifests derived from staff rosters"}
 SNAPSHOT_TABLE = "destination_layer.all_readings_snapshot"
+SNAPSHOT_PARTITIONS = "destination_layer.all_readings_by_waterbody"
 
 
 class ValidationError(RuntimeError):
@@ -46,11 +48,6 @@ def _count_tables(spark: SparkSession, names: dict[str, str]) -> DataFrame:
     return out
 
 
-def _warehouse_tables(wh: wh_ops.Warehouse) -> dict[str, TableWrite]:
-    return {"transformed_layer.readings_cleansed": TableWrite(wh.cleansed)} | {
-        f"destination_layer.{name}": TableWrite(wh.table(name)) for name in wh_ops.WAREHOUSE_TABLES}
-
-
 def store_cleansed_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleansed layer of the folder's readings as a table and return its rows."""
     ensure_layers(spark)
@@ -66,21 +63,35 @@ class WarehouseLoad:
     foreign_key_violations: DataFrame
 
 
-def load_warehouse(spark: SparkSession, raw: DataFrame, root: str | None = None) -> WarehouseLoad:
-    """Cleanse and normalize raw readings and publish the raw, cleansed and warehouse layers.
+RAW_TABLE = "source_layer.readings_raw"
+CLEANSED_TABLE = "transformed_layer.readings_cleansed"
+COMBINATIONS_TABLE = "transformed_layer.reading_combinations"
+
+
+def _qualified(name: str) -> str:
+    return f"destination_layer.{name}"
 
-    Validation runs first, so unparsable readings stop the job before anything is written. All tables
-    are written to new version folders before any catalog name is switched.
+
+def store_warehouse(spark: SparkSession, raw: DataFrame, root: str | None = None, note: str | None = None) -> None:
+    """Cleanse and normalize raw readings and publish the raw, cleansed and warehouse layers at once.
+
+    Validation runs first, so unparsable readings stop the job before anything is written. ``note`` names
+    the export that the tables were made from.
     """
     sources = wh_ops.DimensionSources(raw)
     _check_readings(sources.validation_report())
     ensure_layers(spark)
     wh = wh_ops.build_warehouse(raw, sources)
-    publish_tables(spark, {"source_layer.readings_raw": TableWrite(raw)} | _warehouse_tables(wh), root)
-    labels = {"readings_raw": "source_layer.readings_raw", "readings_cleansed": "transformed_layer.readings_cleansed"}
-    labels.update({n: f"destination_layer.{n}" for n in wh_ops.WAREHOUSE_TABLES})
+    tables = {RAW_TABLE: raw, CLEANSED_TABLE: wh.cleansed, COMBINATIONS_TABLE: sources.combinations}
+    publish_load(spark, tables | {_qualified(n): wh.table(n) for n in wh_ops.WAREHOUSE_TABLES}, note=note, root=root, fresh=True)
+
+
+def load_warehouse(spark: SparkSession, raw: DataFrame, root: str | None = None, note: str | None = None) -> WarehouseLoad:
+    """Store the warehouse of raw readings (see :func:`store_warehouse`), with its row counts and key reports."""
+    store_warehouse(spark, raw, root, note)
     stored = stored_warehouse(spark)
     indicant, _ = reports.low_oxygen_indicators(stored)
+    labels = {"readings_raw": RAW_TABLE, "readings_cleansed": CLEANSED_TABLE} | {n: _qualified(n) for n in wh_ops.WAREHOUSE_TABLES}
     return WarehouseLoad(
         counts=_count_tables(spark, labels),
         primary_key_violations=integrity.primary_key_violations(stored),
@@ -90,9 +101,58 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, root: str | None = None)
 
 def stored_warehouse(spark: SparkSession) -> wh_ops.Warehouse:
     """The published warehouse tables as a :class:`Warehouse`."""
-    tables = {n: spark.table(f"destination_layer.{n}") for n in wh_ops.WAREHOUSE_TABLES}
-    tables["cleansed"] = spark.table("transformed_layer.readings_cleansed")
-    return wh_ops.warehouse_from_tables(tables)
+    loads = counted_loads(spark).tables
+    tables = {n: loaded_table(spark, _qualified(n), loads[_qualified(n)]) for n in wh_ops.WAREHOUSE_TABLES}
+    return wh_ops.warehouse_from_tables(tables | {"cleansed": loaded_table(spark, CLEANSED_TABLE, loads[CLEANSED_TABLE])})
+
+
+def warehouse_of(spark: SparkSession, folder: str) -> wh_ops.Warehouse:
+    """The stored warehouse, loaded anew unless it holds just what a full load of the folder's readings stores."""
+    note = f"export {input_version(spark, folder)}"
+    if list(counted_loads(spark).notes.values()) != [note]:
+        store_warehouse(spark, read_readings(spark, folder), note=note)
+    return stored_warehouse(spark)
+
+
+def append_readings(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Add a batch of raw readings to the stored warehouse; returns the rows that the all-readings view gains.
+
+    Afterwards every table equals one loaded from all readings together, apart from generated keys. Stored
+    rows and their keys stay as they are; only new rows are written. A batch is known by its rows, in any order:
+    one that was added before adds nothing, and neither does an empty one. A batch that fails cleansing, or a job
+    that stops half way, leaves the warehouse as it was, so the batch can simply be added again.
+    """
+    loads, before = counted_loads(spark), stored_warehouse(spark)
+    rows, digest = batch.agg(F.count("*"), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
+    note = f"batch {rows}:{digest}"
+    if not rows or loads.made_from(note):
+        return reports.all_readings(before).limit(0)
+    sources = wh_ops.DimensionSources(batch)
+    _check_readings(sources.validation_report())
+    stored = {name: loaded_table(spark, name, loads.tables[name]) for name in (RAW_TABLE, COMBINATIONS_TABLE)}
+    gained = increments.increment(before, stored[RAW_TABLE], stored[COMBINATIONS_TABLE], batch, sources)
+    added = {RAW_TABLE: batch, CLEANSED_TABLE: wh_ops.cleanse_readings(batch), COMBINATIONS_TABLE: gained.combinations}
+    load = publish_load(spark, {}, added | {_qualified(n): df for n, df in gained.rows.items()}, note=note)
+
+    after = stored_warehouse(spark)
+    facts = loaded_table(spark, _qualified("measurement"), [load])
+    view = reports.all_readings(increments.with_rows(after, measurement_rows=facts))
+    models = increments.repeated_sensors(before, loaded_table(spark, _qualified("sensor"), [load]))
+    if models.isEmpty():
+        return view
+    return view.unionByName(reports.all_readings(
+        increments.with_rows(after, measurement_rows=before.measurement_rows, sensor=models)))
+
+
+def warehouse_append_readings(spark: SparkSession, folder: str, since: str = "2023-01-01 00:00:00") -> DataFrame:
+    """Load the folder's readings from before ``since``, then add the others as one batch.
+
+    Returns the rows that the batch adds to the all-readings view. Readings without a time belong to the batch.
+    """
+    raw = read_readings(spark, folder)
+    earlier = F.coalesce(F.col("timestamp") < F.lit(since).cast("timestamp_ntz"), F.lit(False))
+    store_warehouse(spark, raw.where(earlier))
+    return append_readings(spark, raw.where(~earlier))
 
 
 def sensor_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +160,7 @@ def sensor_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
 
     Both key reports are stored in full beside the warehouse; only their totals are logged.
     """
-    result = load_warehouse(spark, read_readings(spark, folder))
+    result = load_warehouse(spark, read_readings(spark, folder), note=f"export {input_version(spark, folder)}")
     publish_tables(spark, {
         "destination_layer.primary_key_violations": TableWrite(result.primary_key_violations),
         "destination_layer.foreign_key_violations": TableWrite(result.foreign_key_violations),
@@ -187,48 +247,44 @@ def publish_report_views(spark: SparkSession, folder: str) -> DataFrame:
                                               columns[F.col("table_name")].alias("column_names"), "row_count")
 
 
-def oxygen_alerts(spark: SparkSession, wh: wh_ops.Warehouse, root: str | None = None) -> DataFrame:
-    """Derive and store indicators and alerts, publish the reporting views, return both.
+def oxygen_alerts(spark: SparkSession) -> DataFrame:
+    """Derive and store the indicators and alerts of the stored warehouse, publish the reporting views, return both.
 
-    The warehouse is stored with them, so that their keys always fit its locations and units. All
-    tables are replaced on a rerun.
+    Both tables are replaced at once, and a rerun replaces them again.
     """
+    wh = stored_warehouse(spark)
     indicant, n_ind = reports.low_oxygen_indicators(wh)
     alert, _ = reports.hypoxia_alerts(wh, after_id=n_ind)
-    ensure_layers(spark)
-    publish_tables(
-        spark,
-        _warehouse_tables(wh)
-        | {"destination_layer.indicant": TableWrite(indicant), "destination_layer.alert": TableWrite(alert)},
-        root,
-    )
-    stored_alert = spark.table("destination_layer.alert")
+    load = publish_load(spark, {_qualified("indicant"): indicant, _qualified("alert"): alert})
     publish_views(spark)
-    stored_ind = spark.table("destination_layer.indicant").withColumn("al_type", F.lit(None).cast("string"))
-    return stored_ind.unionByName(stored_alert)
+    stored = loaded_table(spark, _qualified("indicant"), [load]).withColumn("al_type", F.lit(None).cast("string"))
+    return stored.unionByName(loaded_table(spark, _qualified("alert"), [load]))
 
 
 def oxygen_alert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Indicators (al_type NULL) and algae-bloom alerts of the folder's readings, stored and returned."""
-    return oxygen_alerts(spark, wh_ops.build_warehouse(read_readings(spark, folder)))
+    warehouse_of(spark, folder)
+    return oxygen_alerts(spark)
 
 
 def refresh_snapshot(spark: SparkSession, wh: wh_ops.Warehouse, source: str = "", root: str | None = None) -> DataFrame:
-    """Materialize the all-readings view, partitioned by waterbody and sorted by variable and time.
+    """Materialize the all-readings view, partitioned by waterbody name and sorted by variable and time.
 
-    The partition key marks every name, so that an empty name isn't taken for a missing one.
+    Partition folders can't tell an empty name from a missing one, so a second partition column marks empty names.
+    The snapshot is a view that puts the two together again; a filter on its ``wb_name`` still reads only the
+    partitions of that name.
     """
     ensure_layers(spark)
-    rows = reports.all_readings(wh).withColumn("wb_key", _waterbody_key(F.col("wb_name")))
-    materialize_snapshot(spark, rows, SNAPSHOT_TABLE, ("wb_key",), ("var_name", "mes_timestamp"), root)
-    spark.sql(f"ALTER TABLE {SNAPSHOT_TABLE} SET TBLPROPERTIES ('source' = '{source}')")
+    name = F.col("wb_name")
+    rows = reports.all_readings(wh).withColumn("wb_name_empty", F.coalesce((name == "").cast("int"), F.lit(0)))
+    materialize_snapshot(spark, rows, SNAPSHOT_PARTITIONS, ("wb_name", "wb_name_empty"), ("var_name", "mes_timestamp"), root)
+    spark.sql(f"ALTER TABLE {SNAPSHOT_PARTITIONS} SET TBLPROPERTIES ('source' = '{source}')")
+    others = ", ".join(c for c in ALL_READINGS_COLUMNS if c != "wb_name")
+    spark.sql(f"CREATE OR REPLACE VIEW {SNAPSHOT_TABLE} AS SELECT CASE WHEN wb_name_empty = 1 THEN '' ELSE wb_name END "
+              f"AS wb_name, {others} FROM {SNAPSHOT_PARTITIONS}")
     return snapshot_table(spark)
 
 
-def _waterbody_key(name: Column) -> Column:
-    return F.concat(F.lit("="), name)
-
-
 def snapshot_table(spark: SparkSession) -> DataFrame:
     """The stored snapshot in the all-readings column order."""
     return spark.table(SNAPSHOT_TABLE).select(*ALL_READINGS_COLUMNS)
@@ -257,18 +313,16 @@ def snapshot_vs_view_equality(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_for(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot of ``folder``'s readings, refreshed if it was built from other files or other contents."""
-    if spark.catalog.tableExists(SNAPSHOT_TABLE):
-        props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {SNAPSHOT_TABLE}").collect()}
+    if spark.catalog.tableExists(SNAPSHOT_PARTITIONS):
+        props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {SNAPSHOT_PARTITIONS}").collect()}
         if props.get("source") == input_version(spark, folder):
-            return spark.table(SNAPSHOT_TABLE)
-    readings_snapshot_refresh(spark, folder)
-    return spark.table(SNAPSHOT_TABLE)
+            return snapshot_table(spark)
+    return readings_snapshot_refresh(spark, folder)
 
 
 def snapshot_waterbody_lookup(spark: SparkSession, folder: str, waterbody: str = "St. Margarets Bay") -> DataFrame:
     """All readings of one waterbody, read from its partition of the snapshot only."""
-    key = _waterbody_key(F.lit(waterbody))
-    return snapshot_for(spark, folder).where(F.col("wb_key") == key).select(*ALL_READINGS_COLUMNS)
+    return snapshot_for(spark, folder).where(F.col("wb_name") == waterbody)
 
 
 @dataclass
@@ -391,29 +445,30 @@ def cascade_delete_station(spark: SparkSession, folder: str, station: str = "Bea
     return out
 
 
-def cascade_update_keys(spark: SparkSession, folder: str, offset: int = 1_000_000) -> DataFrame:
-    """Move every station key into a new key range (``st_id + offset``) and rewrite its references.
+def update_keys(spark: SparkSession, table: str, key_map: DataFrame) -> DataFrame:
+    """Give members of a stored dimension new keys (``old``, ``new``) and rewrite every reference to them.
 
-    Returns, per table and key column, how many rows now carry a moved key, and checks that no
-    relationship lost its parent.
+    The dimension and all tables that refer to it change at once; other tables aren't touched. A map that would
+    give two members one key is refused before anything is written. Returns, per rewritten column, how many
+    rows carry a new key and how many lack their parent, counted in the stored tables.
     """
-    wh = wh_ops.build_warehouse(read_readings(spark, folder))
-    indicant, _ = reports.low_oxygen_indicators(wh)
-    key_map = wh.station.select(F.col("st_id").alias("old"), (F.col("st_id") + F.lit(offset)).alias("new"))
-    moved, moved_ind = integrity.cascade_update(wh, indicant, "station", key_map)
-    parts = [
-        moved.station.agg(F.count(F.when(F.col("st_id") > offset, 1)).alias("n")).select(
-            F.lit("station").alias("table_name"), F.lit("st_id").alias("column_name"), F.col("n").cast("bigint").alias("rewritten_rows")),
-    ]
-    for child in ("lease", "location"):
-        parts.append(moved.table(child).agg(F.count(F.when(F.col("st_id_fk") > offset, 1)).alias("n")).select(
-            F.lit(child).alias("table_name"), F.lit("st_id_fk").alias("column_name"), F.col("n").cast("bigint").alias("rewritten_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    loads, wh = counted_loads(spark), stored_warehouse(spark)
+    name = _qualified("indicant")
+    indicant = loaded_table(spark, name, loads.tables[name]) if name in loads.tables else None
+    columns = integrity.key_columns(table, indicant is not None)
+    integrity.check_key_map(wh.table(table), columns[0][1], key_map)
+    moved, moved_indicant = integrity.cascade_update(wh, indicant, table, key_map)
+    publish_load(spark, {_qualified(t): moved_indicant if t == "indicant" else moved.table(t) for t, _ in columns}, note=f"keys of {table}")
+    tables = counted_loads(spark).tables
+    return integrity.rewritten_keys({t: loaded_table(spark, _qualified(t), tables[_qualified(t)]) for t, _ in columns}, columns, key_map)
 
 
+def cascade_update_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the stored stations of the folder's readings into a new key range, and all references with them."""
+    station = warehouse_of(spark, folder).station
+    shift = F.lit(station.agg(F.max("st_id")).first()[0] or 0)
+    return update_keys(spark, "station", station.select(F.col("st_id").alias("old"), (F.col("st_id") + shift).alias("new")))
+
 
 # ---------------------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect) for the jobs whose returned rows have a fixed definition.
@@ -433,6 +488,11 @@ PUBLISH_REPORT_VIEWS_SQL = " UNION ALL ".join(
         ("bloom_locations", ["wb_name", "st_name", "lc_latitude", "lc_longitude", "alert", "indicant", "value", "alert_time"],
          water.BLOOM_LOCATIONS_SQL)]
 )
+WAREHOUSE_APPEND_READINGS_SQL = f"""
+SELECT * FROM ({water.ALL_READINGS_SQL}) EXCEPT ALL SELECT * FROM (
+  WITH water_readings AS (SELECT * FROM water_readings WHERE "timestamp" < TIMESTAMP '2023-01-01')
+  SELECT * FROM ({water.ALL_READINGS_SQL}))
+"""
 SENSOR_WAREHOUSE_LOAD_SQL = water._with(
     " UNION ALL ".join(
         f"SELECT '{label}' AS table_name, count(*) AS row_count FROM {source}"

@@ -105,18 +105,25 @@ def deployments_per_waterbody(spark: SparkSession, folder: str) -> DataFrame:
     return reports.deployments_per_waterbody(_warehouse(spark, folder))
 
 
+def _readings_of(spark: SparkSession, folder: str, waterbodies: list[str], variable: str) -> DataFrame:
+    """All readings, from a raw scan that skips what can't belong to the waterbodies and the variable."""
+    wh = _warehouse(spark, folder)
+    return reports.all_readings(wh_ops.narrowed(wh, waterbodies, variable))
+
+
 def slice_readings(spark: SparkSession, folder: str, waterbody: str = "St. Margarets Bay",
                    variable: str = "Temperature", year: int = 2018) -> DataFrame:
-    return reports.slice_readings(reports.all_readings(_warehouse(spark, folder)), waterbody, variable, year)
+    return reports.slice_readings(_readings_of(spark, folder, [waterbody], variable), waterbody, variable, year)
 
 
 def avg_by_depth(spark: SparkSession, folder: str, waterbody: str = "St. Margarets Bay",
                  variable: str = "Temperature", year: int = 2018) -> DataFrame:
-    return reports.avg_by_depth(reports.all_readings(_warehouse(spark, folder)), waterbody, variable, year)
+    return reports.avg_by_depth(_readings_of(spark, folder, [waterbody], variable), waterbody, variable, year)
 
 
-def compare_by_depth(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.compare_by_depth(reports.all_readings(_warehouse(spark, folder)))
+def compare_by_depth(spark: SparkSession, folder: str, a: str = "St. Margarets Bay", b: str = "Shad Bay",
+                     variable: str = "Temperature") -> DataFrame:
+    return reports.compare_by_depth(_readings_of(spark, folder, [a, b], variable), a, b, variable)
 
 
 def depth_profiles_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,30 +140,23 @@ def low_oxygen_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def hypoxia_alerts(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder)
-    _, n_ind = reports.low_oxygen_indicators(wh)
-    return reports.hypoxia_alerts(wh, after_id=n_ind)[0]
+    return reports.hypoxia_alerts(wh, after_id=reports.indicator_rows(wh).count())[0]
 
 
-def _indicators_and_alerts(spark: SparkSession, folder: str):
+def indicators_with_alerts(spark: SparkSession, folder: str, only_indicators: bool = False) -> DataFrame:
     wh = _warehouse(spark, folder)
     indicant, n_ind = reports.low_oxygen_indicators(wh)
-    alert, _ = reports.hypoxia_alerts(wh, after_id=n_ind)
-    return wh, indicant, alert
-
-
-def indicators_with_alerts(spark: SparkSession, folder: str, only_indicators: bool = False) -> DataFrame:
-    _, indicant, alert = _indicators_and_alerts(spark, folder)
-    return reports.indicators(indicant, alert, only_indicators)
+    return reports.indicators(indicant, reports.hypoxia_alerts(wh, after_id=n_ind)[0], only_indicators)
 
 
 def bloom_locations(spark: SparkSession, folder: str) -> DataFrame:
-    wh, _, alert = _indicators_and_alerts(spark, folder)
-    return reports.bloom_locations(wh, alert)
+    wh = _warehouse(spark, folder)
+    return reports.bloom_locations(wh, reports.alert_rows(wh))
 
 
 def alerts_per_waterbody(spark: SparkSession, folder: str) -> DataFrame:
-    wh, _, alert = _indicators_and_alerts(spark, folder)
-    return reports.alerts_per_waterbody(reports.bloom_locations(wh, alert))
+    wh = _warehouse(spark, folder)
+    return reports.alerts_per_waterbody(reports.bloom_locations(wh, reports.alert_rows(wh)))
 
 
 def deployment_reading_counts(spark: SparkSession, folder: str) -> DataFrame:

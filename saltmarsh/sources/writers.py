@@ -66,6 +66,8 @@ def _register(spark: SparkSession, name: str, path: str, write: TableWrite, sche
     of whichever version the table points at and still prunes them, and switching versions is the
     single statement ``SET LOCATION``.
     """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
     if spark.catalog.tableExists(name):
         if _columns(spark.table(name).schema) == _columns(schema):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
