@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.keys import pin
 from .tables import WORD_PATTERN
 
 WEIGHTS = (3, 1, 2)
@@ -62,7 +63,7 @@ def _named(source: Column) -> Column:
 
 def serve(df: DataFrame, size: Column, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET,
           max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """Add to each row of ``df`` (``doc_id``, ``source`` and others) what the mix takes of it.
+    """Add to each row of ``df`` (``doc_id``, ``source``, ``words`` and ``row``) what the mix takes of it.
 
     New columns: ``size``, ``source_size``, ``target`` (of its source) and ``takes``, an array with
     the words taken and the virtual finish time of each time its source comes round to it.
@@ -71,8 +72,6 @@ def serve(df: DataFrame, size: Column, weights: Sequence[float] = WEIGHTS, budge
     shuffled order of each source into runs of bounded length, the runs' sums give every run its start,
     and only within a run are rows added up one after another.
     """
-    spare = {"_size", "_run", "_order", "_key", "_start"}
-    df = df.drop(*(spare | {"size", "source_size", "target", "takes"}))
     runs = df.count() // ROWS_PER_RUN + 1
     sized = (df.withColumn("_size", size.cast("bigint"))
              .withColumn("_key", _named(F.col("source")))
@@ -92,7 +91,8 @@ def serve(df: DataFrame, size: Column, weights: Sequence[float] = WEIGHTS, budge
     def take(turn: int) -> Column:
         start = F.col("_start") + F.col("_before") + F.col("source_size") * turn
         words = F.greatest(F.lit(0), F.least(F.col("_size"), F.floor("target") - start)).cast("bigint")
-        return F.struct(words.alias("words"), ((start + words) / F.col("target")).alias("finish"))
+        # A source without words has target 0, and nothing of it is taken.
+        return F.struct(words.alias("words"), F.try_divide(start + words, "target").alias("finish"))
 
     takes = F.filter(F.array(*[take(t) for t in range(max_repeats)]), lambda t: t["words"] > 0)
     return placed.withColumn("takes", takes).withColumnRenamed("_size", "size").drop(
@@ -110,7 +110,8 @@ def mixing_plan(documents: DataFrame) -> DataFrame:
     and stands at the end. NULL is a source of its own. Repeated rows are documents of their own. Other
     columns are not read.
     """
-    served = serve(documents.select("doc_id", "source", _word_count().alias("words")), F.col("words"))
+    # Stored, since the words are needed for the sums, the runs and the result.
+    served = serve(pin(documents.select("doc_id", "source", _word_count().alias("words"))), F.col("words"))
     taken = F.aggregate("takes", F.lit(0).cast("bigint"), lambda total, t: total + t["words"])
     return served.select("doc_id", "size", "source_size", "target", taken.alias("taken"),
                          F.get("takes", F.lit(0))["finish"].alias("finish")).orderBy(
@@ -131,9 +132,10 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
 
     A document that is still in service when the budget runs out is cut after the words taken of it.
     """
-    served = serve(documents, _word_count())
-    copies = served.select(*documents.columns, "size", F.explode("takes").alias("take"))
-    short = F.col("take.words") < F.col("size")
-    cut = F.arrow_udf(_first_words, "string")(F.when(short, F.col("text")), F.col("take.words"))
-    text = F.when(short, cut).otherwise(F.col("text"))
-    return (copies.withColumn("text", text).orderBy("take.finish", "doc_id").select(*documents.columns))
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])  # keeps columns apart from those made here
+    served = serve(documents.select("doc_id", "source", _word_count().alias("words"), row.alias("row")), F.col("words"))
+    copies = served.select("doc_id", "row", "size", F.explode("takes").alias("take"))
+    short, text = F.col("take.words") < F.col("size"), F.col("row")["text"]
+    cut = F.arrow_udf(_first_words, "string")(F.when(short, text), F.col("take.words"))
+    ordered = copies.withColumn("text", F.when(short, cut).otherwise(text)).orderBy("take.finish", "doc_id")
+    return ordered.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])

@@ -30,3 +30,11 @@ def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
         return df
     share = int(max_rows / total * 1_000_000)
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < share)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to clash with no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
