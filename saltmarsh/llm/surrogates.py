@@ -22,12 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import free_name
+
 ROUNDS = 6
 
 # Characters that may replace one another.
 _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
             "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
             "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ"]
+# Letters of other scripts, from the first to the last: Hebrew, Arabic, Devanagari, Thai, Georgian, Hiragana,
+# Katakana, Chinese characters, Hangul.
+_SCRIPTS = ["את", "ابي", "अह", "กฮ", "აჰ", "あん", "アン", "一龥", "가힣"]
+_CLASSES += ["".join(c for c in map(chr, range(ord(s[0]), ord(s[-1]) + 1)) if c.isalpha()) for s in _SCRIPTS]
 _HEX = re.compile(r"(?=\D*\d)(?=\d*[a-f])[0-9a-f]{12,}")
 _CLASS_OF = {c: (n, i) for n, chars in enumerate(_CLASSES) for i, c in enumerate(chars)}
 
@@ -277,7 +283,8 @@ _NO_SURNAMES = set("""
     Et Ou Mais Est Le La Les Un Une Il Elle Ils Elles Nous Vous Je Dans Avec Pour Sur Rue Place Université Lycée
     El Los Las Una Pero Fue En Con Por Para Calle Plaza Universidad""".split())
 _GIVEN = {n: group for group, names in GIVEN_NAMES.items() for n in names}
-_SIGNS = re.compile("[0-9@]|A[KS]IA|:[:A-Fa-f]")
+# What an entity holds or begins with.
+_SIGNS = re.compile(r"[0-9@]|A[KS]IA|:[:A-Fa-f]|(?i:pass(?:wor|w)d|pwd|secret|token|api[_-]?key)[\"']?\s*[:=]")
 _REACH = 40  # how far a digit or @ may lie from the ends of the words of an entity
 
 
@@ -378,8 +385,9 @@ def replace_entities(key: bytes, text: str) -> tuple[str, list[tuple[str, int, i
     parts = _name_parts(text)
     if parts:  # later mentions of a part of the name are the same person
         for match in re.finditer(rf"\b(?:{'|'.join(sorted(map(re.escape, parts), key=len, reverse=True))})\b", text):
-            if not any(a < match.end() and match.start() < b for a, b, _, _ in found):
-                found.append((match.start(), match.end(), "name", name_surrogate(key, match[0])))
+            new = name_surrogate(key, match[0])
+            if new != match[0] and not any(a < match.end() and match.start() < b for a, b, _, _ in found):
+                found.append((match.start(), match.end(), "name", new))
     out, at = [], 0
     for start, end, _, new in sorted(found):
         out += text[at:start], new
@@ -407,5 +415,6 @@ def pseudonymize(df: DataFrame, key: str, text_col: str = "text", found_col: str
             ["text", "entities"])
 
     kept = [c for c in df.columns if c not in (text_col, found_col)]
-    new = df.withColumn("_replaced", replaced(F.col(text_col)))
-    return new.select(*kept, F.col("_replaced.text").alias(text_col), F.col("_replaced.entities").alias(found_col))
+    both = free_name(df, "_replaced")
+    new = df.withColumn(both, replaced(F.col(text_col)))
+    return new.select(*kept, F.col(both)["text"].alias(text_col), F.col(both)["entities"].alias(found_col))
