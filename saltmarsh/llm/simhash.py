@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..operators.keys import pin
 from .components import smallest_reachable
+from .tables import free_name
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -197,10 +198,11 @@ def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
     Rows are told apart by a key of their own, stored with them. So of repeated rows one stays, and rows
     without a ``doc_id`` are compared like any other; one of them stays if its group has no ``doc_id``.
     """
-    rows = pin(add_fingerprint(documents, out="_fingerprint").withColumn("_row", F.monotonically_increasing_id()))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    values = pin(rows.groupBy("_fingerprint").agg(first.alias("first")).withColumn("node", F.col("first._row")))
-    found = smallest_reachable(near_links(values.select(F.col("_fingerprint").alias("value"), "node")))
+    fingerprint, row = free_name(documents, "_fingerprint"), free_name(documents, "_row")
+    rows = pin(add_fingerprint(documents, out=fingerprint).withColumn(row, F.monotonically_increasing_id()))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row")))
+    values = pin(rows.groupBy(F.col(fingerprint).alias("value")).agg(first.alias("first")).withColumn("node", F.col("first.row")))
+    found = smallest_reachable(near_links(values.select("value", "node")))
     kept = (values.join(found, "node", "left").groupBy(F.coalesce("component", "node"))
-            .agg(F.min("first").alias("first")).select("first._row"))
-    return rows.join(kept, "_row", "left_semi").select(*documents.columns)
+            .agg(F.min("first").alias("first")).select(F.col("first.row").alias(row)))
+    return rows.join(kept, row, "left_semi").select(*documents.columns)
