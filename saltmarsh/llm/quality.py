@@ -1,8 +1,8 @@
 """A quality classifier: logistic regression on hashed word n-grams.
 
-The n-grams are single words, and pairs and triples of word forms. A form is the word with letters,
-digits and repeats reduced to their kind ("Aa", "0", "a!"), or a mark if the word repeats the one
-before; so a model learns how good text is set, not only which words it uses. Weights are trained by
+The n-grams are words, pairs and triples of words, and pairs and triples of word forms. A form is the word
+with letters, digits and repeats reduced to their kind ("Aa", "0", "a!"), or a mark if the word repeats the
+one before; so a model learns how good text is set, not only which words it uses. Weights are trained by
 follow-the-regularised-leader updates, which keep rare features at zero, and a text is scored as a
 sparse dot product: the mean weight of its n-grams.
 """
@@ -23,11 +23,12 @@ from .tables import bounded_sample
 
 BITS = 18
 SHARDS = 8
-PASSES = 4
+PASSES = 8
 MAX_TRAINING_ROWS = 12_000
+LEAST_ROWS = 3  # of a task that must hold an n-gram for it to count
 CACHE_WORDS = 500_000
 ALPHA, BETA, L1, L2 = 2.0, 1.0, 1e-4, 1e-3  # learning rate and its offset, and the two penalties
-SCALE = 10.0  # the n-gram shares of a text add up to this
+SCALE = 16.0  # the n-gram shares of a text add up to this
 
 _FORM = [(re.compile(r"[^\W\d_]*[A-ZÀ-ÖØ-Þ]{2}[^\W\d_]*"), "W"), (re.compile(r"[A-ZÀ-ÖØ-Þ][^\W\d_]*"), "A"),
          (re.compile(r"[^\W\d_A]{2,}"), "a"), (re.compile(r"\d+"), "0"), (re.compile(r"(\W)\1+"), r"\1\1")]
@@ -37,7 +38,7 @@ def word_form(word: str) -> str:
     """The word with its letters, digits and repeated signs reduced to their kind."""
     for pattern, kind in _FORM:
         word = pattern.sub(kind, word)
-    return word[:12]
+    return word
 
 
 class _Hashes(dict):
@@ -63,9 +64,13 @@ def features(text: str | None) -> np.ndarray:
     both = np.fromiter(map(_known.__getitem__, words), np.int64, len(words))
     forms = both >> 32
     forms[1:][both[1:] == both[:-1]] = _REPEAT
-    pairs = (forms[:-1] * 0x9E3779B1 + forms[1:]) * 0x85EBCA6B
-    triples = (pairs[:-1] + forms[2:]) * 0x27D4EB2F
-    return np.concatenate([both & ((1 << BITS) - 1), pairs >> 20 & ((1 << BITS) - 1), triples >> 20 & ((1 << BITS) - 1)])
+    return np.concatenate([both & ((1 << BITS) - 1), *_pairs_and_triples(forms), *_pairs_and_triples(both & 0xFFFFFFFF)])
+
+
+def _pairs_and_triples(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = (parts[:-1] * 0x9E3779B1 + parts[1:]) * 0x85EBCA6B
+    triples = (pairs[:-1] + parts[2:]) * 0x27D4EB2F
+    return pairs >> 20 & ((1 << BITS) - 1), triples >> 20 & ((1 << BITS) - 1)
 
 
 class FollowTheLeader:
@@ -108,6 +113,10 @@ def train(texts: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS
     def fit(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values(["doc_id", "text"])
         data = [(*_row(text), label) for text, label in zip(shard["text"], shard["label"])]
+        # What few rows hold tells these rows apart, not good text from bad.
+        rows = np.bincount(np.concatenate([at for at, _, _ in data]), minlength=(1 << BITS) + 1)
+        rows[1 << BITS] = LEAST_ROWS
+        data = [(at[rows[at] >= LEAST_ROWS], values[rows[at] >= LEAST_ROWS], label) for at, values, label in data]
         model, order = FollowTheLeader((1 << BITS) + 1), np.random.default_rng(7)
         for _ in range(PASSES):
             for i in order.permutation(len(data)):
