@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from saltmarsh.llm import mixing, packing, quality, simhash, surrogates
 from saltmarsh.llm.queries import surrogate_key
-from saltmarsh.llm.tables import read
+from saltmarsh.llm.tables import free_name, read
 from saltmarsh.operators.keys import pin
 
 LEAST_QUALITY = 0.3
@@ -20,8 +20,9 @@ LEAST_QUALITY = 0.3
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, trained on the labelled ones, rejects."""
     labels = read(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    scored = quality.score(docs, quality.train(docs, labels), out="_quality")
-    return scored.where(F.col("_quality") >= LEAST_QUALITY).select(*docs.columns)
+    score = free_name(docs, "_quality")
+    scored = quality.score(docs, quality.train(docs, labels), out=score)
+    return scored.where(F.col(score) >= LEAST_QUALITY).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,12 +32,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in the place of personal data."""
-    changed = surrogates.pseudonymize(docs, surrogate_key(spark), found_col="_entities")
+    changed = surrogates.pseudonymize(docs, surrogate_key(spark), found_col=free_name(docs, "_entities"))
     return changed.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out the sources to their target weights, in the order of training."""
+    """Repeat and thin out the sources to their target weights; each stored file is in the order of the mix."""
     return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
