@@ -15,7 +15,7 @@ from ..operators import warehouse as wh_ops
 from ..session import table_path
 from ..sources.loads import counted_loads, loaded_table, publish_load
 from ..sources.readers import read_readings, read_table
-from ..sources.schemas import ALL_READINGS_COLUMNS
+from ..sources.schemas import ALL_READINGS_COLUMNS, RAW_READINGS
 from ..sources.writers import TableWrite, ensure_layers, materialize_snapshot, publish_tables, write_text_table
 from . import social, water
 
@@ -76,8 +76,9 @@ def store_warehouse(spark: SparkSession, raw: DataFrame, root: str | None = None
     """Cleanse and normalize raw readings and publish the raw, cleansed and warehouse layers at once.
 
     Validation runs first, so unparsable readings stop the job before anything is written. ``note`` names
-    the export that the tables were made from.
+    the export that the tables were made from. Columns that an export doesn't have are left out.
     """
+    raw = raw.select(*RAW_READINGS.fieldNames())
     sources = wh_ops.DimensionSources(raw)
     _check_readings(sources.validation_report())
     ensure_layers(spark)
@@ -114,6 +115,12 @@ def warehouse_of(spark: SparkSession, folder: str) -> wh_ops.Warehouse:
     return stored_warehouse(spark)
 
 
+def _content(raw: DataFrame) -> str:
+    """A digest of the rows, the same in any order."""
+    rows, digest = raw.agg(F.count("*"), F.sum(F.xxhash64(*RAW_READINGS.fieldNames()).cast("decimal(38,0)"))).first()
+    return f"{rows}:{digest}"
+
+
 def append_readings(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """Add a batch of raw readings to the stored warehouse; returns the rows that the all-readings view gains.
 
@@ -123,9 +130,8 @@ def append_readings(spark: SparkSession, batch: DataFrame) -> DataFrame:
     that stops half way, leaves the warehouse as it was, so the batch can simply be added again.
     """
     loads, before = counted_loads(spark), stored_warehouse(spark)
-    rows, digest = batch.agg(F.count("*"), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
-    note = f"batch {rows}:{digest}"
-    if not rows or loads.made_from(note):
+    note = f"batch {_content(batch)}"
+    if batch.isEmpty() or loads.made_from(note):
         return reports.all_readings(before).limit(0)
     sources = wh_ops.DimensionSources(batch)
     _check_readings(sources.validation_report())
@@ -144,6 +150,30 @@ def append_readings(spark: SparkSession, batch: DataFrame) -> DataFrame:
         increments.with_rows(after, measurement_rows=before.measurement_rows, sensor=models)))
 
 
+def apply_revised_export(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Bring the stored warehouse, its alerts and the snapshot in line with a reissued export.
+
+    Dimension members that remain keep their keys. The warehouse and its alerts change at once; the snapshot
+    follows. Returns how the all-readings view changed (see :func:`integrity.multiset_changes`); an export with the
+    same rows as the stored readings changes nothing, and one that fails cleansing leaves all tables as they were.
+    """
+    loads, before = counted_loads(spark), stored_warehouse(spark)
+    view = reports.all_readings(before)
+    if _content(raw) == _content(loaded_table(spark, RAW_TABLE, loads.tables[RAW_TABLE])):
+        return integrity.multiset_changes(view.limit(0), view.limit(0))
+    sources = wh_ops.DimensionSources(raw)
+    _check_readings(sources.validation_report())
+    wh = increments.revision(before, raw, sources)
+    indicant, n_ind = reports.low_oxygen_indicators(wh)
+    alert, _ = reports.hypoxia_alerts(wh, after_id=n_ind)
+    tables = {RAW_TABLE: raw, CLEANSED_TABLE: wh.cleansed, COMBINATIONS_TABLE: sources.combinations}
+    tables |= {_qualified("indicant"): indicant, _qualified("alert"): alert}
+    publish_load(spark, tables | {_qualified(n): wh.table(n) for n in wh_ops.WAREHOUSE_TABLES}, note="revised export", fresh=True, root=loads.root)
+    after = stored_warehouse(spark)
+    refresh_snapshot(spark, after, source="revised export", root=loads.root)
+    return integrity.multiset_changes(view, reports.all_readings(after))
+
+
 def warehouse_append_readings(spark: SparkSession, folder: str, since: str = "2023-01-01 00:00:00") -> DataFrame:
     """Load the folder's readings from before ``since``, then add the others as one batch.
 

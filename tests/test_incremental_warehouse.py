@@ -104,10 +104,32 @@ def test_folders_of_a_stopped_job_are_not_read(spark, monkeypatch):
         with pytest.raises(KeyboardInterrupt):
             jobs.append_readings(spark, batch)
     assert _stored(spark) == before
-    assert spark.table("destination_layer.measurement").count() == 1
+    assert _rows(spark.table("destination_layer.measurement")) == before["measurement"]
     assert jobs.append_readings(spark, batch).count() == 1 and spark.table("destination_layer.station").count() == 2
 
 
+def test_revised_export_keeps_the_keys_that_remain(spark):
+    old = [{}, {}, {"station": "Two", "latitude": Decimal("45")}, {"depth": Decimal("5")}, {"depth": Decimal("5.001")}, {"sensor": "Gauge-2"}]
+    new = [{}, {"station": "Three", "latitude": Decimal("45")}, {"depth": Decimal("5.001")}, {"depth": Decimal("7"), "value": Decimal("20"),
+            "variable": "Dissolved Oxygen", "units": "percent saturation"}]
+    jobs.store_warehouse(spark, _raw(spark, *old))
+    before, view = _stored(spark), _rows(reports.all_readings(jobs.stored_warehouse(spark)))
+    changes = _rows(jobs.apply_revised_export(spark, _raw(spark, *new)))
+    wh, after = jobs.stored_warehouse(spark), _stored(spark)
+    full = wh_ops.build_warehouse(_raw(spark, *new))
+    assert _content(wh) == _content(full)
+    now = _rows(reports.all_readings(wh))
+    assert changes == Counter({("removed", *r): n for r, n in (view - now).items()} | {("added", *r): n for r, n in (now - view).items()})
+    for name, key in [("station", 2), ("waterbody", 1), ("model", 1), ("depth", 1)]:  # what is left has its old key
+        known = {row[1:]: row[0] for row in before[name]}
+        assert all(row[0] == known[row[1:]] or name == "depth" for row in after[name] if row[1:] in known)
+        assert not {row[0] for row in after[name] if row[1:] not in known} & set(known.values())
+    assert spark.table("destination_layer.alert").count() == spark.table("destination_layer.indicant").count() == 1
+    assert _rows(jobs.snapshot_table(spark)) == now
+    loads = counted_loads(spark)
+    assert jobs.apply_revised_export(spark, _raw(spark, *new[::-1])).count() == 0 and counted_loads(spark) == loads
+
+
 def test_changed_keys_keep_their_references(spark):
     jobs.store_warehouse(spark, _raw(spark, {}, {"station": "Two", "lease": "8"}, {"waterbody": "Lake"}))
     view = _rows(reports.all_readings(jobs.stored_warehouse(spark)))
