@@ -187,6 +187,34 @@ def top_terms(terms_with_docs: DataFrame, stop_words: DataFrame, k: int = 100,
     )
 
 
+def terms_by_label(terms: DataFrame, stop_words: DataFrame, totals: dict[str, int], first: str, second: str) -> DataFrame:
+    """The terms that set documents of two labels apart: ``term``, ``n_<first>``, ``n_<second>``, ``leans``, ``score``.
+
+    ``terms`` are content terms whose ``doc`` holds the document's ``id`` and ``label``; ``totals`` says how many
+    documents each label has. Terms are excluded and folded as in :func:`term_frequencies`, and a document counts once
+    for each term. ``leans`` is the label of which a larger share holds the term. ``score`` is the log-likelihood ratio
+    (G) of label against presence.
+
+    A plural and its singular are counted under one key, with a mark for each, so whether the singular occurs at all
+    is known without looking every term up.
+    """
+    key = _fold_group(F.col("term"))
+    held = _kept_terms(terms, stop_words).select("doc", key.alias("key"), (key == F.col("term")).alias("single"))
+    per_doc = held.groupBy("doc", "key").agg(F.max("single").alias("single"))
+    n = {label: F.count_if(F.col("doc.label") == label).alias(f"n_{label}") for label in (first, second)}
+    counted = per_doc.groupBy("key").agg(F.max("single").alias("single"), *n.values())
+    term = F.when(F.col("single"), F.col("key")).otherwise(F.concat("key", F.lit("s")))
+
+    a, b = F.col(f"n_{first}"), F.col(f"n_{second}")
+    n_a, n_b = totals.get(first, 0), totals.get(second, 0)
+    score = F.lit(0.0)
+    for cell, row, column in ((a, a + b, n_a), (b, a + b, n_b), (n_a - a, n_a + n_b - a - b, n_a), (n_b - b, n_a + n_b - a - b, n_b)):
+        observed = cell.cast("double")
+        score = score + F.when(cell > 0, observed * F.log(observed * (n_a + n_b) / (row.cast("double") * column))).otherwise(0.0)
+    more = a * F.lit(n_b) - b * F.lit(n_a)  # compares the shares without dividing
+    leans = F.when((more == 0) | F.lit(not n_a or not n_b), "none").when(more > 0, first).otherwise(second)
+    return counted.select(term.alias("term"), a, b, leans.alias("leans"), F.round(F.greatest(2 * score, F.lit(0.0)), 3).alias("score"))
+
 
 # ---------------------------------------------------------------------------------------------
 # Frequent terms of corpora too large to count every term exactly.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text as T
 from ..operators import integrity, posts, sentiment, terms
+from ..operators.keys import lookup_join, pin
 from ..sources.readers import read_table, spread
 
 
@@ -236,6 +237,25 @@ def approx_term_counts(spark: SparkSession, folder: str, corpus: str = "reddit")
     return terms.approx_term_counts(_content(spark, folder, corpus), read_table(spark, folder, "stop_words"))
 
 
+def terms_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms that set negative comments on microplastics apart from positive ones.
+
+    Comments are the latest of each id, if they match the keywords. Words of the sentiment lexicon are left out,
+    since they make the label.
+    """
+    comments, emoji = _comments(spark, folder), _emoji(spark, folder)
+    lexicon = read_table(spark, folder, "sentiment_lexicon")
+    latest = posts.keyword_filter(posts.latest_per_id(comments), keep=("id", "body"))
+    cleaned = latest.select("id", T.clean_for_sentiment(F.col("body"), emoji).alias("text"))
+    labelled = sentiment.label_sentiment(sentiment.score_sentiment(cleaned, "text", lexicon, keep=["id", "text"]))
+    docs = pin(labelled.where(F.col("type") != "neutral").select(F.struct("id", F.col("type").alias("label")).alias("doc"), "text"))
+    totals = {r["label"]: r["count"] for r in docs.groupBy("doc.label").count().collect()}
+    content = terms._content_rows(docs.withColumn("text", T.clean_reddit_terms("text", emoji)),
+                                  read_table(spark, folder, "pos_lexicon"), "doc", "text")
+    found = terms.terms_by_label(content, read_table(spark, folder, "stop_words"), totals, "negative", "positive")
+    return lookup_join(found, lexicon.select("word"), F.col("term") == F.col("word"), "left_anti")
+
+
 # ---------------------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect) over the input tables registered under their own names. RE2 needs
 # the same explicit classes as the cleaners: word = letters, numbers, '_'; space as below.

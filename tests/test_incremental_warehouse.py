@@ -9,9 +9,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from saltmarsh.operators import integrity, reports
+from saltmarsh.operators import integrity, reports, screening
 from saltmarsh.operators import warehouse as wh_ops
-from saltmarsh.plans import jobs
+from saltmarsh.plans import jobs, spellings
 from saltmarsh.sources.loads import CONTROL_TABLE, counted_loads
 from saltmarsh.sources.readers import read_readings
 from saltmarsh.sources.schemas import RAW_READINGS
@@ -130,6 +130,50 @@ def test_revised_export_keeps_the_keys_that_remain(spark):
     assert jobs.apply_revised_export(spark, _raw(spark, *new[::-1])).count() == 0 and counted_loads(spark) == loads
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_merged_spellings_equal_an_export_with_standard_names(spark, scale):
+    merged = spellings.merge_waterbody_spellings(spark, folder(scale))
+    assert_same_rows(merged, spellings.MERGE_WATERBODY_SPELLINGS_SQL, folder(scale), ["water_readings"])
+    raw = read_readings(spark, folder(scale))
+    full = wh_ops.build_warehouse(screening.with_standard_names(raw, screening.spelling_map(raw)))
+    assert _content(jobs.stored_warehouse(spark)) == _content(full)
+
+
+def test_merging_spellings_keeps_keys_and_leaves_no_orphans(spark, monkeypatch):
+    low = {"variable": "Dissolved Oxygen", "units": "percent saturation", "value": Decimal("20")}
+    rows = [{"waterbody": "BAY", "lease": "8"}, {}, {}, {"waterbody": "bay.", "station": "Two", "latitude": Decimal("45")},
+            {"waterbody": None}, {"waterbody": "Lake", **low}, low]
+    jobs.store_warehouse(spark, _raw(spark, *rows))
+    jobs.oxygen_alerts(spark)
+    before, loads = _stored(spark), counted_loads(spark)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr("saltmarsh.sources.loads._declare", stop)
+        with pytest.raises(KeyboardInterrupt):
+            spellings.merge_stored_spellings(spark)
+    assert _stored(spark) == before and counted_loads(spark) == loads
+
+    view = _rows(spellings.merge_stored_spellings(spark))
+    wh, after = jobs.stored_warehouse(spark), _stored(spark)
+    full = wh_ops.build_warehouse(_raw(spark, *[{**r, "waterbody": "Bay"} if r.get("waterbody") in ("BAY", "bay.") else r for r in rows]))
+    assert _content(wh) == _content(full) and view == _rows(reports.all_readings(full))
+    assert {r["wb_name"] for r in wh.waterbody.collect()} == {"Bay", "Lake", None}
+    assert not after["waterbody"] - before["waterbody"] and not after["measurement"] - before["measurement"]
+    for name in ("station", "location", "deployment"):
+        assert {row[0] for row in after[name]} < {row[0] for row in before[name]}
+    indicant = spark.table("destination_layer.indicant")
+    assert integrity.foreign_key_violations(wh, indicant).agg(F.sum("orphans")).first()[0] == 0
+    assert indicant.count() == reports.indicator_rows(full).count()
+    loads = counted_loads(spark)
+    assert _rows(spellings.merge_stored_spellings(spark)) == view and counted_loads(spark) == loads
+    # Batches can be added as before.
+    jobs.append_readings(spark, _raw(spark, {"station": "Three"}))
+    assert jobs.stored_warehouse(spark).station.where("st_name = 'Three'").count() == 1
+
+
 def test_changed_keys_keep_their_references(spark):
     jobs.store_warehouse(spark, _raw(spark, {}, {"station": "Two", "lease": "8"}, {"waterbody": "Lake"}))
     view = _rows(reports.all_readings(jobs.stored_warehouse(spark)))

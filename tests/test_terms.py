@@ -147,3 +147,29 @@ def test_content_terms_positions_on_odd_texts(spark):
             if tags.get(tok, "NOUN") in ("ADJ", "NOUN", "PROPN"):
                 want[(doc_id, i, tok)] += 1
     assert got == want
+
+
+def test_terms_by_label_against_brute_force(spark, frames):
+    docs, _, stop = frames
+    labels = ["bad" if i % 3 else "good" for i in range(len(docs))]
+    rows = [((str(i), label), text) for i, (label, (_, text)) in enumerate(zip(labels, docs))]
+    df = spark.createDataFrame(rows, "doc struct<id: string, label: string>, text string").repartition(4)
+    pos = spark.createDataFrame(POS, "word string, pos string")
+    totals = Counter(labels)
+    content = terms._content_rows(df, pos, "doc", "text")
+    got = {r["term"]: tuple(r)[1:] for r in terms.terms_by_label(content, stop, totals, "bad", "good").collect()}
+
+    held = [{t for _, t in d if not t.isdigit() and t not in STOP} for d in _content(docs)]
+    _, form = _fold(Counter(t for d in held for t in d))
+    want = {}
+    for term in set(form.values()):
+        n = Counter(label for label, d in zip(labels, held) if term in {form[t] for t in d})
+        cells = [(n[x], sum(n.values()), totals[x]) for x in totals] + [
+            (totals[x] - n[x], len(docs) - sum(n.values()), totals[x]) for x in totals]
+        score = 2 * sum(o * math.log(o * len(docs) / (row * column)) for o, row, column in cells if o)
+        shares = n["bad"] / totals["bad"], n["good"] / totals["good"]
+        want[term] = (n["bad"], n["good"], "none" if shares[0] == shares[1] else "bad" if shares[0] > shares[1] else "good", score)
+    assert {t: r[:3] for t, r in got.items()} == {t: r[:3] for t, r in want.items()}
+    assert all(abs(got[t][3] - want[t][3]) < 0.00051 for t in want)
+    alone = terms.terms_by_label(content.where("doc.label = 'bad'"), stop, {"bad": totals["bad"]}, "bad", "good").collect()
+    assert {(r["leans"], r["score"], r["n_good"]) for r in alone} == {("none", 0.0, 0)}
