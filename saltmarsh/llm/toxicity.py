@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon.
 
-Texts are folded first: lower case, look-alike letters of other scripts to Latin ones, digits and signs
-that stand in for letters to those letters, punctuation to spaces. One Aho-Corasick automaton then finds
+Texts are folded first: lower case, accents and invisible characters away, words spelt with dots between their
+letters put together, look-alike letters of other scripts to Latin ones, digits and signs that stand in for
+letters to those letters, punctuation to spaces. One Aho-Corasick automaton then finds
 all lexicon entries and exception phrases in a single pass. An entry matches at the start of a word, so
 it covers inflected forms; a match inside an exception phrase doesn't count. The weights found are set
 against the length of the text, and a logistic curve turns that density into a score from 0 to 1.
@@ -12,21 +13,22 @@ The lexicon, its exceptions and the curve are learned from labelled documents.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.keys import pin
 from .tables import bounded_sample
 
 MAX_TRAINING_ROWS = 20_000
-MAX_ENTRIES = 2_000  # of the lexicon, strongest first
-MAX_EXCEPTIONS = 2_000
-STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 9, 10)
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 9, 10)  # of word beginnings that can become entries, beside whole words
 LEAST_DOCUMENTS, LEAST_SHARE = 3, 0.02  # of the toxic documents, that an entry must occur in
 LEAST_LOG_ODDS = 3.0
 
@@ -38,12 +40,16 @@ LOOKALIKES = {
     "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "l": "i",
 }
-_SPACES = "\t\n\r\v\f!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~«»“”„‘’…–—¡¿​ "
-_FOLD = str.maketrans(LOOKALIKES | dict.fromkeys(_SPACES, " ") | {chr(0xFF41 + i): chr(97 + i) for i in range(26)})
+_SPACES = "\t\n\r\v\f!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~«»“”„‘’…–—¡¿ "
+_UNSEEN = [*map(chr, range(0x300, 0x370)), "\u00ad", "\u200b", "\u200c", "\u200d", "\u2060", "\ufeff"]  # accents, zero width
+_FOLD = str.maketrans(LOOKALIKES | dict.fromkeys(_SPACES, " ") | dict.fromkeys(_UNSEEN))
+_SPELT = re.compile(r"\b[^\W\d_](?:[.*-][^\W\d_]\b){2,}")  # at least three single letters
 
 
 def fold(text: str) -> str:
-    return text.lower().translate(_FOLD)
+    if not text.isascii():
+        text = unicodedata.normalize("NFKD", text)
+    return _SPELT.sub(lambda found: re.sub("[.*-]", "", found[0]), text).lower().translate(_FOLD)
 
 
 @dataclass(frozen=True)
@@ -77,18 +83,19 @@ class Matcher:
         """Weight found per word of the text; 0 for an empty one."""
         if not text or not len(self.automaton):
             return 0.0
-        folded = f" {fold(text)} "
+        words = fold(text).split()
+        folded = f" {' '.join(words)} "
         found: dict[int, tuple[int, float]] = {}
         for end, (length, weight) in self.automaton.iter(folded):
             start = end - length  # of several matches from one place the longest holds
             found[start] = max(found.get(start, (0, 0.0)), (length, weight))
         total, covered = 0.0, -1
         for start, (length, weight) in sorted(found.items()):
-            if start > covered:
+            if start >= covered:
                 total += weight
                 if not weight:
                     covered = start + length
-        return total / max(len(text.split()), 1) if total else 0.0
+        return total / len(words) if total else 0.0
 
 
 def _add_density(df: DataFrame, lexicon: Lexicon, out: str) -> DataFrame:
@@ -130,6 +137,28 @@ def _word_counts(rows: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
+def _clean_phrases(rows: DataFrame, insults: set[str], rarer: Column) -> list[str]:
+    """Phrases of two or three words around one of the ``insults`` that are mostly found in clean documents."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            phrases, labels = [], []
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words = fold(text or "").split()
+                found = set()
+                if not insults.isdisjoint(words):
+                    for n in (n for n, word in enumerate(words) if word in insults):
+                        spans = ((n - 1, n + 1), (n, n + 2), (n - 1, n + 2))
+                        found |= {" ".join(words[a:b]) for a, b in spans if a >= 0 and b <= len(words)}
+                phrases += found
+                labels += [label] * len(found)
+            yield pa.RecordBatch.from_arrays([pa.array(phrases, pa.string()), pa.array(labels, pa.int64())], ["phrase", "label"])
+
+    counted = rows.select("text", F.col("label").cast("bigint")).mapInArrow(find, "phrase string, label bigint").groupBy("phrase").agg(
+        F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
+    return [r["phrase"] for r in counted.where(rarer & (F.col("clean") >= LEAST_DOCUMENTS)).select("phrase").collect()]
+
+
 def _curve(points: list[tuple[float, int, int]]) -> tuple[float, float]:
     """Slope and middle of the logistic curve through ``(density, label, rows)``, by Newton's method."""
     x = np.log1p(1000 * np.array([p[0] for p in points]))
@@ -153,7 +182,8 @@ def learn(texts: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS
     At most about ``max_rows`` labelled rows, chosen by a hash of their id, are used. Entries are the
     word beginnings that are far more frequent in toxic documents; of those that cover one another the
     one with most evidence stays, weighted by its log-odds. Words that begin like an entry but are
-    mostly found in clean documents become exceptions. Without toxic labels the lexicon is empty.
+    mostly found in clean documents become exceptions, and so do phrases around an entry, such as "trash can".
+    Without toxic labels the lexicon is empty.
     """
     chosen = bounded_sample(labels.where("label is not null").dropDuplicates(["doc_id"]), "doc_id", max_rows)
     rows = texts.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
@@ -161,26 +191,31 @@ def learn(texts: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic:
         return Lexicon({})
-    words = _word_counts(rows).persist()
-    stems = F.array_distinct(F.transform(F.array(*map(F.lit, STEM_LENGTHS)), lambda n: F.substring("word", 1, n)))
+    words = pin(_word_counts(rows))
+    stems = F.array_distinct(F.transform(F.array(*map(F.lit, STEM_LENGTHS), F.length("word")), lambda n: F.substring("word", F.lit(1), n)))
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (clean + 1.0))
+    # Each is in a fixed share of the toxic documents, so their number doesn't grow with the table.
     ranked = (words.where(F.length("word") >= STEM_LENGTHS[0]).select(F.explode(stems).alias("stem"), "toxic", "clean")
               .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .where(F.col("toxic") >= max(LEAST_DOCUMENTS, LEAST_SHARE * toxic))
               .withColumn("odds", odds).where(F.col("odds") > LEAST_LOG_ODDS)
-              .orderBy(F.desc(F.round(F.col("toxic") * F.col("odds") * (1 + F.length("stem") * 0.01), 6)), "stem")
-              .limit(20 * MAX_ENTRIES).collect())
+              .orderBy(F.desc(F.round(F.col("toxic") * F.col("odds") * (1 + F.length("stem") * 0.01), 6)), "stem").collect())
     entries: dict[str, float] = {}
+    beginnings: set[str] = set()
     for row in ranked:
-        stem = row["stem"]
-        if len(entries) < MAX_ENTRIES and not any(stem.startswith(e) or e.startswith(stem) for e in entries):
-            entries[stem] = row["odds"]
+        begun = [row["stem"][:n] for n in range(1, len(row["stem"]) + 1)]
+        if row["stem"] not in beginnings and entries.keys().isdisjoint(begun):
+            entries[row["stem"]] = row["odds"]
+            beginnings.update(begun)
     top = max(entries.values(), default=1.0)
     entries = {e: w / top for e, w in entries.items()}
-    mostly_clean = F.col("clean") * toxic > F.col("toxic") * clean
-    exceptions = tuple(r["word"] + " " for r in words.where(mostly_clean & F.arrays_overlap(stems, F.lit(list(entries))))
-                       .orderBy(F.desc("clean"), "word").limit(MAX_EXCEPTIONS).collect()) if entries else ()
-    words.unpersist()
+    exceptions: tuple[str, ...] = ()
+    if entries:
+        mostly_clean = F.col("clean") * toxic > F.col("toxic") * clean
+        like_entries = words.where(F.arrays_overlap(stems, F.lit(list(entries)))).select("word", mostly_clean.alias("clean")).collect()
+        harmless = {r["word"] for r in like_entries if r["clean"]}
+        harmless.update(_clean_phrases(rows, {r["word"] for r in like_entries if not r["clean"]}, mostly_clean))
+        exceptions = tuple(f"{phrase} " for phrase in sorted(harmless))
     found = Lexicon(entries, exceptions)
     points = (_add_density(rows, found, "density").groupBy(F.round("density", 4).alias("density"), "label").count())
     slope, middle = _curve([tuple(r) for r in points.collect()])  # one row per training row at most

@@ -250,6 +250,34 @@ def test_toxicity_learns_and_sees_through_disguises(spark):
     assert toxicity.learn(df, labels.limit(0)).entries == {}
 
 
+def test_toxicity_density_against_brute_force():
+    chance, vocabulary = random.Random(5), ["trash", "trashy", "can", "heap", "idiot", "fine", "words"]
+    entries, exceptions = {"trash": 1.0, "idiot": 0.5}, ("trash can ", "fine idiot ", "heap trash can ")
+    folded = {toxicity.fold(e): w for e, w in entries.items()} | {toxicity.fold(e): 0.0 for e in exceptions}
+    matcher = toxicity.Matcher(toxicity.Lexicon({toxicity.fold(e): w for e, w in entries.items()}, tuple(map(toxicity.fold, exceptions))))
+    for _ in range(300):
+        words = chance.choices(vocabulary, k=chance.randint(1, 12))
+        text, total, until = toxicity.fold(" ".join(words)) + " ", 0.0, 0
+        for at in (n for n in range(len(text) - 1) if n == 0 or text[n - 1] == " "):
+            found = max((p for p in folded if text.startswith(p, at)), key=len, default=None)
+            if found and at >= until:
+                total += folded[found]
+                until = at + len(found) if not folded[found] else until
+        assert matcher.density(",  ".join(words)) == pytest.approx(total / len(words))
+
+
+def test_toxicity_sees_through_spelling_and_learns_phrases(spark):
+    matcher = toxicity.Matcher(toxicity.Lexicon({toxicity.fold("zorgling"): 1.0}))
+    for disguised in ("zorg\u200bling", "z.o.r.g.l.i.n.g", "Z-O-R-G-L-I-N-G!", "zörgling", "zo\u0301rgling", "ｚｏｒｇｌｉｎｇ", "z0rg1!ng".replace("!", "i")):
+        assert matcher.density(f"you {disguised} there") == pytest.approx(1 / 3), disguised
+    # Made up: a long word that insults, unless it names a harmless thing.
+    texts = [("you grumblewockery again", 1)] * 30 + [("the grumblewockery festival opens today", 0)] * 5 + [("a quiet day by the sea", 0)] * 200
+    df = spark.createDataFrame([(i, t, label) for i, (t, label) in enumerate(texts)], "doc_id long, text string, label int")
+    lexicon = toxicity.learn(df.select("doc_id", "text"), df.select("doc_id", "label"))
+    scores = {r["text"]: r["score"] for r in toxicity.add_score(df.select("text").distinct(), lexicon).collect()}
+    assert [scores[t] >= 0.7 for t in ("you grumblewockery again", "the grumblewockery festival opens today")] == [True, False]
+
+
 def test_quality_learns_on_held_out_rows(spark):
     df, labels = _labelled(spark, "SHOUT!!!")
     scored = quality.score(df.where("doc_id % 3 = 1"), quality.train(df, labels)).collect()
