@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by cosine, with inverted lists and adaptive dimension scans.
 
-Unit vectors are dealt into lists by their nearest centre, and a query probes the lists nearest to it. In
+Unit vectors are dealt into lists by their nearest centre, and a query probes the lists nearest to it. There are
+more lists the larger the table is, and how many are probed follows from where the true neighbours of a sample lie. In
 a list its distances are added up over blocks of columns of randomly rotated vectors. After a rotation
 the distance over a few columns is a fair estimate of the whole, so after each block a hypothesis test
 abandons the candidates that are, beyond reasonable doubt, farther than the best ones so far. Those that
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 from ..operators.keys import pin
 from .vectors import common_length, pack, parts_of, ranked, sampled, search_cells, unpack, usable
 
-LISTS = 16
-PROBES = 12
-SAMPLE_ROWS = 6_000  # on which the centres are fitted
+LEAST_LISTS, MOST_LISTS = 16, 1_024
+SAMPLE_ROWS = 6_000  # on which the centres are fitted, or more if there are many
+ROWS_A_CENTRE = 32
+COVERED = 0.95  # share of a sample's true neighbours that the probed lists must hold
 COLUMNS = 16
 DOUBT = 2.1  # width of the test: larger keeps more candidates
 
@@ -45,6 +47,20 @@ def fit_centres(vectors: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def enough_probes(vectors: np.ndarray, centres: np.ndarray, k: int, share: float = COVERED, queries: int = 300) -> int:
+    """How many lists to probe so that they hold a ``share`` of the ``k`` nearest neighbours among ``vectors``."""
+    units, k = _unit(vectors), min(k, len(vectors) - 1)
+    if k < 1:
+        return 1
+    asking = np.unique(np.linspace(0, len(units) - 1, queries).astype(int))
+    scores = units[asking] @ units.T
+    scores[np.arange(len(asking)), asking] = -np.inf
+    nearest = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    home = np.concatenate([(part @ centres.T).argmax(axis=1) for part in np.array_split(units, len(units) // 10_000 + 1)])
+    place = np.argsort(np.argsort(-(units[asking] @ centres.T), axis=1, kind="stable"), axis=1)
+    return int(np.quantile(np.take_along_axis(place, home[nearest], axis=1), share, method="higher")) + 1
+
+
 def scan(query: np.ndarray, rotated: np.ndarray, k: int) -> np.ndarray:
     """Rows of ``rotated`` that may be among the ``k`` nearest to the rotated ``query``."""
     size = len(query)
@@ -64,23 +80,27 @@ def scan(query: np.ndarray, rotated: np.ndarray, k: int) -> np.ndarray:
     return rows
 
 
-def nearest_by_cosine(df: DataFrame, is_query: Column, k: int = 5, lists: int = LISTS, probes: int = PROBES) -> DataFrame:
+def nearest_by_cosine(df: DataFrame, is_query: Column, k: int = 5, lists: int | None = None, probes: int | None = None) -> DataFrame:
     """For each query about its ``k`` nearest vectors by cosine: ``(query_id, rank, vec_id, score)``.
 
     ``df`` holds ``vec_id`` and ``embedding``. Queries are the rows for which ``is_query`` holds; every row
     but the query's own is a candidate. ``score`` is the exact cosine in double precision; ties go to the
-    smaller ``vec_id``. Every vector is indexed; the centres are fitted on about ``SAMPLE_ROWS`` of them. A
-    query whose lists hold fewer than ``k`` candidates probes further ones until they suffice. Vectors that
-    are NULL, zero, hold NULL or non-finite components, or aren't of the most common length take no part.
+    smaller ``vec_id``. Every vector is indexed; the centres are fitted on a sample of ``SAMPLE_ROWS`` of them, or
+    ``ROWS_A_CENTRE`` for each list. Unless given, the number of ``lists`` grows with the root of the table, and
+    ``probes`` is what holds a ``COVERED`` share of the sample's true neighbours. A query whose lists hold fewer than
+    ``k`` candidates probes further ones until they suffice. Vectors that are NULL, zero, hold NULL or non-finite
+    components, or aren't of the most common length take no part.
     Other columns are not read.
     """
     df = df.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding", is_query.alias("asks"))
     spark, (size, total) = df.sparkSession, common_length(df, "embedding")
-    sample = sampled(df, "vec_id", "embedding", size, total, SAMPLE_ROWS)
+    lists = lists or min(max(LEAST_LISTS, int(total**0.5) // 8), MOST_LISTS)
+    sample = sampled(df, "vec_id", "embedding", size, total, max(SAMPLE_ROWS, ROWS_A_CENTRE * lists))
     sample = sample[(sample != 0).any(axis=1)]
     if not len(sample):
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     centres = fit_centres(sample, lists)
+    probes = probes or enough_probes(sample, centres, k)
     rotation = np.linalg.qr(np.random.default_rng(5).standard_normal((size, size)))[0]
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
