@@ -1,6 +1,6 @@
 """Toxicity scores from a weighted lexicon.
 
-Texts are folded first: lower case, accents and invisible characters away, words spelt with dots between their
+Texts are folded first: lower case, invisible characters away, words spelt with dots between their
 letters put together, look-alike letters of other scripts to Latin ones, digits and signs that stand in for
 letters to those letters, punctuation to spaces. One Aho-Corasick automaton then finds
 all lexicon entries and exception phrases in a single pass. An entry matches at the start of a word, so
@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 import re
-import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -41,14 +40,13 @@ LOOKALIKES = {
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "l": "i",
 }
 _SPACES = "\t\n\r\v\f!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~«»“”„‘’…–—¡¿ "
-_UNSEEN = [*map(chr, range(0x300, 0x370)), "\u00ad", "\u200b", "\u200c", "\u200d", "\u2060", "\ufeff"]  # accents, zero width
+_UNSEEN = "\u00ad\u200b\u200c\u200d\u2060\ufeff"  # soft hyphen and characters without width
 _FOLD = str.maketrans(LOOKALIKES | dict.fromkeys(_SPACES, " ") | dict.fromkeys(_UNSEEN))
 _SPELT = re.compile(r"\b[^\W\d_](?:[.*-][^\W\d_]\b){2,}")  # at least three single letters
 
 
 def fold(text: str) -> str:
-    if not text.isascii():
-        text = unicodedata.normalize("NFKD", text)
+    """The form in which texts and entries are compared. Accents stay: in many languages they tell words apart."""
     return _SPELT.sub(lambda found: re.sub("[.*-]", "", found[0]), text).lower().translate(_FOLD)
 
 
