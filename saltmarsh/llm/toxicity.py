@@ -41,7 +41,8 @@ LOOKALIKES = {
 }
 _SPACES = "\t\n\r\v\f!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~«»“”„‘’…–—¡¿ "
 _UNSEEN = "\u00ad\u200b\u200c\u200d\u2060\ufeff"  # soft hyphen and characters without width
-_FOLD = str.maketrans(LOOKALIKES | dict.fromkeys(_SPACES, " ") | dict.fromkeys(_UNSEEN))
+_WIDE = {chr(0xFF41 + i): LOOKALIKES.get(chr(97 + i), chr(97 + i)) for i in range(26)}  # full-width letters
+_FOLD = str.maketrans(LOOKALIKES | _WIDE | dict.fromkeys(_SPACES, " ") | dict.fromkeys(_UNSEEN))
 _SPELT = re.compile(r"\b[^\W\d_](?:[.*-][^\W\d_]\b){2,}")  # at least three single letters
 
 
