@@ -130,6 +130,25 @@ def test_revised_export_keeps_the_keys_that_remain(spark):
     assert jobs.apply_revised_export(spark, _raw(spark, *new[::-1])).count() == 0 and counted_loads(spark) == loads
 
 
+def _counted(df, seen):
+    """The same rows, each of which adds one to ``seen`` whenever it is computed."""
+    def rows(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return df.mapInPandas(rows, df.schema)
+
+
+def test_revised_export_is_prepared_once(spark):
+    jobs.store_warehouse(spark, _raw(spark, {}, {"station": "Two"}))
+    seen = spark.sparkContext.accumulator(0)
+    export = spark.createDataFrame([(n,) for n in range(3)], "n int")
+    new = _counted(export, seen).select(*[F.lit(v).cast(RAW_READINGS[c].dataType).alias(c) for c, v in GOOD.items()])
+    jobs.apply_revised_export(spark, new)
+    assert seen.value == 3 and jobs.stored_warehouse(spark).measurement.count() == 3
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_merged_spellings_equal_an_export_with_standard_names(spark, scale):
     merged = spellings.merge_waterbody_spellings(spark, folder(scale))
