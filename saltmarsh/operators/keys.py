@@ -4,7 +4,7 @@ Dense numbering follows a total order over the rows, so it needs a global sort.
 small size (a dimension) is sorted inside one task. A larger one would overload that task, so it is
 numbered thus:
 
-1. range-partition and sort the rows (``orderBy``),
+1. store the rows, cut them into ranges by their number and sort each,
 2. store every row with its sorted partition and its position in it as a table in the shared
    checkpoint folder, which cuts lineage: the range boundaries, which Spark samples, can no longer
    change when a task is retried on another executor,
@@ -21,7 +21,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 import uuid
 
@@ -44,6 +43,9 @@ def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
 # Largest row count numbered inside one task. Above it rows are numbered by range partitions.
 SINGLE_TASK_MAX_ROWS = 1_000_000
 
+# Most rows that one task sorts on average: some 100 bytes each in memory, a few hundred with many texts.
+SORTED_TASK_ROWS = 500_000
+
 
 def dense_ids(
     df: DataFrame,
@@ -100,14 +102,20 @@ def pin(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def range_partitions(df: DataFrame, rows: int) -> int:
+    """Into how many ranges to sort ``rows`` rows: enough to use every core and for each to fit a task's memory."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // SORTED_TASK_ROWS))
+
+
 def _dense_ids_distributed(df, id_col, order_by, start, id_type, others) -> tuple[DataFrame, int]:
     spark = df.sparkSession
     folder = join_path(checkpoint_dir(spark), f"dense-{uuid.uuid4().hex}")
-    # The rows are kept for the two passes of the range sort (boundary sampling, then the shuffle)
-    # so the upstream plan runs once; a lost block is recomputed from the same deterministic plan.
-    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # The sort reads its rows twice (boundary sampling, then the shuffle), so they are stored first. Their number
+    # then costs nothing, and with it the ranges are cut so that none has to be spilled.
+    staged = pin(df)
+    rows, order = staged.count(), _order_columns(order_by)
     pid = F.spark_partition_id()
-    ordered = staged.orderBy(*_order_columns(order_by)).select(
+    ordered = staged.repartitionByRange(range_partitions(df, rows), *order).sortWithinPartitions(*order).select(
         "*",
         pid.alias("__dense_pid"),
         (F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), _ROW_BITS)).alias("__dense_pos"),
@@ -115,21 +123,16 @@ def _dense_ids_distributed(df, id_col, order_by, start, id_type, others) -> tupl
     # Each row's sorted partition and position are stored with it in the shared checkpoint folder, so
     # the numbering below no longer depends on how the sort partitioned the rows.
     ordered.write.parquet(folder)
-    staged.unpersist()
-    stored = spark.read.parquet(folder)
+    stored = spark.read.schema(ordered.schema).parquet(folder)
     # One row per sorted partition: bounded by the partition count, not by the data.
-    counts = sorted((r[0], r[1]) for r in stored.groupBy("__dense_pid").count().collect())
-    offsets, running = {}, 0
-    for p, n in counts:
-        offsets[p] = running
-        running += n
-    if offsets:
-        mapping = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-        offset = F.element_at(mapping, F.col("__dense_pid"))
-    else:
-        offset = F.lit(0)
-    numbered = stored.withColumn(id_col, (offset + F.col("__dense_pos") + F.lit(start)).cast(id_type))
-    return numbered.select(id_col, *others), running
+    counts = {r[0]: r[1] for r in stored.groupBy("__dense_pid").count().collect()}
+    offsets, running = [], start
+    for p in range(max(counts, default=0) + 1):
+        offsets.append(F.lit(running).cast("bigint"))
+        running += counts.get(p, 0)
+    offset = F.element_at(F.array(*offsets), F.col("__dense_pid") + 1)
+    numbered = stored.withColumn(id_col, (offset + F.col("__dense_pos")).cast(id_type))
+    return numbered.select(id_col, *others), rows
 
 
 def lookup_join(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from saltmarsh.operators import integrity, reports, screening
 from saltmarsh.operators import warehouse as wh_ops
+from saltmarsh.operators.keys import dense_ids
 from saltmarsh.plans import jobs, spellings
 from saltmarsh.sources.loads import CONTROL_TABLE, counted_loads
 from saltmarsh.sources.readers import read_readings
@@ -240,3 +241,11 @@ def test_deletion_takes_all_dependants(spark):
     assert [r["ind_id"] for r in left_indicant.collect()] == [2] and left.measurement.count() == 1
     assert integrity.foreign_key_violations(left, left_indicant).agg(F.sum("orphans")).first()[0] == 0
     assert left.waterbody.count() == 1
+
+
+def test_numbered_rows_are_computed_once_and_cut_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr("saltmarsh.operators.keys.SORTED_TASK_ROWS", 10)
+    seen = spark.sparkContext.accumulator(0)
+    numbered, count = dense_ids(_counted(spark.range(400), seen), "key", [F.desc("id")], start=5)
+    assert count == seen.value == 400 and all(r["key"] == 404 - r["id"] for r in numbered.collect())
+    assert numbered.select(F.input_file_name()).distinct().count() > 30
