@@ -16,6 +16,7 @@ from saltmarsh.plans import jobs, spellings
 from saltmarsh.sources.loads import CONTROL_TABLE, counted_loads
 from saltmarsh.sources.readers import read_readings
 from saltmarsh.sources.schemas import RAW_READINGS
+from saltmarsh.sources.writers import ensure_layers, materialize_snapshot
 
 from table_checks import assert_same_rows, folder, rows_of_duckdb
 
@@ -249,3 +250,11 @@ def test_numbered_rows_are_computed_once_and_cut_by_their_number(spark, monkeypa
     numbered, count = dense_ids(_counted(spark.range(400), seen), "key", [F.desc("id")], start=5)
     assert count == seen.value == 400 and all(r["key"] == 404 - r["id"] for r in numbered.collect())
     assert numbered.select(F.input_file_name()).distinct().count() > 30
+
+
+def test_snapshot_rows_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+    rows = _counted(spark.range(400).withColumn("kind", F.lit("a")), seen)
+    ensure_layers(spark)
+    materialize_snapshot(spark, rows, "destination_layer.sorted_rows", ("kind",), ("id",))
+    assert seen.value == 400
