@@ -22,7 +22,7 @@ def merge_stored_spellings(spark: SparkSession) -> DataFrame:
     """
     loads, before = counted_loads(spark), jobs.stored_warehouse(spark)
     raw, combinations = (loaded_table(spark, name, loads.tables[name]) for name in (jobs.RAW_TABLE, jobs.COMBINATIONS_TABLE))
-    spellings = pin(screening.spelling_map(raw))
+    spellings = pin(screening.spelling_map(combinations, rows="_rows"))
     if spellings.where("raw_name <> standard_name").isEmpty():
         return reports.all_readings(before)
     wh, raw = merging.merge_waterbodies(before, spellings), screening.with_standard_names(raw, spellings)

@@ -267,3 +267,10 @@ def test_snapshot_is_cut_by_its_number_of_rows(spark, monkeypatch):
     path = materialize_snapshot(spark, rows, "destination_layer.sorted_rows", ("kind",), ("id",))
     files = spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()
     assert len(files) > 30 and sum(r["count"] for r in files) == 400
+
+
+def test_spellings_from_combinations_count_readings(spark):
+    raw = _raw(spark, {}, {"waterbody": "BAY"}, {"waterbody": "BAY", "value": Decimal("5")}, {"waterbody": None})
+    combinations = wh_ops.reading_combinations(raw)
+    assert _rows(screening.spelling_map(combinations, rows="_rows")) == _rows(screening.spelling_map(raw)) == Counter(
+        {("Bay", "BAY", 1): 1, ("BAY", "BAY", 2): 1})
