@@ -42,10 +42,10 @@ def _content_rows(docs: DataFrame, pos_lexicon: DataFrame, doc_col: str, text_co
     # array_remove rather than a lambda filter: a higher-order function has no generated code, so the
     # whole text-cleaning chain beneath it would be evaluated row by row in interpreted mode.
     split = F.array_remove(F.split(F.col(text_col), f"[{SPACE}]+"), "")
-    # No NULL filter on the text: posexplode of a NULL array emits no rows, and a filter would be
-    # pushed below the projection and run the whole cleaning chain a second time.
+    # Any filter on the text or its tokens would be pushed below the projection and run the whole cleaning
+    # chain a second time. Spark adds one itself to a plain posexplode, so rows without tokens go afterwards.
     staged = docs.select(F.monotonically_increasing_id().alias("_doc"), F.col(doc_col), split.alias("_tokens"))
-    exploded = staged.select("_doc", doc_col, F.posexplode("_tokens").alias("position", "term"))
+    exploded = staged.select("_doc", doc_col, F.posexplode_outer("_tokens").alias("position", "term")).where("position is not null")
     tags = pos_lexicon.select(F.col("word").alias("_w"), F.col("pos").alias("_tag"))
     tagged = lookup_join(exploded, tags, F.col("term") == F.col("_w"), "left")
     tag = F.coalesce(F.col("_tag"), F.lit(DEFAULT_TAG))
@@ -72,7 +72,19 @@ def fold_plurals(counts: DataFrame, key: str = "term", n: str = "n") -> DataFram
 
 def term_frequencies(terms: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Counts of content terms without numbers and stop words, plurals folded: ``term``, ``n``."""
-    return _frequencies(terms, stop_words)[0]
+    return _folded_counts(_kept_terms(terms, stop_words), "n")
+
+
+def _folded_counts(terms: DataFrame, n: str) -> DataFrame:
+    """Each ``term``, plurals folded, and how often it occurs.
+
+    A plural and its singular are counted under one key, with a mark for whether the singular occurs, so the
+    terms are read once.
+    """
+    key = _fold_group(F.col("term"))
+    keyed = terms.select(key.alias("key"), (key == F.col("term")).alias("single"))
+    counted = keyed.groupBy("key").agg(F.max("single").alias("single"), F.count(F.lit(1)).alias(n))
+    return counted.select(_folded_term().alias("term"), n)
 
 
 def _kept_terms(terms: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -203,7 +215,6 @@ def terms_by_label(terms: DataFrame, stop_words: DataFrame, totals: dict[str, in
     per_doc = held.groupBy("doc", "key").agg(F.max("single").alias("single"))
     n = {label: F.count_if(F.col("doc.label") == label).alias(f"n_{label}") for label in (first, second)}
     counted = per_doc.groupBy("key").agg(F.max("single").alias("single"), *n.values())
-    term = F.when(F.col("single"), F.col("key")).otherwise(F.concat("key", F.lit("s")))
 
     a, b = F.col(f"n_{first}"), F.col(f"n_{second}")
     n_a, n_b = totals.get(first, 0), totals.get(second, 0)
@@ -213,7 +224,7 @@ def terms_by_label(terms: DataFrame, stop_words: DataFrame, totals: dict[str, in
         score = score + F.when(cell > 0, observed * F.log(observed * (n_a + n_b) / (row.cast("double") * column))).otherwise(0.0)
     more = a * F.lit(n_b) - b * F.lit(n_a)  # compares the shares without dividing
     leans = F.when((more == 0) | F.lit(not n_a or not n_b), "none").when(more > 0, first).otherwise(second)
-    return counted.select(term.alias("term"), a, b, leans.alias("leans"), F.round(F.greatest(2 * score, F.lit(0.0)), 3).alias("score"))
+    return counted.select(_folded_term().alias("term"), a, b, leans.alias("leans"), F.round(F.greatest(2 * score, F.lit(0.0)), 3).alias("score"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -227,6 +238,11 @@ def _fold_group(c):
     return F.when(c.endswith("s") & ~c.endswith("ss"), F.expr("substring(term, 1, length(term) - 1)")).otherwise(c)
 
 
+def _folded_term():
+    """The term that a fold group ``key`` stands for: its plural if the singular doesn't occur."""
+    return F.when(F.col("single"), F.col("key")).otherwise(F.concat("key", F.lit("s")))
+
+
 def _partition_summary(k: int):
     """Per partition: exact counts of fold groups, cut to the k largest minus the (k+1)-th count."""
     import pandas as pd

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from saltmarsh.operators import terms
 
@@ -173,3 +174,15 @@ def test_terms_by_label_against_brute_force(spark, frames):
     assert all(abs(got[t][3] - want[t][3]) < 0.00051 for t in want)
     alone = terms.terms_by_label(content.where("doc.label = 'bad'"), stop, {"bad": totals["bad"]}, "bad", "good").collect()
     assert {(r["leans"], r["score"], r["n_good"]) for r in alone} == {("none", 0.0, 0)}
+
+
+def test_counting_terms_cleans_each_text_once(frames, spark):
+    """Cleaning costs most of the time, so no count may read the texts again, and no filter may repeat it."""
+    _, _, stop = frames
+    docs = spark.createDataFrame([("a", "Lakes lake"), ("b", None)], "doc_id string, raw string")
+    docs = docs.select("doc_id", F.regexp_replace("raw", "L", "l").alias("text"))
+    content = terms._content_rows(docs, spark.createDataFrame(POS, "word string, pos string"), "doc_id", "text")
+    for counts in (terms.term_frequencies(content, stop),):
+        plan = counts._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_replace(") == 1 and "MapInPandas" not in plan
+        assert [tuple(r) for r in counts.collect()] == [("lake", 2)]
