@@ -15,6 +15,8 @@ arrays inside one row, so only counts cross the network.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -248,16 +250,14 @@ def _partition_summary(k: int):
     import pandas as pd
 
     def summarize(batches):
-        total = None
+        total = Counter()
         for pdf in batches:
-            counts = pdf["g"].value_counts()
-            total = counts if total is None else total.add(counts, fill_value=0)
-        if total is None or total.empty:
-            return
-        ordered = total.sort_values(ascending=False)
-        cut = float(ordered.iloc[k]) if len(ordered) > k else 0.0
-        kept = ordered[ordered > cut] - cut
-        yield pd.DataFrame({"g": kept.index.astype(str), "c": kept.values.astype("int64")})
+            total.update(pdf["g"])
+        ordered = total.most_common(k + 1)
+        cut = ordered[k][1] if len(ordered) > k else 0
+        kept = [(g, c - cut) for g, c in ordered if c > cut]
+        if kept:
+            yield pd.DataFrame(kept, columns=["g", "c"])
 
     return summarize
 
@@ -275,16 +275,10 @@ def approx_term_counts(terms: DataFrame, stop_words: DataFrame, k: int = HEAVY_H
     """
     kept = _kept_terms(terms, stop_words).select("term", _fold_group(F.col("term")).alias("g"))
     partial = kept.select("g").mapInPandas(_partition_summary(k), schema="g string, c long")
-    summed = partial.groupBy("g").agg(F.sum("c").alias("s"))
+    summed = pin(partial.groupBy("g").agg(F.sum("c").alias("s")))  # read twice below
     # The (k+1)-th largest summed count, read from the k+1 best rows only.
     best = summed.orderBy(F.desc("s"), F.asc("g")).limit(k + 1)
     floor_row = best.agg(F.count(F.lit(1)).alias("n"), F.min("s").alias("m")).first()
     cut = int(floor_row["m"]) if floor_row["n"] > k else 0
     candidates = summed.where(F.col("s") > F.lit(cut)).select("g")
-    exact = (
-        kept.join(F.broadcast(candidates), "g", "left_semi")
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    folded = fold_plurals(exact).groupBy(F.col("_form").alias("term")).agg(F.sum("n").cast("bigint").alias("est"))
-    return folded
+    return _folded_counts(kept.join(F.broadcast(candidates), "g", "left_semi"), "est")

@@ -182,7 +182,7 @@ def test_counting_terms_cleans_each_text_once(frames, spark):
     docs = spark.createDataFrame([("a", "Lakes lake"), ("b", None)], "doc_id string, raw string")
     docs = docs.select("doc_id", F.regexp_replace("raw", "L", "l").alias("text"))
     content = terms._content_rows(docs, spark.createDataFrame(POS, "word string, pos string"), "doc_id", "text")
-    for counts in (terms.term_frequencies(content, stop),):
+    for counts in (terms.term_frequencies(content, stop), terms.approx_term_counts(content, stop)):
         plan = counts._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("regexp_replace(") == 1 and "MapInPandas" not in plan
         assert [tuple(r) for r in counts.collect()] == [("lake", 2)]
