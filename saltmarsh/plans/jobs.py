@@ -343,6 +343,7 @@ def snapshot_vs_view_equality(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the snapshot from the folder's readings and prove it equals the live all-readings view
     as a multiset: per waterbody, rows on both sides, rows without a twin, and whether they agree."""
     wh = wh_ops.build_warehouse(read_readings(spark, folder))
+    wh = increments.with_rows(wh, measurement_rows=pin(wh.measurement_rows))  # both sides read the facts
     snapshot = refresh_snapshot(spark, wh, source=input_version(spark, folder))
     return integrity.multiset_comparison(reports.all_readings(wh), snapshot, "wb_name", ("n_view", "n_snapshot"))
 
