@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from saltmarsh.operators import reports
 from saltmarsh.operators import warehouse as wh_ops
@@ -104,3 +107,36 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     daily = streams.run_daily_oxygen_minimum(spark, src, root)
     batch = streams.daily_oxygen_state(raw)
     assert daily.exceptAll(batch).count() == 0 and batch.exceptAll(daily).count() == 0
+
+
+@pytest.fixture
+def short_parts(spark):
+    """Tasks read at most 500 bytes of a file that can be cut."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+LONG_CSV = StructType([StructField("a", StringType()), StructField("n", LongType()), StructField("b", StringType())])
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("texts", [["x", "b,c", 'say "x"'], ["x", 'a\nb', '"\r\n",\n\n"', "\n" * 1200, ' ",\n," ', "é\r\n"]],
+                         ids=["lines", "texts over lines"])
+def test_many_tasks_read_one_long_csv_file(spark, tmp_path, short_parts, texts, end):
+    rows = [(texts[n % len(texts)], n, texts[n // 7 % len(texts)]) for n in range(60)]
+    for name, part in (("one", rows[:55]), ("two", rows[55:])):
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as f:
+            csv.writer(f, lineterminator=end).writerows([("a", "n", texts[-1]), *part])
+    read = readers._csv(spark, str(tmp_path), LONG_CSV, whole_file_bytes=100)
+    assert sorted(map(tuple, read.collect()), key=lambda r: r[1]) == rows
+    assert read.rdd.getNumPartitions() > 2
+
+
+@pytest.mark.parametrize("bad", ['5" pipe,1,x', '"open,1,x', "x,1", "x,1,x,x", "x,one,x", '"a\nb",1', '"a\nb",one,x'])
+def test_broken_lines_of_a_long_csv_file_fail_the_read(spark, tmp_path, short_parts, bad):
+    # Made-up lines, broken on purpose.
+    good = '"two\nlines",1,x\n' * 50
+    (tmp_path / "bad.csv").write_text(f"a,n,b\n{good}{bad}\n{good}")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        readers._csv(spark, str(tmp_path), LONG_CSV, whole_file_bytes=100).collect()
